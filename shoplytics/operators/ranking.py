@@ -65,6 +65,27 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     )
 
 
+def row_number_within_groups(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str = "rank"
+) -> DataFrame:
+    """ROW_NUMBER() per group under the total order `order`, for groups of any size.
+
+    Unlike a window, a group holding a third of the table is numbered by many
+    tasks: rows are numbered once in (group, order) and each row's number is its
+    position minus that of its group's first row, plus one.
+    """
+    full = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    positioned = global_positions(df, full, pos_col="_row_pos")
+    if not group_cols:
+        return positioned.withColumn(rank_col, F.col("_row_pos").cast("int")).drop("_row_pos")
+    starts = positioned.groupBy(*[F.col(c).alias(f"_k_{c}") for c in group_cols]).agg(
+        F.min("_row_pos").alias("_group_start")
+    )
+    numbered = _null_safe_join(positioned, starts, group_cols)
+    rank = (F.col("_row_pos") - F.col("_group_start") + 1).cast("int")
+    return numbered.withColumn(rank_col, rank).drop("_row_pos", "_group_start")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Join on equal `cols`, NULL matching NULL; `right` carries them prefixed with `_k_`."""
     cond = None

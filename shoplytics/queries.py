@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import cleaning, customers, sales
+from shoplytics.plans import cleaning, customers, recommend, sales
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.tables import Tables
 
@@ -145,3 +145,64 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     c = CleanTables(t)
     return customers.customer_360(t.customers, c.purchases, c.products, c.browsing)
+
+
+# Recommendations and basket analysis
+
+
+def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.pair_counts(_clean(spark, data_dir).purchases)
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.related_products(_clean(spark, data_dir).purchases, top_k=5)
+
+
+def owned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.owned_products(_clean(spark, data_dir).purchases)
+
+
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.basket_recommendations(c.purchases, c.products, top_k=5)
+
+
+def browsed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.browsed_categories(c.browsing, c.products)
+
+
+def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.category_popularity(c.purchases, c.products)
+
+
+def browsing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.browsing_recommendations(c.browsing, c.products, c.purchases)
+
+
+def browsing_recommendations_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.browsing_recommendations_top(c.browsing, c.products, c.purchases, top_n=10)
+
+
+def new_category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.new_category_recommendations(c.browsing, c.products, c.purchases)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.association_rules(_clean(spark, data_dir).purchases, min_count=10)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.frequent_itemsets(_clean(spark, data_dir).purchases, min_count=20)
+
+
+def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.product_similarity(_clean(spark, data_dir).purchases, top_k=10)
+
+
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.similar_customers(_clean(spark, data_dir).purchases, threshold=0.5)

@@ -14,6 +14,7 @@ TABLES = ("customers", "products", "purchases", "browsing", "drop_lines")
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     cur = con.execute(sql)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplytics import queries
-from shoplytics.plans import cleaning, customers, sales
+from shoplytics.plans import cleaning, customers, recommend, sales
 
 from compare import assert_same_bag
 
@@ -34,6 +34,17 @@ CASES = {
     "signup_cohort_retention": (queries.signup_cohort_retention, customers.SIGNUP_COHORT_RETENTION_SQL),
     "repeat_purchase_rate": (queries.repeat_purchase_rate, customers.REPEAT_PURCHASE_RATE_SQL),
     "customer_360": (queries.customer_360, customers.CUSTOMER_360_SQL),
+    "pair_counts": (queries.pair_counts, recommend.PAIR_COUNTS_SQL),
+    "related_products": (queries.related_products, recommend.RELATED_PRODUCTS_SQL),
+    "owned_products": (queries.owned_products, recommend.OWNED_PRODUCTS_SQL),
+    "basket_recommendations": (queries.basket_recommendations, recommend.BASKET_RECOMMENDATIONS_SQL),
+    "browsed_categories": (queries.browsed_categories, recommend.BROWSED_CATEGORIES_SQL),
+    "category_popularity": (queries.category_popularity, recommend.CATEGORY_POPULARITY_SQL),
+    "browsing_recommendations": (queries.browsing_recommendations, recommend.BROWSING_RECOMMENDATIONS_SQL),
+    "browsing_recommendations_top": (queries.browsing_recommendations_top, recommend.BROWSING_RECOMMENDATIONS_TOP_SQL),
+    "new_category_recommendations": (queries.new_category_recommendations, recommend.NEW_CATEGORY_RECOMMENDATIONS_SQL),
+    "association_rules": (queries.association_rules, recommend.ASSOCIATION_RULES_SQL),
+    "product_similarity": (queries.product_similarity, recommend.PRODUCT_SIMILARITY_SQL),
 }
 
 
