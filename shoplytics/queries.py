@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import cleaning, customers, recommend, sales
+from shoplytics.plans import cleaning, customers, recommend, sales, views
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.tables import Tables
 
@@ -206,3 +206,60 @@ def product_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.similar_customers(_clean(spark, data_dir).purchases, threshold=0.5)
+
+
+# Page views
+
+
+def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return views.trending_products(c.browsing, c.products, as_of=AS_OF, days=7)
+
+
+def trending_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return views.trending_products(c.browsing, c.products, as_of=AS_OF, days=1)
+
+
+def trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return views.trending_categories(c.browsing, c.products, as_of=AS_OF, days=7)
+
+
+def daily_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.daily_product_views(_clean(spark, data_dir).browsing)
+
+
+def rolling_7day_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.rolling_7day_views(_clean(spark, data_dir).browsing)
+
+
+def sessionize_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.sessionize_views(_clean(spark, data_dir).browsing)
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.session_summary(_clean(spark, data_dir).browsing)
+
+
+def view_to_purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return views.view_to_purchase_conversion(c.browsing, c.purchases)
+
+
+def browse_to_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return views.browse_to_buy_funnel(c.browsing, c.purchases, c.products)
+
+
+def viewed_not_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return views.viewed_not_bought(c.browsing, c.purchases, as_of=AS_OF, days=14, min_views=3)
+
+
+def approx_distinct_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.approx_distinct_viewers(Tables(spark, data_dir).browsing)
+
+
+def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.approx_top_viewed_products(_clean(spark, data_dir).browsing)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplytics import queries
-from shoplytics.plans import cleaning, customers, recommend, sales
+from shoplytics.plans import cleaning, customers, recommend, sales, views
 
 from compare import assert_same_bag
 
@@ -45,6 +45,16 @@ CASES = {
     "new_category_recommendations": (queries.new_category_recommendations, recommend.NEW_CATEGORY_RECOMMENDATIONS_SQL),
     "association_rules": (queries.association_rules, recommend.ASSOCIATION_RULES_SQL),
     "product_similarity": (queries.product_similarity, recommend.PRODUCT_SIMILARITY_SQL),
+    "trending_products": (queries.trending_products, views.TRENDING_PRODUCTS_SQL),
+    "trending_products_daily": (queries.trending_products_daily, views.TRENDING_PRODUCTS_DAILY_SQL),
+    "trending_categories": (queries.trending_categories, views.TRENDING_CATEGORIES_SQL),
+    "daily_product_views": (queries.daily_product_views, views.DAILY_PRODUCT_VIEWS_SQL),
+    "rolling_7day_views": (queries.rolling_7day_views, views.ROLLING_7DAY_VIEWS_SQL),
+    "sessionize_views": (queries.sessionize_views, views.SESSIONIZE_VIEWS_SQL),
+    "session_summary": (queries.session_summary, views.SESSION_SUMMARY_SQL),
+    "view_to_purchase_conversion": (queries.view_to_purchase_conversion, views.VIEW_TO_PURCHASE_CONVERSION_SQL),
+    "browse_to_buy_funnel": (queries.browse_to_buy_funnel, views.BROWSE_TO_BUY_FUNNEL_SQL),
+    "viewed_not_bought": (queries.viewed_not_bought, views.VIEWED_NOT_BOUGHT_SQL),
 }
 
 
