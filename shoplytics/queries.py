@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import cleaning, customers, recommend, sales, views
+from shoplytics.plans import cleaning, customers, quality, recommend, sales, views
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.tables import Tables
 
@@ -263,3 +263,45 @@ def approx_distinct_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.approx_top_viewed_products(_clean(spark, data_dir).browsing)
+
+
+# Data quality
+
+
+def _raw_main(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, data_dir)
+    return {name: t[name] for name in ("customers", "products", "purchases", "browsing")}
+
+
+def conflicting_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_customer_ids(_clean(spark, data_dir).customers)
+
+
+def conflicting_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_product_ids(_clean(spark, data_dir).products)
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.orphan_references(t.customers, t.products, t.purchases, t.browsing)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(_raw_main(spark, data_dir))
+
+
+def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw_main(spark, data_dir))
+
+
+def inconsistent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.inconsistent_values(t.customers, t.products, t.purchases, t.browsing)
+
+
+def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_customer_candidates(Tables(spark, data_dir).customers)
+
+
+def city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.city_variants(Tables(spark, data_dir).customers)

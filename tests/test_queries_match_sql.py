@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplytics import queries
-from shoplytics.plans import cleaning, customers, recommend, sales, views
+from shoplytics.plans import cleaning, customers, quality, recommend, sales, views
 
 from compare import assert_same_bag
 
@@ -55,6 +55,14 @@ CASES = {
     "view_to_purchase_conversion": (queries.view_to_purchase_conversion, views.VIEW_TO_PURCHASE_CONVERSION_SQL),
     "browse_to_buy_funnel": (queries.browse_to_buy_funnel, views.BROWSE_TO_BUY_FUNNEL_SQL),
     "viewed_not_bought": (queries.viewed_not_bought, views.VIEWED_NOT_BOUGHT_SQL),
+    "conflicting_customer_ids": (queries.conflicting_customer_ids, quality.CONFLICTING_CUSTOMER_IDS_SQL),
+    "conflicting_product_ids": (queries.conflicting_product_ids, quality.CONFLICTING_PRODUCT_IDS_SQL),
+    "orphan_references": (queries.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    "column_profile": (queries.column_profile, quality.COLUMN_PROFILE_SQL),
+    "duplicate_row_report": (queries.duplicate_row_report, quality.DUPLICATE_ROW_REPORT_SQL),
+    "inconsistent_values": (queries.inconsistent_values, quality.INCONSISTENT_VALUES_SQL),
+    "duplicate_customer_candidates": (queries.duplicate_customer_candidates, quality.DUPLICATE_CUSTOMER_CANDIDATES_SQL),
+    "city_variants": (queries.city_variants, quality.CITY_VARIANTS_SQL),
 }
 
 
