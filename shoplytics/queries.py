@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import cleaning, customers, quality, recommend, sales, views
+from shoplytics.plans import cleaning, customers, landing, quality, recommend, sales, views
 from shoplytics.plans.cleaning import CleanTables
+from shoplytics.sources.storage import scratch_dir
 from shoplytics.sources.tables import Tables
 
 AS_OF = "2026-12-31"
@@ -305,3 +306,61 @@ def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFra
 
 def city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.city_variants(Tables(spark, data_dir).customers)
+
+
+# Landed files
+
+
+def parse_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_customer_files(Tables(spark, data_dir).drop_lines)
+
+
+def parse_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_product_files(Tables(spark, data_dir).drop_lines)
+
+
+def parse_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_purchase_files(Tables(spark, data_dir).drop_lines)
+
+
+def parse_browsing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_browsing_files(Tables(spark, data_dir).drop_lines)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.quarantine_bad_lines(Tables(spark, data_dir).drop_lines)
+
+
+def incremental_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    store = scratch_dir(spark, "purchase-load")
+    return landing.incremental_purchase_load(t.purchases, t.drop_lines, store)
+
+
+def lifetime_value_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    store = scratch_dir(spark, "lifetime-value")
+    return landing.lifetime_value_incremental(
+        t.purchases, t.drop_lines, t.products, t.customers, store
+    )
+
+
+def pair_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    store = scratch_dir(spark, "pair-counts")
+    return landing.pair_counts_incremental(t.purchases, t.drop_lines, store)
+
+
+def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return landing.customer_upsert(t.customers, t.drop_lines, scratch_dir(spark, "customers"))
+
+
+def product_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return landing.product_price_upsert(t.products, t.drop_lines, scratch_dir(spark, "catalog"))
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return landing.customer_history_scd2(t.drop_lines, scratch_dir(spark, "customer-history"))

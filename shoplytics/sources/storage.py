@@ -60,3 +60,59 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+class VersionedStore:
+    """A folder of numbered, immutable versions, each holding named tables.
+
+    A version is written table by table and committed by writing its `applied`
+    table (the landed files it covers) last: Spark's committer creates that
+    table's `_SUCCESS` marker only after all of its files are in place. Readers
+    see only committed versions, so a run stopped half-way leaves nothing
+    visible, and a rerun rewrites the unfinished version from scratch.
+    """
+
+    MARKER_TABLE = "applied"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.path}/v={version:06d}"
+
+    def committed(self) -> list[int]:
+        versions = []
+        for name in list_dirs(self.spark, self.path):
+            if name.startswith("v=") and path_exists(
+                self.spark, f"{self.path}/{name}/{self.MARKER_TABLE}/_SUCCESS"
+            ):
+                versions.append(int(name[2:]))
+        return sorted(versions)
+
+    def latest(self) -> int | None:
+        versions = self.committed()
+        return versions[-1] if versions else None
+
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        version = self.latest() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.spark.read.parquet(f"{self._version_dir(version)}/{table}")
+
+    def commit(self, version: int, tables: dict[str, DataFrame], applied: DataFrame) -> None:
+        """Write `tables` and then the `applied` file list as version `version`."""
+        base = self._version_dir(version)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        applied.write.mode("overwrite").parquet(f"{base}/{self.MARKER_TABLE}")
+
+    def read_all(self, table: str, schema=None) -> DataFrame:
+        """Union of `table` over all committed versions (for append-only deltas)."""
+        paths = [f"{self._version_dir(v)}/{table}" for v in self.committed()]
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*paths)

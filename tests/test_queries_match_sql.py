@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplytics import queries
-from shoplytics.plans import cleaning, customers, quality, recommend, sales, views
+from shoplytics.plans import cleaning, customers, landing, quality, recommend, sales, views
 
 from compare import assert_same_bag
 
@@ -63,6 +63,16 @@ CASES = {
     "inconsistent_values": (queries.inconsistent_values, quality.INCONSISTENT_VALUES_SQL),
     "duplicate_customer_candidates": (queries.duplicate_customer_candidates, quality.DUPLICATE_CUSTOMER_CANDIDATES_SQL),
     "city_variants": (queries.city_variants, quality.CITY_VARIANTS_SQL),
+    "parse_customer_files": (queries.parse_customer_files, landing.PARSE_CUSTOMER_FILES_SQL),
+    "parse_product_files": (queries.parse_product_files, landing.PARSE_PRODUCT_FILES_SQL),
+    "parse_purchase_files": (queries.parse_purchase_files, landing.PARSE_PURCHASE_FILES_SQL),
+    "parse_browsing_files": (queries.parse_browsing_files, landing.PARSE_BROWSING_FILES_SQL),
+    "incremental_purchase_load": (queries.incremental_purchase_load, landing.INCREMENTAL_PURCHASE_LOAD_SQL),
+    "lifetime_value_incremental": (queries.lifetime_value_incremental, landing.LIFETIME_VALUE_INCREMENTAL_SQL),
+    "pair_counts_incremental": (queries.pair_counts_incremental, landing.PAIR_COUNTS_INCREMENTAL_SQL),
+    "customer_upsert": (queries.customer_upsert, landing.CUSTOMER_UPSERT_SQL),
+    "product_price_upsert": (queries.product_price_upsert, landing.PRODUCT_PRICE_UPSERT_SQL),
+    "customer_history_scd2": (queries.customer_history_scd2, landing.CUSTOMER_HISTORY_SCD2_SQL),
 }
 
 
@@ -72,3 +82,12 @@ def test_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     query, sql = CASES[name]
     assert_same_bag(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_quarantine_lists_the_bad_lines(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = queries.quarantine_bad_lines(spark, data_dir)
+    assert got.filter(got.reason.isNull() | (got.reason == "")).count() == 0
+    sql = f"SELECT file_name, line_no, line FROM ({landing.QUARANTINE_BAD_LINES_SQL})"
+    assert_same_bag(got.select("file_name", "line_no", "line"), data_dir, sql)
