@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import cleaning, customers, landing, quality, recommend, sales, views
+from shoplytics.plans import batch_job, cleaning, customers, landing, quality, recommend, sales, views
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.storage import scratch_dir
 from shoplytics.sources.tables import Tables
@@ -364,3 +364,15 @@ def product_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return landing.customer_history_scd2(t.drop_lines, scratch_dir(spark, "customer-history"))
+
+
+# The batch job
+
+
+def retail_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    tables = {name: t[name] for name in ("customers", "products", "purchases", "browsing")}
+    root = scratch_dir(spark, "batch-job")
+    return batch_job.run_batch_job(
+        spark, tables, batch_job.default_output_paths(f"{root}/output"), f"{root}/staging"
+    )
