@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.plans import batch_job, cleaning, customers, landing, quality, recommend, sales, views
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.storage import scratch_dir
+from shoplytics.streaming import purchases as stream_purchases
+from shoplytics.streaming import views as stream_views
 from shoplytics.sources.tables import Tables
 
 AS_OF = "2026-12-31"
@@ -376,3 +378,37 @@ def retail_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_job.run_batch_job(
         spark, tables, batch_job.default_output_paths(f"{root}/output"), f"{root}/staging"
     )
+
+
+# Streams over the view and purchase tables
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_dir(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def stream_hourly_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    return stream_views.run_hourly_product_views(views, *_stream_dirs(spark, "hourly-views"))
+
+
+def stream_sliding_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    return stream_views.run_sliding_product_views(views, *_stream_dirs(spark, "sliding-views"))
+
+
+def stream_dedup_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    return stream_views.run_dedup_views(views, *_stream_dirs(spark, "dedup-views"))
+
+
+def stream_sessionize_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    return stream_views.run_sessionize_views(views, *_stream_dirs(spark, "visits"))
+
+
+def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = stream_purchases.purchase_stream(spark, data_dir, "purchases.parquet")
+    catalog = cleaning.clean_products(Tables(spark, data_dir).products)
+    return stream_purchases.run_running_revenue(lines, catalog, *_stream_dirs(spark, "revenue"))
