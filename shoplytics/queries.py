@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import batch_job, cleaning, customers, landing, quality, recommend, sales, views
+from shoplytics.plans import (
+    batch_job,
+    cleaning,
+    customers,
+    graphs,
+    landing,
+    quality,
+    recommend,
+    sales,
+    views,
+)
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.storage import scratch_dir
 from shoplytics.streaming import purchases as stream_purchases
@@ -412,3 +422,14 @@ def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_purchases.purchase_stream(spark, data_dir, "purchases.parquet")
     catalog = cleaning.clean_products(Tables(spark, data_dir).products)
     return stream_purchases.run_running_revenue(lines, catalog, *_stream_dirs(spark, "revenue"))
+
+
+# The co-purchase graph
+
+
+def co_purchase_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.co_purchase_pagerank(_clean(spark, data_dir).purchases)
+
+
+def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.co_purchase_components(_clean(spark, data_dir).purchases)
