@@ -16,6 +16,7 @@ from shoplytics.plans import (
     customers,
     graphs,
     landing,
+    models,
     quality,
     recommend,
     sales,
@@ -433,3 +434,25 @@ def co_purchase_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.co_purchase_components(_clean(spark, data_dir).purchases)
+
+
+# Learned models
+
+
+def kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return models.kmeans_customer_segments(c.purchases, c.products, as_of=AS_OF, k=5)
+
+
+def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.als_recommendations(_clean(spark, data_dir).purchases, top_n=10)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return models.category_demand_forecast(c.purchases, c.products, horizon_days=14)
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return models.purchase_propensity_model(c.browsing, c.purchases, c.products, as_of=AS_OF)
