@@ -98,6 +98,8 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         df.write.mode(mode)
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
