@@ -6,7 +6,8 @@ task emits all of its pairs. Here each group is cut into chunks of at most
 `chunk_rows` items: the left side of the join is keyed by (group, chunk) and the
 right side is replicated once per chunk of its group, so a group of n items is
 handled by ceil(n / chunk_rows) tasks, each producing at most chunk_rows × n
-pairs. Small groups have a single chunk and join exactly as before.
+pairs. Groups of at most `chunk_rows` items have a single chunk and join exactly as
+a plain self-join would.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 2_000
+CHUNK_ROWS = 256
 
 
 def pairs_within_groups(

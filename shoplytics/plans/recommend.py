@@ -142,15 +142,40 @@ def _without_bought(recs: DataFrame, bought: DataFrame) -> DataFrame:
     return recs.join(keys, cond, "left_anti")
 
 
+def _with_bought_in_category(
+    viewed: DataFrame, popular: DataFrame, bought: DataFrame
+) -> DataFrame:
+    """`viewed` (customer_id, category) rows with `_bought`, the products of that
+    category the customer bought (NULL when none), so the join that expands each
+    row to the category's products can drop bought ones in the same task."""
+    in_category = bought.join(popular.select("product_id", "category").distinct(), "product_id")
+    lists = in_category.groupBy("customer_id", "category").agg(
+        F.collect_set("product_id").alias("_bought")
+    )
+    return viewed.join(lists, ["customer_id", "category"], "left")
+
+
+def _expand_unbought(viewed: DataFrame, popular: DataFrame, bought: DataFrame) -> DataFrame:
+    tagged = _with_bought_in_category(viewed, popular, bought)
+    joined = spread_join(tagged, popular, "category", spread_col="customer_id")
+    keep = F.col("_bought").isNull() | ~F.array_contains(F.col("_bought"), F.col("product_id"))
+    return joined.filter(keep).select(
+        "customer_id", "product_id", "product_name", "category", "times_bought"
+    )
+
+
 def browsing_recommendations(
     browsing: DataFrame, products: DataFrame, purchases: DataFrame
 ) -> DataFrame:
-    """Every product sold in a category the customer viewed, except ones they bought."""
+    """Every product sold in a category the customer viewed, except ones they bought.
+
+    The output is about viewers × categories × products, so the bought products
+    are removed inside the expanding join (each viewed category carries the
+    customer's bought products there) instead of by a second join over it.
+    """
     browsed = browsed_categories(browsing, products)
     popular = category_popularity(purchases, products)
-    joined = spread_join(browsed, popular, "category", spread_col="customer_id")
-    recs = joined.select("customer_id", "product_id", "product_name", "category", "times_bought")
-    return _without_bought(recs, bought_pairs(purchases, products))
+    return _expand_unbought(browsed, popular, bought_pairs(purchases, products))
 
 
 def browsing_recommendations_top(
@@ -219,9 +244,7 @@ def new_category_recommendations(
         "left_anti",
     )
     popular = category_popularity(purchases, products)
-    joined = spread_join(fresh_cats, popular, "category", spread_col="customer_id")
-    recs = joined.select("customer_id", "product_id", "product_name", "category", "times_bought")
-    return _without_bought(recs, bought_pairs(purchases, products))
+    return _expand_unbought(fresh_cats, popular, bought_pairs(purchases, products))
 
 
 def association_rules(purchases: DataFrame, min_count: int = 10) -> DataFrame:
