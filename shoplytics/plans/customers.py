@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.functions.brackets import AGE_BRACKETS, age_bracket
-from shoplytics.operators.ranking import global_positions, global_rank, rank_within_groups
+from shoplytics.operators.ranking import (
+    global_positions,
+    global_rank,
+    rank_within_groups,
+    top_k_per_group,
+)
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines, valued_lines
 
@@ -115,6 +120,63 @@ def top_value_customers_by_city(
     )
 
 
+def _units_per_buyer_product(purchases: DataFrame) -> DataFrame:
+    return (
+        sold_lines(purchases)
+        .filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("quantity").alias("_units"))
+    )
+
+
+def top_products_by_city(
+    customers: DataFrame, purchases: DataFrame, products: DataFrame, top_n: int = 10
+) -> DataFrame:
+    """The `top_n` products by units sold to customers of each city, ranked 1..top_n."""
+    units = _units_per_buyer_product(purchases)
+    rows = products.groupBy("product_id").agg(F.count("*").alias("_k"))
+    cities = customers.select("customer_id", "city")
+    per_city = (
+        units.join(rows, "product_id")
+        .join(cities, "customer_id")
+        .groupBy("city", "product_id")
+        .agg(F.sum(F.col("_units") * F.col("_k")).cast("long").alias("units"))
+    )
+    ranked = top_k_per_group(
+        per_city, ["city"], [F.col("units").desc(), F.col("product_id").asc()], top_n
+    )
+    return ranked.select("city", "product_id", "units", F.col("rank").cast("int"))
+
+
+def category_revenue_share_by_city(
+    customers: DataFrame, purchases: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Revenue per (city, category) and its share of the city's revenue."""
+    units = _units_per_buyer_product(purchases)
+    catalog = products.select("product_id", "category", "price")
+    per_buyer = (
+        units.join(catalog, "product_id")
+        .groupBy("customer_id", "category")
+        .agg(F.sum(F.col("price") * F.col("_units")).alias("_value"))
+    )
+    per_city = (
+        per_buyer.join(customers.select("customer_id", "city"), "customer_id")
+        .groupBy("city", "category")
+        .agg(F.sum("_value").alias("_revenue"))
+    )
+    totals = per_city.groupBy(F.col("city").alias("_city")).agg(F.sum("_revenue").alias("_total"))
+    joined = per_city.join(totals, per_city["city"].eqNullSafe(totals["_city"]))
+    share = F.when(
+        F.col("_total") != 0, F.col("_revenue").cast("double") / F.col("_total").cast("double")
+    )
+    return joined.select(
+        "city",
+        "category",
+        F.col("_revenue").cast("double").alias("revenue"),
+        share.cast("double").alias("share"),
+    )
+
+
 def clv_deciles(purchases: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Ten equal-count deciles of lifetime value, highest first, with their sums and bounds."""
     exact = lifetime_value_exact(purchases, products, customers)
@@ -489,3 +551,23 @@ SELECT i.customer_id, coalesce(CAST(r.revenue AS DOUBLE), 0.0) AS revenue,
        coalesce(v.views, 0) AS views, v.last_view, t.top_category
 FROM ids i LEFT JOIN rev r USING (customer_id) LEFT JOIN hist h USING (customer_id)
 LEFT JOIN vw v USING (customer_id) LEFT JOIN top t USING (customer_id)"""
+
+TOP_PRODUCTS_BY_CITY_SQL = f"""{_PAIRS_WITH_CUSTOMERS},
+per AS (SELECT city, product_id, CAST(sum(quantity) AS BIGINT) AS units FROM pairs GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY city ORDER BY units DESC, product_id ASC) AS INTEGER)
+    AS rank FROM per) WHERE rank <= 10"""
+
+CATEGORY_REVENUE_SHARE_BY_CITY_SQL = f"""WITH {CLEAN_TABLES_SQL},
+triples AS (
+  SELECT c.city, p.category, p.price * l.quantity AS value
+  FROM clean_purchases l JOIN clean_products p ON l.product_id = p.product_id
+  JOIN clean_customers c ON l.customer_id = c.customer_id
+  WHERE l.quantity > 0
+),
+per AS (SELECT city, category, sum(value) AS revenue FROM triples GROUP BY 1, 2),
+tot AS (SELECT city, sum(value) AS total FROM triples GROUP BY 1)
+SELECT per.city, per.category, CAST(per.revenue AS DOUBLE) AS revenue,
+       CASE WHEN tot.total = 0 THEN NULL
+            ELSE CAST(per.revenue AS DOUBLE) / CAST(tot.total AS DOUBLE) END AS share
+FROM per JOIN tot ON per.city IS NOT DISTINCT FROM tot.city"""

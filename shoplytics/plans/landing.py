@@ -448,7 +448,8 @@ def _bad_condition(kind: str) -> str:
     return f"(starts_with(file_name, '{kind}/') AND ({' OR '.join(checks)}))"
 
 
-# The reason text is free, so the reference lists the bad lines with a constant reason.
+# Reasons are free text, so this SQL gives every bad line the same reason;
+# compare it with the query on the line columns.
 QUARANTINE_BAD_LINES_SQL = f"""WITH {_SPLIT_SQL}
 SELECT file_name, line_no, line, 'bad' AS reason FROM split_lines
 WHERE {' OR '.join(_bad_condition(k) for k in _KIND_FIELDS)}

@@ -456,3 +456,13 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return models.purchase_propensity_model(c.browsing, c.purchases, c.products, as_of=AS_OF)
+
+
+def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return customers.top_products_by_city(c.customers, c.purchases, c.products, top_n=10)
+
+
+def category_revenue_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return customers.category_revenue_share_by_city(c.customers, c.purchases, c.products)

@@ -34,6 +34,11 @@ CASES = {
     "signup_cohort_retention": (queries.signup_cohort_retention, customers.SIGNUP_COHORT_RETENTION_SQL),
     "repeat_purchase_rate": (queries.repeat_purchase_rate, customers.REPEAT_PURCHASE_RATE_SQL),
     "customer_360": (queries.customer_360, customers.CUSTOMER_360_SQL),
+    "top_products_by_city": (queries.top_products_by_city, customers.TOP_PRODUCTS_BY_CITY_SQL),
+    "category_revenue_share_by_city": (
+        queries.category_revenue_share_by_city,
+        customers.CATEGORY_REVENUE_SHARE_BY_CITY_SQL,
+    ),
     "pair_counts": (queries.pair_counts, recommend.PAIR_COUNTS_SQL),
     "related_products": (queries.related_products, recommend.RELATED_PRODUCTS_SQL),
     "owned_products": (queries.owned_products, recommend.OWNED_PRODUCTS_SQL),
