@@ -109,8 +109,7 @@ def top_value_customers_by_city(
     )
     ranked = rank_within_groups(cand, ["city"], "revenue", ["customer_id"], rank_col="city_rank")
     sizes = cand.groupBy(F.col("city").alias("_city")).agg(F.count("*").alias("_n"))
-    # One row per city: bounded by the number of cities.
-    with_n = ranked.join(F.broadcast(sizes), ranked["city"].eqNullSafe(sizes["_city"]))
+    with_n = ranked.join(sizes, ranked["city"].eqNullSafe(sizes["_city"]))
     cut = -F.floor(-(F.col("_n") * percent) / F.lit(100))  # ceil(n * percent / 100)
     return with_n.filter(F.col("city_rank") <= cut).select(
         "city",
