@@ -131,70 +131,224 @@ def _dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
     return numbered.select(col, (F.col("_p") - 1).cast("int").alias(out))
 
 
-# Customers owning more products than this get a longer candidate list of their own.
-_LIGHT_OWNERSHIP = 40
+# Blend weights of popularity tried on the validation split (0 = ALS alone).
+POPULARITY_WEIGHTS = (0.0, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
+# Extra depth of each candidate list beyond top_n plus the customer's owned count.
+_SLACK = 10
+
+
+def _depth_tier(top_n: int) -> Column:
+    """List depth for a user owning `_m` products: top_n + _m + slack rounded up to a
+    power of two (at least 32), so users share a few depths."""
+    need = F.greatest(F.lit(32), F.lit(top_n + _SLACK) + F.col("_m"))
+    return F.pow(F.lit(2), F.ceil(F.log2(need))).cast("int")
+
+
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(F.col(left), F.col(right), lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+
+
+class _Recommender:
+    """An implicit-feedback ALS model plus item popularity, with exact top-n
+    retrieval of the blended score a(u, i) / a_max(u) + w · pop(i) / pop_max."""
+
+    def __init__(self, feedback: DataFrame, rank: int, iterations: int, reg: float, alpha: float, seed: int):
+        from pyspark.ml.recommendation import ALS
+
+        self.users = _dense_ids(feedback, "customer_id", "_u")
+        self.items = _dense_ids(feedback, "product_id", "_i")
+        train = cut_lineage(feedback.join(self.users, "customer_id").join(self.items, "product_id"))
+        self.model = ALS(
+            userCol="_u",
+            itemCol="_i",
+            ratingCol="units",
+            implicitPrefs=True,
+            rank=rank,
+            maxIter=iterations,
+            regParam=reg,
+            alpha=alpha,
+            seed=seed,
+            nonnegative=True,
+            coldStartStrategy="drop",
+        ).fit(train)
+        self.n_items = self.items.count()
+        totals = train.groupBy("_i").agg(F.sum("units").alias("_pop"))
+        top = totals.agg(F.max("_pop")).collect()[0][0] or 1.0
+        self.popularity = cut_lineage(totals.select("_i", (F.col("_pop") / F.lit(top)).alias("_p")))
+        self.user_factors = self.model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
+        self.item_factors = self.model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_vf"))
+
+    def _popular(self, depth: int) -> list[tuple[int, float]]:
+        # The `depth` most popular items: a list bounded by the requested depth.
+        rows = self.popularity.orderBy(F.col("_p").desc(), F.col("_i").asc()).limit(depth).collect()
+        return [(int(r["_i"]), float(r["_p"])) for r in rows]
+
+    def candidates(self, who: DataFrame, depth: int) -> DataFrame:
+        """Per user of `who` (`_u`): the top-`depth` ALS items and the `depth` most popular
+        items, with ALS score `_a`, popularity `_p`, and the list floors `_a_floor`, `_p_floor`."""
+        from_als = self.model.recommendForUserSubset(who.select("_u"), depth).select(
+            "_u", F.explode("recommendations").alias("_r")
+        ).select("_u", F.col("_r._i").alias("_i"))
+        popular = self._popular(depth)
+        p_floor = popular[-1][1] if len(popular) >= depth else 0.0
+        from_pop = who.select(
+            "_u", F.explode(F.array(*[F.lit(i) for i, _ in popular])).alias("_i")
+        )
+        scored = (
+            from_als.withColumn("_in_als", F.lit(True))
+            .unionByName(from_pop.withColumn("_in_als", F.lit(False)))
+            .groupBy("_u", "_i")
+            .agg(F.max("_in_als").alias("_in_als"))
+            .join(self.user_factors, "_u")
+            .join(self.item_factors, "_i")
+            .join(self.popularity, "_i")
+            .select("_u", "_i", "_in_als", _dot("_uf", "_vf").alias("_a"), "_p")
+        )
+        per_user = scored.groupBy("_u").agg(
+            F.max("_a").alias("_a_max"),
+            F.min(F.when(F.col("_in_als"), F.col("_a"))).alias("_a_floor"),
+        )
+        return scored.join(per_user, "_u").withColumn("_p_floor", F.lit(p_floor))
+
+    def blended(self, cands: DataFrame, weight: float) -> DataFrame:
+        scale = F.when(F.col("_a_max") > 0, F.col("_a_max")).otherwise(F.lit(1.0))
+        score = F.col("_a") / scale + F.lit(weight) * F.col("_p")
+        bound = F.coalesce(F.col("_a_floor"), F.lit(0.0)) / scale + F.lit(weight) * F.col("_p_floor")
+        return cands.withColumn("score", score).withColumn("_bound", bound + F.lit(1e-9))
+
+    def top(self, who: DataFrame, owned: DataFrame, weight: float, top_n: int) -> DataFrame:
+        """Exact top `top_n` unowned items per user of `who` (`_u`, `_m` owned count).
+
+        Threshold algorithm: an item outside both lists scores at most the ALS
+        floor plus the popularity floor, so a user whose `top_n`-th candidate
+        reaches that bound is done; the others are retried with lists twice as
+        deep, until the lists cover every item.
+        """
+        done = []
+        pending = who.withColumn("_depth", _depth_tier(top_n))
+        while True:
+            depths = [r[0] for r in pending.select("_depth").distinct().collect()]
+            if not depths:
+                break
+            retry = []
+            for depth in sorted(depths):
+                group = pending.filter(F.col("_depth") == depth)
+                cands = self.blended(self.candidates(group, depth), weight)
+                fresh = cands.join(owned, ["_u", "_i"], "left_anti")
+                ranked = cut_lineage(
+                    top_k_per_group(
+                        fresh, ["_u"], [F.col("score").desc(), F.col("_i").asc()], top_n, "rank"
+                    )
+                )
+                if depth >= self.n_items:
+                    done.append(ranked)
+                    continue
+                nth = ranked.groupBy("_u").agg(
+                    F.count("*").alias("_k"), F.min("score").alias("_last"), F.max("_bound").alias("_bound")
+                )
+                ok = nth.filter((F.col("_k") >= top_n) & (F.col("_last") >= F.col("_bound"))).select("_u")
+                done.append(ranked.join(ok, "_u", "left_semi"))
+                retry.append(
+                    group.join(ok, "_u", "left_anti").withColumn("_depth", F.col("_depth") * 2)
+                )
+            if not retry:
+                break
+            pending = retry[0]
+            for more in retry[1:]:
+                pending = pending.unionByName(more)
+            pending = cut_lineage(pending)
+        out = done[0]
+        for part in done[1:]:
+            out = out.unionByName(part)
+        return out.select("_u", "_i", "score", "rank")
+
+
+def _owned_ids(rec: _Recommender, owned: DataFrame) -> DataFrame:
+    return owned.join(rec.users, "customer_id").join(rec.items, "product_id").select("_u", "_i")
+
+
+def _holdout_split(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training lines and held-out (customer, product) pairs: each customer's lines on
+    its latest date are held out when it bought on two or more dates."""
+    lines = purchases.filter(F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull())
+    last = lines.groupBy("customer_id").agg(
+        F.max("purchase_date").alias("_last"), F.count_distinct("purchase_date").alias("_days")
+    )
+    tagged = purchases.join(last, "customer_id", "left")
+    held_out = (F.col("_days") >= 2) & (F.col("purchase_date") == F.col("_last"))
+    train = tagged.filter(~F.coalesce(held_out, F.lit(False))).select(*purchases.columns)
+    held = (
+        tagged.filter(F.coalesce(held_out, F.lit(False)) & (F.col("quantity") > 0))
+        .select("customer_id", "product_id")
+        .distinct()
+    )
+    return train, held
+
+
+def choose_popularity_weight(
+    purchases: DataFrame, top_n: int, weights=POPULARITY_WEIGHTS, **als_args
+) -> float:
+    """The blend weight with the best held-out hit rate (share of held-out customers
+    with a held-out product among their `top_n`), smaller weights winning ties."""
+    train, held = _holdout_split(purchases)
+    rec = _Recommender(implicit_feedback(train), **als_args)
+    owned = owned_products(train).filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    targets = held.join(rec.users, "customer_id").join(rec.items, "product_id").select("_u", "_i")
+    people = targets.select("_u").distinct()
+    counts = owned.groupBy("customer_id").agg(F.count("*").alias("_m"))
+    who = people.join(rec.users, "_u").join(counts, "customer_id", "left").fillna(0, ["_m"])
+    tiers = who.withColumn("_depth", _depth_tier(top_n))
+    cands = None
+    for depth in sorted(r[0] for r in tiers.select("_depth").distinct().collect()):
+        part = rec.candidates(tiers.filter(F.col("_depth") == depth).select("_u"), depth)
+        cands = part if cands is None else cands.unionByName(part)
+    cands = cut_lineage(cands)
+    fresh = cands.join(_owned_ids(rec, owned), ["_u", "_i"], "left_anti")
+    n_people = people.count()
+    best, best_rate = 0.0, -1.0
+    for weight in weights:
+        top = top_k_per_group(
+            rec.blended(fresh, weight), ["_u"], [F.col("score").desc(), F.col("_i").asc()], top_n
+        )
+        hits = top.join(targets, ["_u", "_i"]).select("_u").distinct().count()
+        rate = hits / n_people if n_people else 0.0
+        if rate > best_rate:
+            best, best_rate = weight, rate
+    return best
 
 
 def als_recommendations(
     purchases: DataFrame,
-    owned_from: DataFrame | None = None,
     top_n: int = 10,
-    rank: int = 32,
+    rank: int = 8,
     iterations: int = 12,
-    reg: float = 0.05,
-    alpha: float = 20.0,
+    reg: float = 0.1,
+    alpha: float = 10.0,
     seed: int = 11,
+    popularity_weight: float | None = None,
 ) -> DataFrame:
-    """`top_n` unowned products per customer from implicit-feedback ALS.
+    """`top_n` unowned products per buying customer, learned from implicit feedback.
 
-    Trained on units per (customer, product). Owned products (from `owned_from`,
-    by default `purchases`, any quantity) are removed from each customer's
-    ranked list. The candidate list is long enough to stay exact: `top_n` plus
-    the customer's owned count, computed for light owners together and for
-    heavy owners (resellers) separately.
+    ALS factorises units per (customer, product); each customer's ALS scores
+    (scaled by their best) are blended with product popularity, whose weight is
+    chosen on a held-out split of the customers' latest purchases unless given.
+    Owned products (any line, returns included) are never recommended, and
+    retrieval is exact for the blended score.
     """
-    from pyspark.ml.recommendation import ALS
-
-    feedback = implicit_feedback(purchases)
-    users = _dense_ids(feedback, "customer_id", "_u")
-    items = _dense_ids(feedback, "product_id", "_i")
-    train = cut_lineage(feedback.join(users, "customer_id").join(items, "product_id"))
-    als = ALS(
-        userCol="_u",
-        itemCol="_i",
-        ratingCol="units",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=iterations,
-        regParam=reg,
-        alpha=alpha,
-        seed=seed,
-        nonnegative=True,
-        coldStartStrategy="drop",
-    )
-    model = als.fit(train)
-    owned = owned_products(owned_from if owned_from is not None else purchases).filter(
+    als_args = dict(rank=rank, iterations=iterations, reg=reg, alpha=alpha, seed=seed)
+    if popularity_weight is None:
+        popularity_weight = choose_popularity_weight(purchases, top_n, **als_args)
+    rec = _Recommender(implicit_feedback(purchases), **als_args)
+    owned = owned_products(purchases).filter(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     )
     counts = owned.groupBy("customer_id").agg(F.count("*").alias("_m"))
-    who = users.join(counts, "customer_id", "left").fillna(0, ["_m"])
-    light = who.filter(F.col("_m") <= _LIGHT_OWNERSHIP)
-    heavy = who.filter(F.col("_m") > _LIGHT_OWNERSHIP)
-    max_heavy = heavy.agg(F.max("_m")).collect()[0][0]
-    recs = model.recommendForUserSubset(light.select("_u"), top_n + _LIGHT_OWNERSHIP)
-    if max_heavy is not None:
-        recs = recs.unionByName(
-            model.recommendForUserSubset(heavy.select("_u"), top_n + int(max_heavy))
-        )
-    flat = recs.select("_u", F.explode("recommendations").alias("r")).select(
-        "_u", F.col("r._i").alias("_i"), F.col("r.rating").cast("double").alias("score")
-    )
-    named = flat.join(users, "_u").join(items, "_i").select("customer_id", "product_id", "score")
-    fresh = named.join(owned, ["customer_id", "product_id"], "left_anti")
-    ranked = top_k_per_group(
-        fresh, ["customer_id"], [F.col("score").desc(), F.col("product_id").asc()], top_n
+    who = rec.users.join(counts, "customer_id", "left").fillna(0, ["_m"]).select("_u", "_m")
+    top = rec.top(who, _owned_ids(rec, owned), popularity_weight, top_n)
+    return top.join(rec.users, "_u").join(rec.items, "_i").select(
+        "customer_id", F.col("rank").cast("int"), "product_id", F.col("score").cast("double")
     )
-    return ranked.select("customer_id", F.col("rank").cast("int"), "product_id", "score")
 
 
 def category_demand_forecast(

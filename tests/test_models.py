@@ -46,7 +46,6 @@ def test_als_output_rules(spark, sf_small, clean):
     assert recs.select("customer_id").distinct().count() == buyers
 
 
-@pytest.mark.xfail(reason="plain ALS reaches about 0.18 against 0.23 for popularity here", strict=False)
 def test_als_beats_popularity_on_held_out_baskets(spark, clean):
     lines = clean.purchases.filter(
         F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull()
