@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.sources.storage import cut_lineage
+
 CHUNK_ROWS = 256
 
 
@@ -38,6 +40,9 @@ def pairs_within_groups(
     tagged = rows.join(sizes, group_col).withColumn(
         "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int")
     )
+    # Both sides of the self-join read the items once from the shared folder
+    # instead of recomputing them (scan, deduplication) per side.
+    tagged = cut_lineage(tagged)
     lhs = tagged.select(
         group_col,
         F.col(item_col).alias(left),
@@ -73,8 +78,8 @@ def spread_join(
     task emits about `target_rows` rows however lopsided the keys are. NULL keys
     never match.
     """
-    lk = left.filter(F.col(key).isNotNull())
-    rk = right.filter(F.col(key).isNotNull())
+    lk = cut_lineage(left.filter(F.col(key).isNotNull()))
+    rk = cut_lineage(right.filter(F.col(key).isNotNull()))
     lsize = lk.groupBy(key).agg(F.count("*").alias("_l"))
     rsize = rk.groupBy(key).agg(F.count("*").alias("_r"))
     spread = lsize.join(rsize, key).select(
