@@ -38,6 +38,15 @@ def top_k_per_group(
     return ranked.filter(F.col(rank_col) <= k)
 
 
+def range_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """`df` range-partitioned and sorted on `order`, written once to the shared
+    checkpoint folder, with `_part` (the slice: a contiguous run of the order)
+    and `_mono` (increasing with the order inside a slice)."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_mono", F.monotonically_increasing_id())
+    return cut_lineage(tagged.withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS)))
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position") -> DataFrame:
     """Number all rows 1..N in the total order `order` (a `long` column `pos_col`).
 

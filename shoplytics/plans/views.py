@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.operators.ranking import global_positions, running_sum
+from shoplytics.operators.ranking import range_slices
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
+from shoplytics.sources.storage import cut_lineage
 
 VISIT_GAP_MINUTES = 30
 
@@ -135,43 +136,59 @@ def rolling_7day_views(browsing: DataFrame, window_days: int = 7) -> DataFrame:
 def sessionize_views(browsing: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """Split each known viewer's views into visits at gaps longer than `gap_minutes`.
 
-    Works for a viewer with any number of views. The distinct (customer, time)
-    points are numbered once in (customer, time) order; each point is compared
-    with the point numbered just before it (an equi-join on the number), which
-    marks visit starts; a distributed running count of starts then gives every
-    point its visit number.
+    Works for a viewer with any number of views. Views are range-partitioned on
+    (customer, time) into balanced slices, so one customer's history may span
+    several slices. Inside a slice each view is compared with the one before it;
+    the first view of a slice is compared with the last view of the previous
+    slice (one row per slice, collected to the driver). Visit starts are then
+    counted in order, each slice offset by the starts of the slices before it,
+    which numbers every visit without gathering a customer in one task.
     """
+    spark = browsing.sparkSession
     views = browsing.filter(
         F.col("customer_id").isNotNull() & F.col("view_timestamp").isNotNull()
+    ).select("customer_id", "product_id", "view_timestamp")
+    order = [
+        F.col("customer_id").asc(),
+        F.col("view_timestamp").asc(),
+        F.col("product_id").asc_nulls_first(),
+    ]
+    sliced = range_slices(views, order)
+    lasts = sliced.groupBy("_part").agg(
+        F.max_by(F.struct("customer_id", "view_timestamp"), "_mono").alias("_last")
+    ).collect()
+    carry, previous = [], (None, None)
+    for row in sorted(lasts, key=lambda r: r["_part"]):
+        carry.append((int(row["_part"]), previous[0], previous[1]))
+        previous = (row["_last"]["customer_id"], row["_last"]["view_timestamp"])
+    # One row per slice: bounded by the partition count.
+    carry_rows = spark.createDataFrame(
+        carry, "_part long, _carry_customer long, _carry_ts timestamp_ntz"
     )
-    points = views.select("customer_id", "view_timestamp").distinct()
-    order = [F.col("customer_id").asc(), F.col("view_timestamp").asc()]
-    numbered = global_positions(points, order, pos_col="_pos")
-    prev = numbered.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        F.col("customer_id").alias("_prev_customer"),
-        F.col("view_timestamp").alias("_prev_ts"),
-    )
+    in_slice = Window.partitionBy("_part").orderBy("_mono")
+    prev_customer = F.coalesce(F.lag("customer_id").over(in_slice), F.col("_carry_customer"))
+    prev_ts = F.coalesce(F.lag("view_timestamp").over(in_slice), F.col("_carry_ts"))
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    starts = numbered.join(prev, "_pos", "left").select(
-        "_pos",
-        "customer_id",
-        "view_timestamp",
-        F.when(
-            F.col("_prev_customer").isNull()
-            | (F.col("_prev_customer") != F.col("customer_id"))
-            | (F.col("view_timestamp") > F.col("_prev_ts") + gap),
-            1,
-        )
-        .otherwise(0)
-        .alias("_start"),
+    opens = (
+        prev_customer.isNull()
+        | (prev_customer != F.col("customer_id"))
+        | (F.col("view_timestamp") > prev_ts + gap)
+    )
+    marked = sliced.join(F.broadcast(carry_rows), "_part").withColumn(
+        "_start", opens.cast("long")
     )
-    visits = running_sum(starts, [F.col("_pos").asc()], "_start", "_visit").select(
-        "customer_id", "view_timestamp", "_visit"
+    marked = cut_lineage(marked.withColumn("_local", F.sum("_start").over(in_slice)))
+    totals = marked.groupBy("_part").agg(F.sum("_start").alias("s")).collect()
+    offsets, running = [], 0
+    for row in sorted(totals, key=lambda r: r["_part"]):
+        offsets.append((int(row["_part"]), running))
+        running += int(row["s"] or 0)
+    offset_rows = spark.createDataFrame(offsets, "_part long, _offset long")
+    visits = marked.join(F.broadcast(offset_rows), "_part").withColumn(
+        "_visit", F.col("_offset") + F.col("_local")
     )
-    tagged = views.join(visits, ["customer_id", "view_timestamp"])
-    return tagged.groupBy("_visit").agg(
-        F.first("customer_id").alias("customer_id"),
+    return visits.groupBy("_visit").agg(
+        F.min("customer_id").alias("customer_id"),
         F.min("view_timestamp").alias("visit_start"),
         F.max("view_timestamp").alias("visit_end"),
         F.count("*").alias("views"),

@@ -82,3 +82,40 @@ def test_running_sum_and_top_k(spark):
     top = top_k_per_group(df, ["grp"], [F.col("v").desc(), F.col("id").asc()], 2, "rank")
     assert top.count() == 4
     assert top.filter(F.col("grp").isNull()).select("id").orderBy("id").collect()[0][0] == 0
+
+
+def test_visits_of_a_customer_spanning_many_slices(spark):
+    import datetime as dt
+    import random
+
+    from shoplytics.plans.views import sessionize_views
+    from shoplytics.sources.tables import BROWSING
+
+    rng = random.Random(5)
+    start = dt.datetime(2026, 12, 1)
+    rows, t = [], start
+    # Customer 1 is hot: 400 views, gaps of 0 to 45 minutes, some exactly 30.
+    for i in range(400):
+        t += dt.timedelta(minutes=rng.choice([0, 5, 29, 30, 31, 45]), microseconds=rng.randint(0, 3))
+        rows.append((i, 1, rng.randint(1, 5), t))
+    rows += [(900, 2, 1, start), (901, 2, 2, start + dt.timedelta(minutes=31)), (902, None, 1, start)]
+    views = spark.createDataFrame(rows, BROWSING).repartition(7)
+    got = sorted(
+        (r["customer_id"], r["visit_start"], r["visit_end"], r["views"], r["products"])
+        for r in sessionize_views(views).collect()
+    )
+    expected = []
+    by_customer = {}
+    for _, c, p, ts in rows:
+        if c is not None:
+            by_customer.setdefault(c, []).append((ts, p))
+    for c, seen in by_customer.items():
+        seen.sort()
+        visit = [seen[0]]
+        for prev, cur in zip(seen, seen[1:]):
+            if cur[0] - prev[0] > dt.timedelta(minutes=30):
+                expected.append((c, visit[0][0], visit[-1][0], len(visit), len({p for _, p in visit})))
+                visit = []
+            visit.append(cur)
+        expected.append((c, visit[0][0], visit[-1][0], len(visit), len({p for _, p in visit})))
+    assert got == sorted(expected)
