@@ -56,9 +56,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     same numbering even if an executor is lost and a stage re-runs.
     """
     spark = df.sparkSession
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mono", F.monotonically_increasing_id())
-    tagged = cut_lineage(tagged.withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS)))
+    tagged = range_slices(df, order)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
@@ -86,9 +84,7 @@ def running_sum(
     balanced slice however the values cluster.
     """
     spark = df.sparkSession
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mono", F.monotonically_increasing_id())
-    tagged = cut_lineage(tagged.withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS)))
+    tagged = range_slices(df, order)
     totals = tagged.groupBy("_part").agg(F.sum(value_col).alias("s")).collect()
     offsets, running = [], 0
     for row in sorted(totals, key=lambda r: r["_part"]):
