@@ -3,6 +3,9 @@ the Parquet scan, and the trend reads the view table once."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from shoplytics import queries
@@ -39,7 +42,10 @@ def test_no_cartesian_product_or_python(spark, sf_tiny, name):
 
 def test_trend_scans_views_once_with_pushed_range(spark, sf_tiny):
     df = queries.trending_products(spark, sf_tiny)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    plan = out.getvalue()
     assert plan.count("browsing.parquet") == 1
     assert "GreaterThanOrEqual(view_timestamp" in plan
     assert "LessThan(view_timestamp" in plan
