@@ -7,6 +7,8 @@ so results never depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,9 @@ def wall_clock_to_instant(ts: Column) -> Column:
 def instant_to_wall_clock(ts: Column) -> Column:
     """The UTC clock reading of instant `ts`, as a wall-clock time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
+def wall_clock(value: datetime.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive Python datetime, built from its text so
+    neither the Python process's nor the session's time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions.times import wall_clock
 from shoplytics.operators.ranking import global_positions, top_k_per_group
 from shoplytics.plans.customers import rfm_measures
 from shoplytics.plans.recommend import owned_products
@@ -425,8 +426,8 @@ def _view_features(browsing: DataFrame, start: dt.date, end: dt.date) -> DataFra
     views = browsing.filter(
         F.col("customer_id").isNotNull()
         & F.col("product_id").isNotNull()
-        & (F.col("view_timestamp") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("view_timestamp") < F.lit(hi).cast("timestamp_ntz"))
+        & (F.col("view_timestamp") >= wall_clock(lo))
+        & (F.col("view_timestamp") < wall_clock(hi))
     )
     return views.groupBy("customer_id", "product_id").agg(
         F.count("*").cast("double").alias("views"),

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.functions.times import wall_clock
 from shoplytics.operators.ranking import range_slices
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
@@ -37,7 +38,7 @@ def _ranges(as_of: str | dt.date, days: int) -> tuple[dt.datetime, dt.datetime,
 
 
 def _in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= wall_clock(start)) & (ts < wall_clock(end))
 
 
 def _growth(recent: str, past: str) -> list[Column]:
@@ -52,7 +53,7 @@ def _recent_and_past(views: DataFrame, key: str, as_of, days: int) -> DataFrame:
     past_start, recent_start, end = _ranges(as_of, days)
     ts = F.col("view_timestamp")
     in_range = views.filter(_in_window(ts, past_start, end))
-    is_recent = ts >= F.lit(recent_start).cast("timestamp_ntz")
+    is_recent = ts >= wall_clock(recent_start)
     return in_range.groupBy(key).agg(
         F.count_if(is_recent).alias("views_recent"), F.count_if(~is_recent).alias("views_past")
     )
