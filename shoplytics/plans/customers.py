@@ -24,6 +24,7 @@ from shoplytics.operators.ranking import (
 )
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines, valued_lines
+from shoplytics.sources.storage import cut_lineage
 
 
 def age_brackets(
@@ -92,7 +93,8 @@ def top_value_customers(
     purchases: DataFrame, products: DataFrame, customers: DataFrame, percent: int = 5
 ) -> DataFrame:
     """Customers whose `clv_rank` is within the top `percent`, ties at the cut kept."""
-    ranked = lifetime_value_rank(purchases, products, customers)
+    # Written once, so counting and filtering read the same ranked rows.
+    ranked = cut_lineage(lifetime_value_rank(purchases, products, customers))
     n = ranked.count()
     cut = -((-n * percent) // 100)  # ceil(n * percent / 100) in integers
     return ranked.filter(F.col("clv_rank") <= cut)
@@ -217,7 +219,7 @@ def rfm_measures(purchases: DataFrame, products: DataFrame, as_of: str) -> DataF
 
 def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: str = "2026-12-31") -> DataFrame:
     """Recency, frequency and monetary value, each scored 5 (best) to 1 by quintile."""
-    measures = rfm_measures(purchases, products, as_of)
+    measures = cut_lineage(rfm_measures(purchases, products, as_of))
     n = F.lit(measures.count())
     cid = F.col("customer_id").asc()
     r = global_positions(measures, [F.col("recency_days").asc(), cid], "_r")
