@@ -157,6 +157,7 @@ class _Recommender:
     def __init__(self, feedback: DataFrame, rank: int, iterations: int, reg: float, alpha: float, seed: int):
         from pyspark.ml.recommendation import ALS
 
+        feedback = cut_lineage(feedback)
         self.users = _dense_ids(feedback, "customer_id", "_u")
         self.items = _dense_ids(feedback, "product_id", "_i")
         train = cut_lineage(feedback.join(self.users, "customer_id").join(self.items, "product_id"))
@@ -369,8 +370,10 @@ def category_demand_forecast(
     lines = sold_lines(purchases).filter(F.col("purchase_date").isNotNull())
     per_product_day = lines.groupBy("product_id", "purchase_date").agg(F.sum("quantity").alias("_q"))
     cats = products.select("product_id", "category").distinct()
-    daily = per_product_day.join(cats, "product_id").groupBy("category", "purchase_date").agg(
-        F.sum("_q").alias("units")
+    daily = cut_lineage(
+        per_product_day.join(cats, "product_id")
+        .groupBy("category", "purchase_date")
+        .agg(F.sum("_q").alias("units"))
     )
     last = daily.agg(F.max("purchase_date")).collect()[0][0]
     if last is None:

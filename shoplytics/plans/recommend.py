@@ -21,6 +21,7 @@ from shoplytics.operators.pairs import pairs_within_groups, spread_join
 from shoplytics.operators.ranking import row_number_within_groups, top_k_per_group
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
+from shoplytics.sources.storage import cut_lineage
 
 
 def basket_items(purchases: DataFrame) -> DataFrame:
@@ -249,7 +250,7 @@ def new_category_recommendations(
 
 def association_rules(purchases: DataFrame, min_count: int = 10) -> DataFrame:
     """Rules X → Y with support, confidence and lift for pairs in at least `min_count` baskets."""
-    items = basket_items(purchases)
+    items = cut_lineage(basket_items(purchases))
     baskets = items.select("purchase_id").distinct().count()
     singles = items.groupBy("product_id").agg(F.count("*").alias("_n"))
     frequent = pair_counts_from_items(items).filter(F.col("pair_count") >= min_count)
@@ -289,7 +290,9 @@ def frequent_itemsets(purchases: DataFrame, min_count: int = 20) -> DataFrame:
     from pyspark.ml.fpm import FPGrowth
 
     items = basket_items(purchases)
-    baskets = items.groupBy("purchase_id").agg(F.collect_list("product_id").alias("items"))
+    baskets = cut_lineage(
+        items.groupBy("purchase_id").agg(F.collect_list("product_id").alias("items"))
+    )
     total = baskets.count()
     if total == 0:
         return items.sparkSession.createDataFrame([], "items array<bigint>, size int, basket_count bigint")

@@ -333,7 +333,7 @@ def approx_top_viewed_products(
     inside the required band, and at most `max_rows` of the heaviest are returned.
     """
     views = browsing.filter(F.col("product_id").isNotNull())
-    counts = views.groupBy("product_id").agg(F.count("*").alias("views_estimate"))
+    counts = cut_lineage(views.groupBy("product_id").agg(F.count("*").alias("views_estimate")))
     total = counts.agg(F.sum("views_estimate")).collect()[0][0] or 0
     floor = 0.75 * share * total
     return (
