@@ -330,12 +330,16 @@ def customer_360(
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
     )
-    views = browsing.groupBy("customer_id").agg(
-        F.count("*").alias("views"), F.max("view_timestamp").alias("last_view")
+    # One pass over the views: counts and latest time per (customer, product),
+    # written once and read by both the view totals and the category counts.
+    per_product = cut_lineage(
+        browsing.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("_n"), F.max("view_timestamp").alias("_last"))
+    )
+    views = per_product.groupBy("customer_id").agg(
+        F.sum("_n").alias("views"), F.max("_last").alias("last_view")
     )
-    per_product = browsing.filter(F.col("customer_id").isNotNull()).groupBy(
-        "customer_id", "product_id"
-    ).agg(F.count("*").alias("_n"))
     cats = products.select("product_id", "category").filter(F.col("category").isNotNull())
     cat_views = (
         per_product.join(cats, "product_id")
