@@ -3,7 +3,7 @@
 Each iteration is a join of the edge list with the current node values and a
 grouped aggregate, so work is spread by node id and no vertex or component is
 ever held by one task. The node values are checkpointed after every iteration
-to the shared checkpoint folder, which keeps plans short and lets a lost
+to the shared folder, which keeps plans short and lets a lost
 executor be recovered from the last iteration instead of from the start.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.sources.storage import cut_lineage
+from shoplytics.sources.storage import cut_lineage, drop_cut
 
 
 def undirected(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
@@ -23,17 +23,17 @@ def undirected(edges: DataFrame, src: str, dst: str, weight: str | None = None)
     return forward.unionByName(backward)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     `nodes` has column `id`; `edges` has `src`, `dst` in both directions. Each
     round takes the smallest label among a node and its neighbours, then jumps
     each label to its own label (pointer jumping), which shortens long chains
-    to logarithmically many rounds. Stops when no label changes.
+    to logarithmically many rounds. Runs until no label changes.
     """
     edges = cut_lineage(edges.select("src", "dst"))
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
             F.col("dst").alias("id")
         ).agg(F.min("label").alias("_offer"))
@@ -51,10 +51,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .limit(1)
             .count()
         )
+        drop_cut(labels)
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            drop_cut(edges)
+            return labels
 
 
 def weighted_pagerank(
@@ -72,7 +73,7 @@ def weighted_pagerank(
     r(v) = (1 - d)/N + d · Σ_u r(u) · w(u, v) / W(u) by power iteration until
     the largest relative change of a score over `checkpoint_every` iterations
     falls below `tolerance`; the error left is then below tolerance · d / (1 - d)
-    of each score.
+    of each score. Raises if `max_iterations` do not reach that.
     """
     edges = cut_lineage(edges.select("src", "dst", "weight"))
     nodes = cut_lineage(nodes.select("id"))
@@ -104,7 +105,8 @@ def weighted_pagerank(
             .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
             .collect()[0][0]
         )
+        drop_cut(ranks)
         ranks = current
         if change is None or change < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank has not converged after {done} iterations: change {change}")

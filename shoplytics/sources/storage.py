@@ -11,19 +11,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir` (the session's setting)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+    """The shared folder named by `spark.checkpoint.dir`, else one in the warehouse folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_working"
     return root.rstrip("/")
 
 
@@ -32,24 +26,27 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/shoplytics/{name}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` write under the shared root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/shoplytics/rdd")
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write `df` once as Parquet in the shared folder and return a frame reading it.
 
+    The rows are computed once and survive the loss of any executor, and later
+    steps still read only the columns they need. The folder is removed when the
+    application ends; `drop_cut` removes it sooner.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    fs, jpath = _fs(spark, path)
+    fs.deleteOnExit(jpath)
+    df.write.parquet(path)
+    cut = spark.read.schema(df.schema).parquet(path)
+    cut._cut_path = path
+    return cut
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and return a frame reading it.
 
-    The rows are cached while the checkpoint is written, so they are computed
-    once rather than once for the action and again for the checkpoint files.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+def drop_cut(cut: DataFrame) -> None:
+    """Remove the files of a frame that `cut_lineage` returned and nothing reads any more."""
+    fs, jpath = _fs(cut.sparkSession, cut._cut_path)
+    fs.delete(jpath, True)
 
 
 def _fs(spark: SparkSession, path: str):
