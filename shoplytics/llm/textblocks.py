@@ -150,6 +150,7 @@ def map_texts(
     fields: str,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each row of `docs`: its id, then the columns that `compute` gives for a block.
 
@@ -161,9 +162,67 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), block_bytes):
                 ids = batch.column(0).slice(block.first, block.n)
                 columns = [pa.array(c, f.type) for c, f in zip(compute(block), list(types)[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=types.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
+def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Cut `data` at the given starts (the first is 0): a code for each span, and the spans' bytes."""
+    if not len(starts):
+        return np.zeros(0, np.int64), []
+    ends = np.append(starts, len(data)).astype(np.int64)
+    spans = pa.Array.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]
+    ).dictionary_encode()
+    return spans.indices.to_numpy().astype(np.int64), spans.dictionary.to_pylist()
+
+
+def gather_runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs `flat[starts[i]:starts[i] + lengths[i]]` one after another."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
+
+
+class WordCache:
+    """Ids of words encoded so far, so that a task encodes a common word once.
+
+    `encode` gives the flat ids of a list of words with each one's start and
+    length. The cache starts afresh when it would hold over `limit` words.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, ...]], limit: int = 500_000):
+        self.encode, self.limit = encode, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.slots: dict[bytes, int] = {}
+        self.flat = np.zeros(0, np.uint32)
+        self.starts = self.lengths = np.zeros(0, np.int64)
+
+    def lookup(self, distinct: list[bytes]) -> np.ndarray:
+        """The slot of each word; its ids are `flat[starts[slot]:][:lengths[slot]]`."""
+        slots = np.fromiter((self.slots.get(w, -1) for w in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(slots < 0)
+        if len(self.slots) + len(new) > self.limit:
+            self._clear()
+            new = np.arange(len(distinct))
+        if len(new):
+            words_ = [distinct[i] for i in new.tolist()]
+            flat, starts, lengths = self.encode(words_)
+            slots[new] = np.arange(len(new)) + len(self.starts)
+            self.slots.update(zip(words_, slots[new].tolist(), strict=True))
+            self.starts = np.concatenate([self.starts, starts + len(self.flat)])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self.flat = np.concatenate([self.flat, flat])
+        return slots
+
+    def layout(self, codes: np.ndarray, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a sequence of words, and the position where each word's ids begin (and the end)."""
+        slots = self.lookup(distinct)[codes] if len(codes) else np.zeros(0, np.int64)
+        lengths = self.lengths[slots]
+        return gather_runs(self.flat, self.starts[slots], lengths), np.concatenate([[0], np.cumsum(lengths)])
