@@ -15,6 +15,7 @@ import json
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,11 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
-_ASCII = byte_class((0x00, 0x7F))
+_OTHER_ASCII = byte_class((0x00, 0x7F)) & ~_LETTER
 _PRINTED = byte_class((0x21, 0x7E))
+#: The first byte of the accented Latin letters; after it, these bytes are the signs for times and divide.
+_LATIN_LEAD = 0xC3
+_LATIN_SIGN = byte_class((0x97, 0x97), (0xB7, 0xB7))
 
 
 class ByteTokenizer:
@@ -65,24 +69,25 @@ class ByteTokenizer:
         return bytes(letters[c] for c in word)
 
     def _encode(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        encode = self.encoding.encode_ordinary
-        ids = [encode(w.decode()) for w in distinct]
+        ids = list(map(self.encoding.encode_ordinary, map(bytes.decode, distinct)))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         return flat, np.cumsum(lengths) - lengths, lengths
 
     def encode_block(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end.
 
-        The split pattern always ends a word after an ASCII letter that another
-        ASCII character follows, and before a single space between printed
-        ones; a task encodes each distinct piece between such places once.
+        The split pattern always ends a word between a letter and an ASCII
+        character that is none, and before a single space between printed
+        characters; a task encodes each distinct piece between such places once.
         """
         data = block.data
         cut = np.zeros(len(data) + 1, bool)
-        letter, ascii_, printed, space = _LETTER[data], _ASCII[data], _PRINTED[data], data == 0x20
-        cut[1:-1] = letter[:-1] & ascii_[1:] & ~letter[1:]
-        cut[1:-2] |= printed[:-2] & space[1:-1] & printed[2:]
+        letter, latin = _LETTER[data], data == _LATIN_LEAD
+        ends_letter = letter.copy()
+        ends_letter[1:] |= latin[:-1] & ~_LATIN_SIGN[data[1:]]
+        cut[1:-1] = ends_letter[:-1] & _OTHER_ASCII[data[1:]]
+        cut[1:-2] |= (_PRINTED[data] | ends_letter)[:-2] & (data[1:-1] == 0x20) & (_PRINTED[data] | latin)[2:]
         cut[block.offsets] = True
         starts = np.flatnonzero(cut[:-1])
         ids, ends = self.cache.layout(*distinct_spans(data, starts))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +195,7 @@ class PieceCodec:
         ids = self.library.encode(sent, num_threads=1)
         dropped = np.where(spaced, 0, 2)
         found = np.fromiter(map(len, ids), np.int64, len(ids))
-        theirs = np.fromiter((i for x in ids for i in x), np.uint32, int(found.sum()))
+        theirs = np.fromiter(chain.from_iterable(ids), np.uint32, int(found.sum()))
         found_at = np.cumsum(found) - found + dropped
         found = found - dropped
         if not (found == lengths)[~bare].all() or not np.array_equal(

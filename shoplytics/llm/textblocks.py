@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -174,9 +175,9 @@ def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, li
     """Cut `data` at the given starts (the first is 0): a code for each span, and the spans' bytes."""
     if not len(starts):
         return np.zeros(0, np.int64), []
-    ends = np.append(starts, len(data)).astype(np.int64)
+    ends = np.append(starts, len(data)).astype(np.int32)
     spans = pa.Array.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]
+        pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]
     ).dictionary_encode()
     return spans.indices.to_numpy().astype(np.int64), spans.dictionary.to_pylist()
 
@@ -206,7 +207,7 @@ class WordCache:
 
     def lookup(self, distinct: list[bytes]) -> np.ndarray:
         """The slot of each word; its ids are `flat[starts[slot]:][:lengths[slot]]`."""
-        slots = np.fromiter((self.slots.get(w, -1) for w in distinct), np.int64, len(distinct))
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(slots < 0)
         if len(self.slots) + len(new) > self.limit:
             self._clear()
