@@ -7,7 +7,7 @@ that makes a larger block. Null texts count as empty everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -152,23 +152,33 @@ def map_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    keep_null: str = "",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each row of `docs`: its id, then the columns that `compute` gives for a block.
 
     `fields` is the schema of those columns, which `compute` returns in order,
-    each as long as the block. Other columns of `docs` are not read.
+    each as long as the block. The column named `keep_null` is null where the
+    text is. Of the other columns of `docs` only those in `carry` are read and
+    follow unchanged.
     """
-    schema = StructType([docs.schema[id_col], *StructType.fromDDL(fields).fields])
-    types = to_arrow_schema(schema)
+    made = StructType.fromDDL(fields).fields
+    schema = StructType([docs.schema[id_col], *made, *[docs.schema[c] for c in carry]])
+    types = list(to_arrow_schema(schema))[1 : len(made) + 1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1), block_bytes):
                 ids = batch.column(0).slice(block.first, block.n)
-                columns = [pa.array(c, f.type) for c, f in zip(compute(block), list(types)[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([ids, *columns], names=types.names)
-
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+                columns = [pa.array(c, f.type) for c, f in zip(compute(block), types, strict=True)]
+                if keep_null:
+                    at = [f.name for f in types].index(keep_null)
+                    absent = batch.column(1).slice(block.first, block.n).is_null()
+                    columns[at] = pc.if_else(absent, pa.scalar(None, types[at].type), columns[at])
+                carried = [c.slice(block.first, block.n) for c in batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays([ids, *columns, *carried], names=schema.names)
+
+    return docs.select(id_col, text_col, *carry).mapInArrow(run, schema)
 
 
 def distinct_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
