@@ -147,6 +147,8 @@ def signatures() -> dict[bytes, list[Signature]]:
     made = [(_TOP, label, label.split("-")[0], phrase) for label, phrase in PHRASES.items()]
     made += SENTENCES
     for label, keyword, name, tag in NAMES:
+        if "public licen" in name:  # such a name says enough by itself
+            made.append((4, label, keyword, f"(?:{name})"))
         for priority, form in FORMS:
             word = "spdx" if "{tag}" in form else keyword
             made.append((priority, label, word, form.format(name=f"(?:{name})", tag=f"(?:{tag})")))
