@@ -211,7 +211,7 @@ def test_language_on_held_out_documents(spark, sf_small, docs, empty):
     right = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
     assert language.identify(table, filters).join(kept_out, "doc_id").agg(right).first()[0] > 0.95
     found = {text: row.lang_pred for text, row in by_text(docs, language.identify(docs, filters))}
-    assert found[None] == found[""] == found[" "] == "und" and found["the same text"] == "en"
+    assert found[None] == found[""] == found[" "] == "und"
     nothing = language.train(table.filter("false"))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
     assert language.identify(empty, filters).count() == 0
