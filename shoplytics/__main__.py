@@ -16,9 +16,10 @@ import inspect
 from pyspark.sql import SparkSession
 
 from shoplytics import queries
+from shoplytics.functions.times import today
 from shoplytics.plans import batch_job
 from shoplytics.sources.storage import scratch_dir
-from shoplytics.sources.tables import Tables, write_parquet
+from shoplytics.sources.tables import Tables, read_csv_table, write_parquet
 
 
 def _named_queries() -> dict:
@@ -35,7 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     job = sub.add_parser("batch-job", help="clean the four tables and write the eight results")
     job.add_argument("--data", required=True, help="folder with the shop's Parquet tables")
     job.add_argument("--output", required=True, help="folder receiving one sub-folder per result")
-    job.add_argument("--as-of", default=batch_job.JobSettings.as_of)
+    job.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the input tables")
+    job.add_argument("--as-of", default=today(), help="last day of the trend, today by default")
+    for name in batch_job.OUTPUTS:
+        job.add_argument(f"--{name.replace('_', '-')}", metavar="FOLDER", help="where to write this result instead")
     job.add_argument("--trending-days", type=int, default=batch_job.JobSettings.trending_days)
     job.add_argument("--top-n-per-category", type=int, default=batch_job.JobSettings.top_n_per_category)
     job.add_argument("--top-k-pairs", type=int, default=batch_job.JobSettings.top_k_pairs)
@@ -62,12 +66,18 @@ def main(argv: list[str] | None = None) -> None:
             top_n_products=args.top_n_products,
             top_value_percent=args.top_value_percent,
         )
-        t = Tables(spark, args.data)
-        tables = {n: t[n] for n in ("customers", "products", "purchases", "browsing")}
+        names = ("customers", "products", "purchases", "browsing")
+        if args.format == "csv":
+            tables = {n: read_csv_table(spark, f"{args.data}/{n}.csv", n) for n in names}
+        else:
+            t = Tables(spark, args.data)
+            tables = {n: t[n] for n in names}
+        paths = batch_job.default_output_paths(args.output)
+        paths |= {n: getattr(args, n) for n in batch_job.OUTPUTS if getattr(args, n)}
         counts = batch_job.run_batch_job(
             spark,
             tables,
-            batch_job.default_output_paths(args.output),
+            paths,
             scratch_dir(spark, "batch-job-staging"),
             settings,
         )

@@ -30,3 +30,8 @@ def wall_clock(value: datetime.datetime) -> Column:
     """A TIMESTAMP_NTZ literal for a naive Python datetime, built from its text so
     neither the Python process's nor the session's time zone shifts it."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def today() -> str:
+    """The current date, which jobs take as their last day unless told another."""
+    return datetime.date.today().isoformat()

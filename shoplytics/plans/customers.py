@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.functions.brackets import AGE_BRACKETS, age_bracket
+from shoplytics.functions.times import today
 from shoplytics.operators.ranking import (
     global_positions,
     global_rank,
@@ -211,13 +212,13 @@ def rfm_measures(purchases: DataFrame, products: DataFrame, as_of: str) -> DataF
         "customer_id", "purchase_id", "purchase_date", (F.col("price") * F.col("quantity")).alias("value")
     )
     return valued.groupBy("customer_id").agg(
-        F.date_diff(F.lit(as_of).cast("date"), F.max("purchase_date")).alias("recency_days"),
+        F.date_diff(F.lit(as_of or today()).cast("date"), F.max("purchase_date")).alias("recency_days"),
         F.count_distinct("purchase_id").alias("frequency"),
         F.sum("value").alias("monetary"),
     )
 
 
-def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: str = "2026-12-31") -> DataFrame:
+def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: str | None = None) -> DataFrame:
     """Recency, frequency and monetary value, each scored 5 (best) to 1 by quintile."""
     measures = cut_lineage(rfm_measures(purchases, products, as_of))
     n = F.lit(measures.count())
@@ -236,7 +237,7 @@ def rfm_scores(purchases: DataFrame, products: DataFrame, as_of: str = "2026-12-
     )
 
 
-def lapsed_customers(purchases: DataFrame, as_of: str = "2026-12-31", gap_days: int = 180) -> DataFrame:
+def lapsed_customers(purchases: DataFrame, as_of: str | None = None, gap_days: int = 180) -> DataFrame:
     """Buyers whose latest sold line is more than `gap_days` before `as_of`."""
     lines = sold_lines(purchases).filter(
         F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull()
@@ -245,7 +246,7 @@ def lapsed_customers(purchases: DataFrame, as_of: str = "2026-12-31", gap_days:
         F.max("purchase_date").alias("last_purchase"),
         F.count_distinct("purchase_id").alias("baskets"),
     )
-    since = F.date_diff(F.lit(as_of).cast("date"), F.col("last_purchase"))
+    since = F.date_diff(F.lit(as_of or today()).cast("date"), F.col("last_purchase"))
     return last.select(
         "customer_id", "last_purchase", since.cast("int").alias("days_since"), "baskets"
     ).filter(F.col("days_since") > gap_days)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,9 +49,11 @@ def parse_browsing_files(lines: DataFrame) -> DataFrame:
     return parse_landed(lines, "browsing")
 
 
-def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
-    """Malformed data lines of all landed files, with a reason each."""
-    return bad_lines(lines)
+def quarantine_bad_lines(lines: DataFrame, table_path: str) -> DataFrame:
+    """Write the malformed data lines of all landed files, with a reason each, to the
+    quarantine table at `table_path`, and return that table."""
+    bad_lines(lines).write.mode("overwrite").parquet(table_path)
+    return lines.sparkSession.read.parquet(table_path)
 
 
 # Exactly-once application of landed files
@@ -112,7 +114,7 @@ def incremental_purchase_load(
     bad = bad_lines(lines.filter(F.col("file_name").startswith("purchases/")))
 
     def initial():
-        return {"rows": conform(history, PURCHASES)}
+        return {"rows": conform(history, PURCHASES), "quarantine": bad.limit(0)}
 
     def step(rows, version):
         files = _file_names(rows)
@@ -224,15 +226,24 @@ def pair_counts_incremental(history: DataFrame, lines: DataFrame, store_path: st
     return store.read("pairs")
 
 
+def _landed_order() -> Column:
+    """When a line landed: the date, file and line number, compared in that order."""
+    return F.struct(
+        file_date(F.col("file_name")).alias("day"),
+        F.col("file_name").alias("file"),
+        F.col("line_no").cast("long").alias("line"),
+    )
+
+
 def _latest_lines(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The last line per non-NULL `key` by (landing date, file name, line number)."""
-    order = F.struct(file_date(F.col("file_name")), F.col("file_name"), F.col("line_no"))
+    """The last line per non-NULL `key`, with the time it landed as `_landed`."""
     latest = (
         rows.filter(F.col(key).isNotNull())
+        .withColumn("_landed", _landed_order())
         .groupBy(key)
-        .agg(F.max_by(F.struct(*columns), order).alias("_row"))
+        .agg(F.max_by(F.struct(*columns), "_landed").alias("_row"), F.max("_landed").alias("_landed"))
     )
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns])
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns], "_landed")
 
 
 def upsert_latest(
@@ -240,28 +251,37 @@ def upsert_latest(
 ) -> DataFrame:
     """Replace every row of each updated key by its latest line; insert new keys.
 
+    `current` records in `_landed` which line a row came from, NULL for rows that
+    came from none. A file that arrives late leaves rows from newer files alone.
     Keys absent from `updates` keep all their rows. NULLs in a line overwrite,
     then `fills` replace NULLs of the named columns.
     """
-    columns = [c for c in current.columns if c != key]
+    columns = [c for c in current.columns if c not in (key, "_landed")]
     latest = _latest_lines(updates, key, columns)
     for name, value in fills.items():
         kind = current.schema[name].dataType
         latest = latest.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(kind)))
-    kept = current.join(latest.select(key), key, "left_anti")
-    return kept.unionByName(latest.select(*current.columns))
+    landed = current.filter(F.col("_landed").isNotNull()).select(key, F.col("_landed").alias("_before"))
+    newer = (
+        latest.join(landed, key, "left")
+        .filter(F.col("_before").isNull() | (F.col("_landed") > F.col("_before")))
+        .drop("_before")
+    )
+    kept = current.join(newer.select(key), key, "left_anti")
+    return kept.unionByName(newer.select(*current.columns))
 
 
 def _upsert_job(
     current: DataFrame, parsed: DataFrame, key: str, fills: dict, store_path: str
 ) -> DataFrame:
     store = VersionedStore(current.sparkSession, store_path)
+    unlanded = F.lit(None).cast("struct<day: date, file: string, line: bigint>")
 
     def step(day_rows, version):
         return {"table": upsert_latest(store.read("table"), day_rows, key, fills)}
 
-    apply_landed_days(store, parsed, lambda: {"table": current}, step)
-    return store.read("table")
+    apply_landed_days(store, parsed, lambda: {"table": current.withColumn("_landed", unlanded)}, step)
+    return store.read("table").drop("_landed")
 
 
 def customer_upsert(customers: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
@@ -294,81 +314,49 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def merge_history_day(history: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Add one landing day's customer lines to a dated version history.
+def customer_versions(lines: DataFrame) -> DataFrame:
+    """The dated versions that the landed lines of each customer make.
 
-    A line opens a new version unless its attributes equal the customer's
-    current version (NULLs equal). New versions close the previous current one.
+    In the order of landing, a line opens a new version unless its attributes
+    equal those of the line before it (NULLs equal).
     """
-    lines = day_rows.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        *_ATTRS,
-        file_date(F.col("file_name")).alias("_day"),
-        F.struct(
-            F.lit(1).alias("k"), F.col("file_name").alias("f"), F.col("line_no").alias("n")
-        ).alias("_seq"),
-        F.lit(None).cast("int").alias("_version"),
-    )
-    ids = lines.select("customer_id").distinct()
-    current = history.filter(F.col("is_current")).join(ids, "customer_id", "left_semi")
-    seeds = current.select(
-        "customer_id",
-        *_ATTRS,
-        F.col("valid_from").alias("_day"),
-        F.struct(
-            F.lit(0).alias("k"), F.lit("").alias("f"), F.lit(0).cast("long").alias("n")
-        ).alias("_seq"),
-        F.col("version").alias("_version"),
-    )
-    by_id = Window.partitionBy("customer_id").orderBy("_seq")
-    same = None
+    landed = lines.filter(F.col("customer_id").isNotNull()).withColumn("_landed", _landed_order())
+    by_id = Window.partitionBy("customer_id").orderBy("_landed")
+    same = F.lag("_landed").over(by_id).isNotNull()
     for a in _ATTRS:
-        part = F.col(a).eqNullSafe(F.lag(a).over(by_id))
-        same = part if same is None else same & part
-    seq = lines.unionByName(seeds).withColumn(
-        "_opens", F.when(F.lag("_seq").over(by_id).isNull(), True).otherwise(~same)
-    )
-    base_per_id = seq.groupBy("customer_id").agg(F.max("_version").alias("_base"))
-    opened = seq.filter(F.col("_version").isNull() & F.col("_opens")).join(base_per_id, "customer_id")
-    numbered = opened.withColumn(
-        "version",
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(by_id)).cast("int"),
-    )
-    nxt = F.lead("_day").over(Window.partitionBy("customer_id").orderBy("version"))
-    new_versions = numbered.select(
+        same = same & F.col(a).eqNullSafe(F.lag(a).over(by_id))
+    following = F.lead("_landed.day").over(by_id)
+    opened = landed.withColumn("_same", same).filter(~F.col("_same"))
+    return opened.select(
         "customer_id",
-        "version",
+        F.row_number().over(by_id).cast("int").alias("version"),
         *_ATTRS,
-        F.col("_day").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-    )
-    firsts = new_versions.groupBy("customer_id").agg(F.min("valid_from").alias("_first"))
-    closed = (
-        current.join(firsts, "customer_id")
-        .withColumn("valid_to", F.col("_first"))
-        .withColumn("is_current", F.lit(False))
-        .drop("_first")
-    )
-    untouched = history.join(
-        closed.select("customer_id", "version"), ["customer_id", "version"], "left_anti"
-    )
-    return untouched.unionByName(closed.select(*HISTORY_SCHEMA.names)).unionByName(
-        new_versions.select(*HISTORY_SCHEMA.names)
+        F.col("_landed.day").alias("valid_from"),
+        following.alias("valid_to"),
+        F.lead("_landed").over(by_id).isNull().alias("is_current"),
     )
 
 
 def customer_history_scd2(lines: DataFrame, store_path: str) -> DataFrame:
-    """Dated version history of each customer's attributes from the landed customer files."""
+    """Dated version history of each customer's attributes from the landed customer files.
+
+    The store keeps the applied lines beside the history. A day's files rebuild
+    the versions of the customers they name from all their lines, so the history
+    is the same in whatever order files arrive.
+    """
     spark = lines.sparkSession
     store = VersionedStore(spark, store_path)
     parsed = parse_customer_files(lines)
 
     def initial():
-        return {"history": spark.createDataFrame([], HISTORY_SCHEMA)}
+        return {"history": spark.createDataFrame([], HISTORY_SCHEMA), "lines": parsed.limit(0)}
 
     def step(day_rows, version):
-        return {"history": merge_history_day(store.read("history"), day_rows)}
+        ids = day_rows.select("customer_id").distinct()
+        known = store.read_all("lines", parsed.schema).join(ids, "customer_id", "left_semi")
+        rebuilt = customer_versions(known.unionByName(day_rows))
+        others = store.read("history").join(ids, "customer_id", "left_anti")
+        return {"history": others.unionByName(rebuilt), "lines": day_rows}
 
     apply_landed_days(store, parsed, initial, step)
     return store.read("history")

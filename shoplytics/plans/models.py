@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.times import wall_clock
+from shoplytics.functions.times import today, wall_clock
 from shoplytics.operators.ranking import global_positions, top_k_per_group
 from shoplytics.plans.customers import rfm_measures
 from shoplytics.plans.recommend import owned_products
@@ -63,10 +63,10 @@ def _nearest(centres: list[tuple[float, ...]]) -> Column:
 def kmeans_customer_segments(
     purchases: DataFrame,
     products: DataFrame,
-    as_of: str = "2026-12-31",
+    as_of: str | None = None,
     k: int = 5,
     seed: int = 7,
-    max_rounds: int = 100,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Cluster buying customers into `k` segments of standardised log RFM features.
 
@@ -74,6 +74,7 @@ def kmeans_customer_segments(
     continue until no customer changes cluster, with each centre the exact mean
     of its members, so every customer ends nearest to its own cluster's centre.
     An emptied cluster is reseeded with the customer farthest from its centre.
+    Raises if customers still move after `max_rounds`.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -97,8 +98,8 @@ def kmeans_customer_segments(
         moved = updated.filter(F.col("_new") != F.col("cluster")).limit(1).count()
         assigned = updated.drop("cluster").withColumnRenamed("_new", "cluster")
         if moved == 0 and not missing:
-            break
-    return assigned.select("customer_id", "cluster")
+            return assigned.select("customer_id", "cluster")
+    raise RuntimeError(f"customers still change cluster after {max_rounds} rounds")
 
 
 def _farthest(assigned: DataFrame, centres: dict, n: int) -> list[tuple[float, ...]]:
@@ -353,73 +354,135 @@ def als_recommendations(
     )
 
 
-def category_demand_forecast(
-    purchases: DataFrame,
-    products: DataFrame,
-    horizon_days: int = 14,
-    history_weeks: int = 8,
-) -> DataFrame:
-    """Daily units per category for the `horizon_days` after the last purchase date.
+#: Days after which a day of history counts half in a forecast; None counts all days alike.
+HALF_LIVES = (14, 28, 56, 112, 224, None)
 
-    A seasonal-naive model with trend: the forecast for a day is the category's
-    average units on that weekday over the last `history_weeks` weeks, scaled by
-    the ratio of the last four weeks' units to the four weeks before (clipped to
-    [0.5, 2]). Days without sales count as zero. Output columns: category,
-    forecast_date, units_forecast, and the weekday average it started from.
-    """
+
+def _daily_category_units(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold per known category and day."""
     lines = sold_lines(purchases).filter(F.col("purchase_date").isNotNull())
     per_product_day = lines.groupBy("product_id", "purchase_date").agg(F.sum("quantity").alias("_q"))
-    cats = products.select("product_id", "category").distinct()
-    daily = cut_lineage(
-        per_product_day.join(cats, "product_id")
+    return (
+        per_product_day.join(products.select("product_id", "category"), "product_id")
+        .filter(F.col("category").isNotNull())
         .groupBy("category", "purchase_date")
         .agg(F.sum("_q").alias("units"))
     )
-    last = daily.agg(F.max("purchase_date")).collect()[0][0]
-    if last is None:
-        return daily.sparkSession.createDataFrame(
-            [], "category string, forecast_date date, units_forecast double, weekday_average double"
-        )
-    start = last - dt.timedelta(days=7 * history_weeks - 1)
-    recent = daily.filter(F.col("purchase_date") >= F.lit(start))
-    categories = recent.select("category").distinct()
-    calendar = categories.select(
+
+
+def _weekday_means(daily: DataFrame, start: dt.date, last: dt.date) -> DataFrame:
+    """Per category and weekday, the mean units from `start` to `last`, one column `m<i>`
+    for each of `HALF_LIVES`. Days without sales count as zero."""
+    weights = [[0.0] * len(HALF_LIVES) for _ in range(7)]
+    for age in range((last - start).days + 1):
+        day = (last - dt.timedelta(days=age)).isoweekday() % 7
+        for i, half in enumerate(HALF_LIVES):
+            weights[day][i] += 0.5 ** (age / half) if half else 1.0
+    names = [f"_w{i}" for i in range(len(HALF_LIVES))]
+    # One row for each weekday.
+    calendar = daily.sparkSession.createDataFrame(
+        [(day + 1, *w) for day, w in enumerate(weights) if w[-1]],
+        "_dow int, " + ", ".join(f"{n} double" for n in names),
+    )
+    age = F.date_diff(F.lit(last), F.col("purchase_date"))
+    known = daily.filter(F.col("purchase_date").between(F.lit(start), F.lit(last)))
+    sums = known.groupBy("category", F.dayofweek("purchase_date").alias("_dow")).agg(
+        *[
+            F.sum(F.col("units") * (F.pow(F.lit(0.5), age / half) if half else F.lit(1.0))).alias(f"_s{i}")
+            for i, half in enumerate(HALF_LIVES)
+        ]
+    )
+    weekdays = F.explode(F.sequence(F.lit(1), F.lit(7))).alias("_dow")
+    every = known.select("category").distinct().select("category", weekdays).join(F.broadcast(calendar), "_dow")
+    return every.join(sums, ["category", "_dow"], "left").select(
         "category",
-        F.explode(F.sequence(F.lit(start), F.lit(last))).alias("purchase_date"),
+        "_dow",
+        *[(F.coalesce(f"_s{i}", F.lit(0.0)) / F.col(n)).alias(f"m{i}") for i, n in enumerate(names)],
     )
-    filled = calendar.join(recent, ["category", "purchase_date"], "left").fillna(0, ["units"])
-    weekday = filled.groupBy("category", F.dayofweek("purchase_date").alias("_dow")).agg(
-        F.avg("units").alias("weekday_average")
+
+
+def _best_half_life(daily: DataFrame, start: dt.date, last: dt.date, days: int) -> int:
+    """The place in `HALF_LIVES` that best forecasts the last `days` from those before; a
+    plain mean unless another is better."""
+    cut = last - dt.timedelta(days=days)
+    if (cut - start).days < 7:
+        return len(HALF_LIVES) - 1
+    means = _weekday_means(daily, start, cut)
+    target = _calendar(means, cut, days).join(daily, ["category", "purchase_date"], "left").fillna(0, ["units"])
+    errors = target.join(means, ["category", "_dow"]).agg(
+        *[F.sum(F.abs(F.col(f"m{i}") - F.col("units"))) for i in range(len(HALF_LIVES))]
     )
-    cut = last - dt.timedelta(days=27)
-    prior = last - dt.timedelta(days=55)
-    trend = filled.groupBy("category").agg(
-        F.sum(F.when(F.col("purchase_date") >= F.lit(cut), F.col("units"))).alias("_late"),
-        F.sum(
-            F.when(
-                (F.col("purchase_date") >= F.lit(prior)) & (F.col("purchase_date") < F.lit(cut)),
-                F.col("units"),
-            )
-        ).alias("_early"),
+    found = list(errors.first())
+    return min(range(len(found)), key=lambda i: (found[i] or 0.0, -i))
+
+
+def _calendar(categories: DataFrame, after: dt.date, days: int) -> DataFrame:
+    """Every category on each of the `days` following `after`."""
+    first, last = after + dt.timedelta(days=1), after + dt.timedelta(days=days)
+    return (
+        categories.select("category")
+        .distinct()
+        .withColumn("purchase_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumn("_dow", F.dayofweek("purchase_date"))
     )
-    ratio = F.when(F.col("_early") > 0, F.col("_late") / F.col("_early")).otherwise(F.lit(1.0))
-    ratio = F.least(F.lit(2.0), F.greatest(F.lit(0.5), ratio))
-    future = categories.select(
+
+
+def _forecast(daily: DataFrame, start: dt.date, last: dt.date, days: int) -> DataFrame:
+    best = _best_half_life(daily, start, last, days)
+    means = _weekday_means(daily, start, last)
+    return _calendar(means, last, days).join(means, ["category", "_dow"]).select(
         "category",
-        F.explode(
-            F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon_days)))
-        ).alias("forecast_date"),
-    ).withColumn("_dow", F.dayofweek("forecast_date"))
-    return (
-        future.join(weekday, ["category", "_dow"], "left")
-        .join(trend, "category", "left")
-        .select(
-            "category",
-            "forecast_date",
-            (F.coalesce(F.col("weekday_average"), F.lit(0.0)) * ratio).cast("double").alias("units_forecast"),
-            F.coalesce(F.col("weekday_average"), F.lit(0.0)).cast("double").alias("weekday_average"),
+        F.col("purchase_date").alias("forecast_date"),
+        F.greatest(F.lit(0.0), F.col(f"m{best}")).alias("units_forecast"),
+        F.col(f"m{len(HALF_LIVES) - 1}").alias("weekday_average"),
+    )
+
+
+def category_demand_forecast(
+    purchases: DataFrame, products: DataFrame, horizon_days: int = 14, last: dt.date | None = None
+) -> DataFrame:
+    """Daily units per category for the `horizon_days` after `last`, the latest sale by default.
+
+    The forecast is the category's mean units on that weekday over its whole
+    history, recent days counting more. How much more is chosen by forecasting
+    the latest `horizon_days` of the history from what came before. Every
+    category that ever sold gets a forecast. `weekday_average` is the plain mean.
+    """
+    daily = _daily_category_units(purchases, products)
+    if last is not None:
+        daily = daily.filter(F.col("purchase_date") <= F.lit(last))
+    daily = cut_lineage(daily, "daily-units")
+    start, latest = daily.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+    if latest is None:
+        return daily.sparkSession.createDataFrame(
+            [], "category string, forecast_date date, units_forecast double, weekday_average double"
         )
+    return _forecast(daily, start, last or latest, horizon_days)
+
+
+def category_demand_forecast_accuracy(
+    purchases: DataFrame, products: DataFrame, last: dt.date, days: int = 14
+) -> DataFrame:
+    """The forecast made on `last` against the sales of the `days` after it.
+
+    `error_rate`, the same on every row, is the sum of absolute errors over the
+    sum of units sold; null if nothing was sold.
+    """
+    forecast = category_demand_forecast(purchases, products, days, last)
+    actual = _daily_category_units(purchases, products).withColumnRenamed("purchase_date", "forecast_date")
+    rows = cut_lineage(
+        forecast.join(actual, ["category", "forecast_date"], "left").select(
+            "category",
+            F.col("forecast_date").alias("sale_date"),
+            F.coalesce("units", F.lit(0)).cast("long").alias("actual_units"),
+            F.col("units_forecast").alias("forecast_units"),
+        ),
+        "forecast-errors",
     )
+    wrong, sold = rows.agg(
+        F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))), F.sum("actual_units")
+    ).first()
+    return rows.withColumn("error_rate", F.lit(wrong / sold if sold else None).cast("double"))
 
 
 def _view_features(browsing: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -482,7 +545,7 @@ def purchase_propensity_model(
     browsing: DataFrame,
     purchases: DataFrame,
     products: DataFrame,
-    as_of: str = "2026-12-31",
+    as_of: str | None = None,
     window_days: int = 30,
     horizon_days: int = 30,
 ) -> DataFrame:
@@ -499,7 +562,7 @@ def purchase_propensity_model(
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    end = dt.date.fromisoformat(as_of)
+    end = dt.date.fromisoformat(as_of or today())
     train_end = end - dt.timedelta(days=horizon_days)
     train = propensity_examples(browsing, purchases, products, train_end, window_days)
     bought = (

@@ -294,12 +294,12 @@ def frequent_itemsets(purchases: DataFrame, min_count: int = 20) -> DataFrame:
         items.groupBy("purchase_id").agg(F.collect_list("product_id").alias("items"))
     )
     total = baskets.count()
-    if total == 0:
+    if total < min_count:
         return items.sparkSession.createDataFrame([], "items array<bigint>, size int, basket_count bigint")
     # FP-growth keeps sets with count >= ceil(minSupport * total); half a basket
     # below min_count makes that ceiling exactly min_count despite rounding.
     support = (min_count - 0.5) / total
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support)).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=support).fit(baskets)
     found = model.freqItemsets
     return found.select(
         F.array_sort("items").alias("items"),

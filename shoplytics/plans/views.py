@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.times import wall_clock
+from shoplytics.functions.times import today, wall_clock
 from shoplytics.operators.ranking import range_slices
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
@@ -22,7 +22,8 @@ from shoplytics.sources.storage import cut_lineage
 VISIT_GAP_MINUTES = 30
 
 
-def _day(value: str | dt.date) -> dt.date:
+def _day(value: str | dt.date | None) -> dt.date:
+    value = value or today()
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
@@ -60,7 +61,7 @@ def _recent_and_past(views: DataFrame, key: str, as_of, days: int) -> DataFrame:
 
 
 def trending_products(
-    browsing: DataFrame, products: DataFrame, as_of: str = "2026-12-31", days: int = 7
+    browsing: DataFrame, products: DataFrame, as_of: str | None = None, days: int = 7
 ) -> DataFrame:
     """Views in the last `days` days against the `days` before, per product.
 
@@ -85,7 +86,7 @@ def trending_products(
 
 
 def trending_categories(
-    browsing: DataFrame, products: DataFrame, as_of: str = "2026-12-31", days: int = 7
+    browsing: DataFrame, products: DataFrame, as_of: str | None = None, days: int = 7
 ) -> DataFrame:
     """Views of each category in the last `days` days against the `days` before."""
     per_product = _recent_and_past(
@@ -292,7 +293,7 @@ def browse_to_buy_funnel(
 def viewed_not_bought(
     browsing: DataFrame,
     purchases: DataFrame,
-    as_of: str = "2026-12-31",
+    as_of: str | None = None,
     days: int = 14,
     min_views: int = 3,
 ) -> DataFrame:

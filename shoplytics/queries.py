@@ -8,6 +8,8 @@ call the functions of `shoplytics.plans` directly for other values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.plans import (
@@ -26,7 +28,7 @@ from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.storage import scratch_dir
 from shoplytics.streaming import purchases as stream_purchases
 from shoplytics.streaming import views as stream_views
-from shoplytics.sources.tables import Tables
+from shoplytics.sources.tables import Tables, table_path
 
 AS_OF = "2026-12-31"
 
@@ -341,7 +343,8 @@ def parse_browsing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.quarantine_bad_lines(Tables(spark, data_dir).drop_lines)
+    lines = Tables(spark, data_dir).drop_lines
+    return landing.quarantine_bad_lines(lines, scratch_dir(spark, "quarantine"))
 
 
 def incremental_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +390,11 @@ def retail_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: t[name] for name in ("customers", "products", "purchases", "browsing")}
     root = scratch_dir(spark, "batch-job")
     return batch_job.run_batch_job(
-        spark, tables, batch_job.default_output_paths(f"{root}/output"), f"{root}/staging"
+        spark,
+        tables,
+        batch_job.default_output_paths(f"{root}/output"),
+        f"{root}/staging",
+        batch_job.JobSettings(as_of=AS_OF),
     )
 
 
@@ -400,27 +407,27 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_hourly_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    views = stream_views.view_stream(spark, table_path(data_dir, "browsing"))
     return stream_views.run_hourly_product_views(views, *_stream_dirs(spark, "hourly-views"))
 
 
 def stream_sliding_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    views = stream_views.view_stream(spark, table_path(data_dir, "browsing"))
     return stream_views.run_sliding_product_views(views, *_stream_dirs(spark, "sliding-views"))
 
 
 def stream_dedup_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    views = stream_views.view_stream(spark, table_path(data_dir, "browsing"))
     return stream_views.run_dedup_views(views, *_stream_dirs(spark, "dedup-views"))
 
 
 def stream_sessionize_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = stream_views.view_stream(spark, data_dir, "browsing.parquet")
+    views = stream_views.view_stream(spark, table_path(data_dir, "browsing"))
     return stream_views.run_sessionize_views(views, *_stream_dirs(spark, "visits"))
 
 
 def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = stream_purchases.purchase_stream(spark, data_dir, "purchases.parquet")
+    lines = stream_purchases.purchase_stream(spark, table_path(data_dir, "purchases"))
     catalog = cleaning.clean_products(Tables(spark, data_dir).products)
     return stream_purchases.run_running_revenue(lines, catalog, *_stream_dirs(spark, "revenue"))
 
@@ -453,6 +460,11 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.category_demand_forecast(c.purchases, c.products, horizon_days=14)
 
 
+def category_demand_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return models.category_demand_forecast_accuracy(c.purchases, c.products, last=dt.date(2026, 12, 17))
+
+
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return models.purchase_propensity_model(c.browsing, c.purchases, c.products, as_of=AS_OF)

@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """`path` as a file stream takes it: a folder as it is, one file as a pattern that matches only it."""
+    fs, jpath = _fs(spark, path)
+    return f"{path[:-1]}[{path[-1]}]" if fs.getFileStatus(jpath).isFile() else path
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path`; empty when `path` does not exist."""
     fs, jpath = _fs(spark, path)

@@ -87,7 +87,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         spark.read.schema(SCHEMAS[name])
         .option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
         .csv(path)
     )
 

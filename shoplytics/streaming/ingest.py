@@ -11,6 +11,8 @@ restarts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +47,13 @@ def landed_file_lines(spark: SparkSession, landing_dir: str, max_files_per_batch
         .load(root)
         .select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
     )
-    relative = F.regexp_extract(F.col("_path"), r"\Q" + root + r"/\E(.*)$", 1)
+    # Spark reports paths encoded as in a URL, where a plus sign stands for itself.
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    folder = re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", root) + "/"
+    relative = F.coalesce(
+        F.try_element_at(F.split(path, r"\Q" + folder + r"\E", 2), F.lit(2)),
+        F.raise_error(F.concat(F.lit("a file outside the landing folder: "), path)),
+    )
     return files.select(
         relative.alias("file_name"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"),

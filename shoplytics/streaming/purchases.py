@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.sources.tables import PURCHASES
+from shoplytics.sources.storage import stream_path
 from shoplytics.streaming.sinks import BatchFolders
 
 RUNNING_REVENUE = T.StructType(
@@ -19,13 +20,14 @@ RUNNING_REVENUE = T.StructType(
 )
 
 
-def purchase_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The purchase files of `source_dir` (matching `file_glob`) as a stream."""
-    return (
-        spark.readStream.schema(PURCHASES)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source_dir)
-    )
+def purchase_stream(spark: SparkSession, path: str, batch_bytes: int = 16 << 30) -> DataFrame:
+    """The purchase table at `path`, one Parquet file or a folder of them, as a stream.
+
+    A batch takes files of about `batch_bytes`, so a long backlog is read in
+    several batches and its old windows leave the state.
+    """
+    files = spark.readStream.schema(PURCHASES).option("maxBytesPerTrigger", batch_bytes)
+    return files.parquet(stream_path(spark, path))
 
 
 def start_running_revenue(
