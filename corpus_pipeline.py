@@ -16,27 +16,27 @@ from shoplytics.llm.queries import BYTE_TOKENIZER, pseudonym_key, tokenizer_file
 from shoplytics.sources.storage import cut_lineage
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id is among the distinct ids of `chosen`; a null id matches a null id."""
-    ids = chosen.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _whole(docs: DataFrame) -> DataFrame:
+    """`docs` with each row also in a column of its own, which judging carries along unread."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the corpus has; null and letterless texts go."""
-    found = language.identify(docs, language.train(docs))
-    return _only(docs, found.filter(F.col("lang_pred") != language.UNKNOWN))
+    found = language.identify(_whole(docs), language.train(docs), carry=["_row"])
+    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("_row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the current quality policy."""
-    return _only(docs, quality_rules.judged(docs).filter("kept"))
+    return quality_rules.judged(_whole(docs), carry=["_row"]).filter("kept").select("_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _only(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
+    return docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ filter as full as a language's gives by chance, decides the language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,9 +150,13 @@ def has_letter(text: bytes) -> bool:
 
 
 def identify(
-    docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    filters: LanguageFilters,
+    carry: Sequence[str] = (),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Each row's `lang_pred` and `score`, read from its whole text alone.
+    """Each row's `lang_pred` and `score`, read from its whole text alone; columns in `carry` follow.
 
     `score` is the language's part of all languages' corrected hits. A null or
     letterless text is `und` with score 0. A text with letters but no n-gram of
@@ -184,7 +188,7 @@ def identify(
             scores.append(float(hits[i, best] / hits[i].sum()) if hits[i, best] else 0.0)
         return [names, scores]
 
-    return map_texts(docs, compute, "lang_pred string, score double", id_col, text_col)
+    return map_texts(docs, compute, "lang_pred string, score double", id_col, text_col, carry=carry)
 
 
 def held_out(id_col: str, folds: int, fold: int) -> Column:

@@ -9,6 +9,7 @@ not read again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -130,13 +131,15 @@ def measure(block: TextBlock) -> list[np.ndarray]:
     ]
 
 
-def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def ledger(
+    docs: DataFrame, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Each row's measurements and `failures`, whose bit i says that rule i failed.
 
     A null or empty text has no words and zero for every measurement. Repeated
-    rows each get a row; other columns of `docs` are not carried.
+    rows each get a row; other columns follow if `carry` names them.
     """
-    measured = map_texts(docs, measure, MEASURES, id_col, text_col)
+    measured = map_texts(docs, measure, MEASURES, id_col, text_col, carry=carry)
     bits = [F.when(rule.fails, F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(rules())]
     failures = bits[0]
     for bit in bits[1:]:
@@ -176,9 +179,13 @@ def ablations(entries: DataFrame) -> DataFrame:
 
 
 def judged(
-    docs: DataFrame, version: int = max(POLICIES), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    version: int = max(POLICIES),
+    carry: Sequence[str] = (),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The ledger with `base_failed` (the first policy's verdict) and `kept` (this version's)."""
-    return ledger(docs, id_col, text_col).withColumns(
+    return ledger(docs, carry, id_col, text_col).withColumns(
         {"base_failed": ~passes(1), "kept": passes(1) & passes(version)}
     )
