@@ -12,6 +12,8 @@ a plain self-join would.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,40 +61,45 @@ def pairs_within_groups(
     return joined.drop("_chunk")
 
 
-# Output rows a single task of a spread join should produce at most.
+# Output rows a single task of a spread join should produce.
 SPREAD_TARGET_ROWS = 2_000_000
+# Buckets that such a task takes on average; several small ones even out what hashing deals to it.
+BUCKETS_PER_TASK = 8
 
 
 def spread_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    keys: list[str],
     spread_col: str,
     target_rows: int = SPREAD_TARGET_ROWS,
 ) -> DataFrame:
-    """Inner equi-join on `key` whose output per key is split over several tasks.
+    """Inner equi-join on `keys` whose output per key is split over several tasks.
 
     For a key with l left rows and r right rows the join emits l × r rows. The
-    key's left rows are dealt into s = ceil(l × r / target_rows) buckets by a hash
-    of `spread_col`, and its right rows are copied into each bucket, so every
-    task emits about `target_rows` rows however lopsided the keys are. NULL keys
-    never match.
+    key's left rows are dealt into buckets by a hash of `spread_col`, its right
+    rows are copied into each bucket, and the buckets are dealt to as many tasks
+    as the whole output needs at `target_rows` each, however lopsided the keys
+    and whatever the session's number of shuffle partitions. NULL keys never match.
     """
-    lk = cut_lineage(left.filter(F.col(key).isNotNull()))
-    rk = cut_lineage(right.filter(F.col(key).isNotNull()))
-    lsize = lk.groupBy(key).agg(F.count("*").alias("_l"))
-    rsize = rk.groupBy(key).agg(F.count("*").alias("_r"))
-    spread = lsize.join(rsize, key).select(
-        key,
-        F.least(
-            F.col("_l"),
-            F.greatest(F.lit(1), F.ceil(F.col("_l") * F.col("_r") / F.lit(target_rows))),
-        ).cast("int").alias("_s"),
+    lk = cut_lineage(left.dropna(subset=keys))
+    rk = cut_lineage(right.dropna(subset=keys))
+    made = F.col("_l") * F.col("_r")
+    sizes = lk.groupBy(*keys).agg(F.count("*").alias("_l")).join(
+        rk.groupBy(*keys).agg(F.count("*").alias("_r")), keys
+    )
+    buckets = F.ceil(made * BUCKETS_PER_TASK / F.lit(target_rows))
+    # Written, so that its size is known when the joins with it are planned: a short
+    # list of keys is sent to the rows instead of shuffling the rows by key.
+    spread = cut_lineage(
+        sizes.select(*keys, made.alias("_made"), F.least(F.col("_l"), buckets).cast("int").alias("_s"))
+    )
+    total = spread.agg(F.sum("_made")).first()[0] or 0
+    tasks = max(1, math.ceil(total / target_rows))
+    bucket = F.pmod(F.xxhash64(spread_col), F.col("_s")).cast("int")
+    lhs = lk.join(spread, keys).withColumn("_b", bucket).drop("_s", "_made")
+    rhs = rk.join(spread, keys).withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+    on = [*keys, "_b"]
+    return (
+        lhs.repartition(tasks, *on).join(rhs.drop("_s", "_made").repartition(tasks, *on), on).drop("_b")
     )
-    lhs = lk.join(spread, key).withColumn(
-        "_b", F.pmod(F.xxhash64(F.col(spread_col)), F.col("_s")).cast("int")
-    ).drop("_s")
-    rhs = rk.join(spread, key).withColumn(
-        "_b", F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
-    ).drop("_s")
-    return lhs.join(rhs, [key, "_b"]).drop("_b")

@@ -14,11 +14,11 @@ same way, since a few categories cover most of the catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.operators.pairs import pairs_within_groups, spread_join
-from shoplytics.operators.ranking import row_number_within_groups, top_k_per_group
+from shoplytics.operators.ranking import top_k_per_group
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
 from shoplytics.sources.storage import cut_lineage
@@ -137,12 +137,6 @@ def bought_pairs(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return owned_products(purchases).join(known, "product_id", "left_semi")
 
 
-def _without_bought(recs: DataFrame, bought: DataFrame) -> DataFrame:
-    keys = bought.select(F.col("customer_id").alias("_c"), F.col("product_id").alias("_p"))
-    cond = (recs["customer_id"] == keys["_c"]) & (recs["product_id"] == keys["_p"])
-    return recs.join(keys, cond, "left_anti")
-
-
 def _with_bought_in_category(
     viewed: DataFrame, popular: DataFrame, bought: DataFrame
 ) -> DataFrame:
@@ -157,8 +151,9 @@ def _with_bought_in_category(
 
 
 def _expand_unbought(viewed: DataFrame, popular: DataFrame, bought: DataFrame) -> DataFrame:
+    popular = cut_lineage(popular)
     tagged = _with_bought_in_category(viewed, popular, bought)
-    joined = spread_join(tagged, popular, "category", spread_col="customer_id")
+    joined = spread_join(tagged, popular, ["category"], spread_col="customer_id")
     keep = F.col("_bought").isNull() | ~F.array_contains(F.col("_bought"), F.col("product_id"))
     return joined.filter(keep).select(
         "customer_id", "product_id", "product_name", "category", "times_bought"
@@ -179,51 +174,70 @@ def browsing_recommendations(
     return _expand_unbought(browsed, popular, bought_pairs(purchases, products))
 
 
+def _list_level(length: Column) -> Column:
+    """The shortest of the lists of 16, 64, 256, … products that holds `length` of them."""
+    return F.greatest(F.lit(0), F.ceil(F.log(4.0, length / F.lit(16.0)))).cast("int")
+
+
 def browsing_recommendations_top(
     browsing: DataFrame, products: DataFrame, purchases: DataFrame, top_n: int = 10
 ) -> DataFrame:
     """The `top_n` most bought unowned products per (customer, viewed category).
 
-    Never forms the full viewer × product join. Products are numbered once per
-    category in recommendation order; a (customer, category) whose customer
-    bought m of that category's listed products needs only positions
-    1 .. top_n + m, since at most m of them are removed. Those positions are
-    looked up by an equi-join on (category, position), the bought ones removed,
-    and the rest renumbered.
+    Never forms the full viewer × product join. A customer who bought m of a
+    category's listed products finds the answer among its first top_n + m. So
+    each category's most bought products are kept as lists of 16, 64, 256, …,
+    and a (customer, category) is joined to the one list that is long enough,
+    where the bought products are passed over.
     """
-    popular = category_popularity(purchases, products).filter(F.col("category").isNotNull())
+    popular = cut_lineage(category_popularity(purchases, products).filter(F.col("category").isNotNull()))
     order = [
         F.col("times_bought").desc(),
         F.col("product_id").asc(),
         F.col("product_name").asc_nulls_first(),
     ]
-    ranked = row_number_within_groups(popular, ["category"], order, rank_col="_pos")
-    bought = bought_pairs(purchases, products)
+    browsed = browsed_categories(browsing, products).filter(F.col("category").isNotNull())
+    # A product listed under several names takes several places of its category's list.
+    names = popular.groupBy("product_id", "category").agg(F.count("*").alias("_names"))
     removed = (
-        bought.join(popular.select("category", "product_id"), "product_id")
+        bought_pairs(purchases, products)
+        .join(names, "product_id")
         .groupBy("customer_id", "category")
-        .agg(F.count("*").alias("_m"))
+        .agg(F.collect_set("product_id").alias("_bought"), F.sum("_names").alias("_m"))
     )
-    browsed = browsed_categories(browsing, products).filter(F.col("category").isNotNull())
-    need = browsed.join(removed, ["customer_id", "category"], "left").select(
-        "customer_id",
-        "category",
-        F.explode(F.sequence(F.lit(1), F.lit(top_n) + F.coalesce(F.col("_m"), F.lit(0)))).alias(
-            "_pos"
-        ),
+    need = cut_lineage(
+        browsed.join(removed, ["customer_id", "category"], "left").select(
+            "customer_id",
+            "category",
+            F.coalesce("_bought", F.array().cast("array<bigint>")).alias("_bought"),
+            _list_level(F.lit(top_n) + F.coalesce("_m", F.lit(0))).alias("_level"),
+        )
     )
-    candidates = need.join(ranked, ["category", "_pos"])
-    fresh = _without_bought(candidates, bought)
-    final = top_k_per_group(
-        fresh, ["customer_id", "category"], [F.col("_pos").asc()], top_n, rank_col="rank"
+    longest = need.agg(F.max("_level")).first()[0] or 0
+    position = F.row_number().over(Window.partitionBy("category").orderBy(*order))
+    listed = (
+        popular.withColumn("_pos", position)
+        .withColumn("_first", _list_level(F.col("_pos")))
+        .filter(F.col("_first") <= longest)
+        .withColumn("_level", F.explode(F.sequence(F.col("_first"), F.lit(longest))))
+        .groupBy("category", "_level")
+        .agg(
+            F.array_sort(
+                F.collect_list(F.struct("_pos", "product_id", "product_name", "times_bought"))
+            ).alias("_list")
+        )
     )
-    return final.select(
+    found = spread_join(need, listed, ["category", "_level"], spread_col="customer_id")
+    unbought = F.filter("_list", lambda p: ~F.array_contains("_bought", p["product_id"]))
+    return found.select(
+        "customer_id", "category", F.posexplode(F.slice(unbought, 1, top_n)).alias("_at", "_product")
+    ).select(
         "customer_id",
-        "product_id",
-        "product_name",
+        "_product.product_id",
+        "_product.product_name",
         "category",
-        "times_bought",
-        F.col("rank").cast("int"),
+        "_product.times_bought",
+        (F.col("_at") + 1).cast("int").alias("rank"),
     )
 
 
@@ -320,7 +334,7 @@ def buyer_items(purchases: DataFrame) -> DataFrame:
 
 def product_similarity(purchases: DataFrame, top_k: int = 10) -> DataFrame:
     """Each product's `top_k` neighbours by cosine similarity of their buyer sets."""
-    items = buyer_items(purchases)
+    items = cut_lineage(buyer_items(purchases))
     buyers = items.groupBy("product_id").agg(F.count("*").alias("_b"))
     common = (
         pairs_within_groups(items, "customer_id", "product_id", left="pa", right="pb")
@@ -365,23 +379,23 @@ def similar_customers(
     Exact all-pairs search with prefix filtering: each customer's products are
     ordered rarest first, and two sets with Jaccard >= t must share a product
     among the first |P| - ceil(t·|P|) + 1 of each. Only customers sharing such a
-    prefix product become candidates (rare products make small groups), sizes
-    outside [t·|P|, |P|/t] are pruned, and survivors get their exact Jaccard.
+    prefix product become candidates (rare products make small groups). A shared
+    product's places in both orders bound how many products the two can share;
+    pairs that can't reach t are dropped at once, and survivors get their exact
+    Jaccard.
     """
-    items = buyer_items(purchases)
+    items = cut_lineage(buyer_items(purchases))
     sizes = items.groupBy("customer_id").agg(F.count("*").alias("_size"))
     sizes = sizes.filter(F.col("_size") >= min_products)
     members = items.join(sizes, "customer_id")
     rarity = members.groupBy("product_id").agg(F.count("*").alias("_df"))
     ordered = members.join(rarity, "product_id")
     prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold)) + 1
-    from pyspark.sql import Window
-
     within = Window.partitionBy("customer_id").orderBy(F.col("_df").asc(), F.col("product_id").asc())
     prefixes = (
         ordered.withColumn("_rank", F.row_number().over(within))
         .filter(F.col("_rank") <= prefix_len)
-        .select("customer_id", "product_id", "_size")
+        .select("customer_id", "product_id", "_size", "_rank")
     )
     cand = pairs_within_groups(
         prefixes,
@@ -389,12 +403,14 @@ def similar_customers(
         "customer_id",
         left="customer_a",
         right="customer_b",
-        extra_cols=("_size",),
+        extra_cols=("_size", "_rank"),
     )
-    small = F.least("_size_a", "_size_b")
-    large = F.greatest("_size_a", "_size_b")
+    before = F.least("_rank_a", "_rank_b")
+    after = F.least(F.col("_size_a") - F.col("_rank_a"), F.col("_size_b") - F.col("_rank_b"))
+    shared = before + after
+    reachable = shared / (F.col("_size_a") + F.col("_size_b") - shared)
     cand = (
-        cand.filter(small >= F.lit(threshold) * large)
+        cand.filter(reachable >= threshold)
         .select("customer_a", "customer_b")
         .distinct()
     )

@@ -43,11 +43,19 @@ def test_spread_join_equals_plain_join(spark):
     right = spark.createDataFrame(
         [("hot", p) for p in range(30)] + [("cold", 99), (None, 1)], "k string, p long"
     )
-    got = sorted(tuple(r) for r in spread_join(left, right, "k", "c", target_rows=100).select("c", "k", "p").collect())
+    got = sorted(tuple(r) for r in spread_join(left, right, ["k"], "c", target_rows=100).select("c", "k", "p").collect())
     want = sorted(tuple(r) for r in left.join(right, "k").select("c", "k", "p").collect())
     assert got == want
 
 
+def test_spread_join_deals_its_output_evenly(spark):
+    left = spark.range(20_000).select(F.col("id").alias("c"), F.when(F.col("id") % 10 < 9, 1).otherwise(2).alias("k"))
+    right = spark.range(20).select(F.explode(F.array(F.lit(1), F.lit(2))).alias("k"), F.col("id").alias("p"))
+    made = spread_join(left, right, ["k"], "c", target_rows=20_000)
+    sizes = [r[0] for r in made.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 400_000 and max(sizes) <= 4 * 20_000
+
+
 def _values(spark):
     # A value shared by many rows, NULL groups and ties across groups.
     rows = [(i, "a" if i % 3 else None, 5 if i < 30 else i % 7) for i in range(60)]
