@@ -2,10 +2,9 @@
 upserts, a dated customer history, and incrementally maintained results.
 
 Every stateful job keeps its tables in a `VersionedStore` under a folder the
-caller names (normally under the cluster's shared checkpoint folder). Landed
-files are applied one landing day at a time, in date order; each day becomes
-one committed version that also records which files it covered. A rerun skips
-recorded files, and a run stopped half-way leaves an uncommitted version that
+caller names (normally under the cluster's shared checkpoint folder). A run
+applies the files that landed since the last one as one committed version that
+also records which files it covered. A rerun skips recorded files, and a run stopped half-way leaves an uncommitted version that
 the next run rewrites, so every result is applied exactly once.
 """
 
@@ -22,7 +21,7 @@ from shoplytics.plans.customers import lifetime_value_exact
 from shoplytics.operators.pairs import pairs_within_groups
 from shoplytics.plans.recommend import basket_items, pair_counts_from_items
 from shoplytics.sources.landed import bad_lines, file_date, parse_landed
-from shoplytics.sources.storage import VersionedStore
+from shoplytics.sources.storage import VersionedStore, cut_lineage
 from shoplytics.sources.tables import CUSTOMERS, PRODUCTS, PURCHASES, conform
 
 HISTORY = "__history__"
@@ -63,41 +62,28 @@ def _applied_files(store: VersionedStore) -> DataFrame:
     return store.read_all(VersionedStore.MARKER_TABLE, APPLIED)
 
 
-def _pending_days(store: VersionedStore, parsed: DataFrame) -> list:
-    """Landing days that still hold files not recorded in `store`, oldest first."""
-    pending = parsed.select("file_name").distinct().join(
-        _applied_files(store), "file_name", "left_anti"
-    )
-    days = pending.select(file_date(F.col("file_name")).alias("d")).distinct().collect()
-    return sorted((r["d"] for r in days), key=lambda d: (d is None, d))
-
-
-def _day_files(parsed: DataFrame, store: VersionedStore, day) -> DataFrame:
-    """Rows of the not yet applied files landed on `day`."""
-    on_day = file_date(F.col("file_name"))
-    on_day = on_day.isNull() if day is None else on_day == F.lit(day)
-    return parsed.filter(on_day).join(_applied_files(store), "file_name", "left_anti")
-
-
 def _file_names(rows: DataFrame) -> DataFrame:
     return rows.select("file_name").distinct()
 
 
-def apply_landed_days(
+def apply_landed_files(
     store: VersionedStore,
     parsed: DataFrame,
     initial: Callable[[], dict[str, DataFrame]],
-    step: Callable[[DataFrame, int], dict[str, DataFrame]],
+    step: Callable[[DataFrame], dict[str, DataFrame]],
 ) -> None:
-    """Create the store from `initial()` if it is empty, then apply each pending
-    landing day with `step(day_rows, version)`, committing one version per day."""
+    """Create the store from `initial()` if it is empty, then commit what `step(rows)`
+    makes of the files it has not applied yet as one more version.
+
+    Jobs store what new files add, not a new copy of their result, so a run's
+    work follows the size of the new files.
+    """
     spark = parsed.sparkSession
     if store.latest() is None:
         store.commit(0, initial(), spark.createDataFrame([(HISTORY,)], APPLIED))
-    for day in _pending_days(store, parsed):
-        rows = _day_files(parsed, store, day)
-        version = store.latest() + 1
-        store.commit(version, step(rows, version), _file_names(rows))
+    rows = cut_lineage(parsed.join(_applied_files(store), "file_name", "left_anti"), "new-files")
+    if not rows.isEmpty():
+        store.commit(store.latest() + 1, step(rows), _file_names(rows))
 
 
 def incremental_purchase_load(
@@ -116,14 +102,14 @@ def incremental_purchase_load(
     def initial():
         return {"rows": conform(history, PURCHASES), "quarantine": bad.limit(0)}
 
-    def step(rows, version):
+    def step(rows):
         files = _file_names(rows)
         return {
             "rows": conform(rows, PURCHASES),
             "quarantine": bad.join(files, "file_name", "left_semi"),
         }
 
-    apply_landed_days(store, parsed, initial, step)
+    apply_landed_files(store, parsed, initial, step)
     return store.read_all("rows", PURCHASES)
 
 
@@ -136,6 +122,12 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return left.join(renamed, cond, "left_anti")
 
 
+def _clustered(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` in files that each cover a small range of `key`, so that a filter on it skips most of them."""
+    order = [c for c in rows.columns if c != key]
+    return rows.repartitionByRange(key, *order).sortWithinPartitions(key)
+
+
 def lifetime_value_incremental(
     history: DataFrame,
     lines: DataFrame,
@@ -145,10 +137,10 @@ def lifetime_value_incremental(
 ) -> DataFrame:
     """Lifetime value kept up to date as landed purchase files arrive.
 
-    The store holds the distinct purchase rows seen so far (append-only deltas)
-    and the revenue table. A day's new distinct rows (those not seen before,
-    NULLs equal) are valued and their revenue is added to the stored table, so
-    the result always equals a full recomputation over history plus files.
+    The store holds the distinct purchase rows seen so far, clustered by date,
+    and the revenue that each run added. New rows are compared only with stored
+    rows of their own dates (NULLs equal); those not seen before are valued, and
+    the sum over all runs equals a full recomputation over history plus files.
     """
     spark = history.sparkSession
     store = VersionedStore(spark, store_path)
@@ -162,33 +154,35 @@ def lifetime_value_incremental(
         return lifetime_value_exact(filled, cat, people)
 
     def initial():
-        rows = conform(history, PURCHASES).distinct()
-        return {"rows": rows, "revenue": revenue_of(rows)}
-
-    def step(day_rows, version):
-        seen = store.read_all("rows", PURCHASES)
-        fresh = _null_safe_anti(conform(day_rows, PURCHASES).distinct(), seen, cols)
-        merged = (
-            store.read("revenue")
-            .unionByName(revenue_of(fresh))
-            .groupBy("customer_id", "name")
-            .agg(F.sum("revenue").alias("revenue"))
-        )
-        return {"rows": fresh, "revenue": merged}
-
-    apply_landed_days(store, parsed, initial, step)
-    return store.read("revenue").select(
-        "customer_id", "name", F.col("revenue").cast("double").alias("revenue_generated")
+        rows = cut_lineage(conform(history, PURCHASES).distinct(), "purchase-rows")
+        return {"rows": _clustered(rows, "purchase_date"), "revenue": revenue_of(rows)}
+
+    def step(rows):
+        landed = conform(rows, PURCHASES).distinct()
+        # At most one value for each day of the calendar.
+        dates = [r[0] for r in landed.select("purchase_date").distinct().collect() if r[0]]
+        on_dates = F.col("purchase_date").isNull() | F.col("purchase_date").isin(dates)
+        seen = store.read_all("rows", PURCHASES).filter(on_dates)
+        fresh = cut_lineage(_null_safe_anti(landed, seen, cols), "purchase-rows")
+        return {"rows": _clustered(fresh, "purchase_date"), "revenue": revenue_of(fresh)}
+
+    apply_landed_files(store, parsed, initial, step)
+    revenue = store.read_all("revenue", store.read("revenue", 0).schema)
+    return (
+        revenue.groupBy("customer_id", "name")
+        .agg(F.sum("revenue").alias("revenue"))
+        .select("customer_id", "name", F.col("revenue").cast("double").alias("revenue_generated"))
     )
 
 
 def pair_counts_incremental(history: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
     """Basket pair counts kept up to date as landed purchase files arrive.
 
-    The store holds the distinct (basket, product) items seen so far and the
-    pair table. A day's new items add every pair that involves at least one of
-    them, within baskets old or new, so a basket spread over several files is
-    counted once with all its products.
+    The store holds the distinct (basket, product) items seen so far, clustered
+    by basket, and the pairs that each run added. New items add every pair that
+    involves at least one of them, within baskets old or new, so a basket spread
+    over several files is counted once with all its products. Only stored items
+    within the range of the new baskets' ids are read.
     """
     spark = history.sparkSession
     store = VersionedStore(spark, store_path)
@@ -196,14 +190,14 @@ def pair_counts_incremental(history: DataFrame, lines: DataFrame, store_path: st
     item_schema = "purchase_id bigint, product_id bigint"
 
     def initial():
-        items = basket_items(clean_purchases(history))
-        return {"items": items, "pairs": pair_counts_from_items(items)}
-
-    def step(day_rows, version):
-        seen = store.read_all("items", item_schema)
-        fresh = basket_items(conform(day_rows, PURCHASES)).join(
-            seen, ["purchase_id", "product_id"], "left_anti"
-        )
+        items = cut_lineage(basket_items(clean_purchases(history)), "basket-items")
+        return {"items": _clustered(items, "purchase_id"), "pairs": pair_counts_from_items(items)}
+
+    def step(rows):
+        landed = cut_lineage(basket_items(conform(rows, PURCHASES)), "basket-items")
+        first, last = landed.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+        seen = store.read_all("items", item_schema).filter(F.col("purchase_id").between(first, last))
+        fresh = cut_lineage(landed.join(seen, ["purchase_id", "product_id"], "left_anti"), "basket-items")
         touched = seen.join(fresh.select("purchase_id").distinct(), "purchase_id", "left_semi")
         tagged = fresh.withColumn("_new", F.lit(1)).unionByName(touched.withColumn("_new", F.lit(0)))
         new_pairs = (
@@ -214,16 +208,11 @@ def pair_counts_incremental(history: DataFrame, lines: DataFrame, store_path: st
             .groupBy("prod_a", "prod_b")
             .agg(F.count("*").alias("pair_count"))
         )
-        merged = (
-            store.read("pairs")
-            .unionByName(new_pairs)
-            .groupBy("prod_a", "prod_b")
-            .agg(F.sum("pair_count").cast("long").alias("pair_count"))
-        )
-        return {"items": fresh, "pairs": merged}
+        return {"items": _clustered(fresh, "purchase_id"), "pairs": new_pairs}
 
-    apply_landed_days(store, parsed, initial, step)
-    return store.read("pairs")
+    apply_landed_files(store, parsed, initial, step)
+    pairs = store.read_all("pairs", "prod_a bigint, prod_b bigint, pair_count bigint")
+    return pairs.groupBy("prod_a", "prod_b").agg(F.sum("pair_count").alias("pair_count"))
 
 
 def _landed_order() -> Column:
@@ -237,51 +226,34 @@ def _landed_order() -> Column:
 
 def _latest_lines(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The last line per non-NULL `key`, with the time it landed as `_landed`."""
-    latest = (
-        rows.filter(F.col(key).isNotNull())
-        .withColumn("_landed", _landed_order())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*columns), "_landed").alias("_row"), F.max("_landed").alias("_landed"))
+    latest = rows.groupBy(key).agg(
+        F.max_by(F.struct(*columns), "_landed").alias("_row"), F.max("_landed").alias("_landed")
     )
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns], "_landed")
-
-
-def upsert_latest(
-    current: DataFrame, updates: DataFrame, key: str, fills: dict[str, object]
-) -> DataFrame:
-    """Replace every row of each updated key by its latest line; insert new keys.
-
-    `current` records in `_landed` which line a row came from, NULL for rows that
-    came from none. A file that arrives late leaves rows from newer files alone.
-    Keys absent from `updates` keep all their rows. NULLs in a line overwrite,
-    then `fills` replace NULLs of the named columns.
-    """
-    columns = [c for c in current.columns if c not in (key, "_landed")]
-    latest = _latest_lines(updates, key, columns)
-    for name, value in fills.items():
-        kind = current.schema[name].dataType
-        latest = latest.withColumn(name, F.coalesce(F.col(name), F.lit(value).cast(kind)))
-    landed = current.filter(F.col("_landed").isNotNull()).select(key, F.col("_landed").alias("_before"))
-    newer = (
-        latest.join(landed, key, "left")
-        .filter(F.col("_before").isNull() | (F.col("_landed") > F.col("_before")))
-        .drop("_before")
-    )
-    kept = current.join(newer.select(key), key, "left_anti")
-    return kept.unionByName(newer.select(*current.columns))
+    return latest.filter(F.col(key).isNotNull()).select(key, "_row.*", "_landed")
 
 
 def _upsert_job(
     current: DataFrame, parsed: DataFrame, key: str, fills: dict, store_path: str
 ) -> DataFrame:
+    """Replace every row of each landed key by its latest line; insert new keys.
+
+    The store holds the table as it was and, for each run, the latest line of
+    each key in the new files with the time it landed. Reading merges them, so a
+    run never rewrites the table and files may arrive in any order. Keys without
+    a line keep all their rows. NULLs in a line overwrite, then `fills` replace
+    NULLs of the named columns.
+    """
     store = VersionedStore(current.sparkSession, store_path)
-    unlanded = F.lit(None).cast("struct<day: date, file: string, line: bigint>")
+    columns = [c for c in current.columns if c != key]
 
-    def step(day_rows, version):
-        return {"table": upsert_latest(store.read("table"), day_rows, key, fills)}
+    def changes(rows):
+        return {"changes": _latest_lines(rows.withColumn("_landed", _landed_order()), key, columns)}
 
-    apply_landed_days(store, parsed, lambda: {"table": current.withColumn("_landed", unlanded)}, step)
-    return store.read("table").drop("_landed")
+    apply_landed_files(store, parsed, lambda: {"table": current, **changes(parsed.limit(0))}, changes)
+    stored = store.read_all("changes", store.read("changes", 0).schema)
+    latest = _latest_lines(stored, key, columns).drop("_landed").fillna(fills)
+    kept = store.read("table", 0).join(latest.select(key), key, "left_anti")
+    return kept.unionByName(latest)
 
 
 def customer_upsert(customers: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
@@ -299,20 +271,6 @@ def product_price_upsert(products: DataFrame, lines: DataFrame, store_path: str)
 
 
 _ATTRS = ["name", "age", "city", "signup_date"]
-HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("age", T.IntegerType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("signup_date", T.DateType()),
-        T.StructField("valid_from", T.DateType()),
-        T.StructField("valid_to", T.DateType()),
-        T.StructField("is_current", T.BooleanType()),
-    ]
-)
-
 
 def customer_versions(lines: DataFrame) -> DataFrame:
     """The dated versions that the landed lines of each customer make.
@@ -340,26 +298,14 @@ def customer_versions(lines: DataFrame) -> DataFrame:
 def customer_history_scd2(lines: DataFrame, store_path: str) -> DataFrame:
     """Dated version history of each customer's attributes from the landed customer files.
 
-    The store keeps the applied lines beside the history. A day's files rebuild
-    the versions of the customers they name from all their lines, so the history
-    is the same in whatever order files arrive.
+    The store keeps the lines of the applied files; reading orders each
+    customer's lines into versions, so the history is the same in whatever order
+    files arrive.
     """
-    spark = lines.sparkSession
-    store = VersionedStore(spark, store_path)
+    store = VersionedStore(lines.sparkSession, store_path)
     parsed = parse_customer_files(lines)
-
-    def initial():
-        return {"history": spark.createDataFrame([], HISTORY_SCHEMA), "lines": parsed.limit(0)}
-
-    def step(day_rows, version):
-        ids = day_rows.select("customer_id").distinct()
-        known = store.read_all("lines", parsed.schema).join(ids, "customer_id", "left_semi")
-        rebuilt = customer_versions(known.unionByName(day_rows))
-        others = store.read("history").join(ids, "customer_id", "left_anti")
-        return {"history": others.unionByName(rebuilt), "lines": day_rows}
-
-    apply_landed_days(store, parsed, initial, step)
-    return store.read("history")
+    apply_landed_files(store, parsed, lambda: {"lines": parsed.limit(0)}, lambda rows: {"lines": rows})
+    return customer_versions(store.read_all("lines", parsed.schema))
 
 
 # DuckDB SQL over views purchases, customers, products and drop_lines: the

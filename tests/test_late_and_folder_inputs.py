@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,44 @@ def test_order_of_arrival_does_not_matter(spark, tmp_path, job):
     assert any("New" in row for row in found[0]) and (job == "history") == any("Old" in row for row in found[0])
 
 
+@pytest.mark.parametrize("job", ["value", "pairs"])
+def test_incremental_results_equal_a_single_load(spark, tmp_path, job):
+    bought = spark.createDataFrame(
+        [(1, 1, 7, dt.date(2026, 1, 1), 1), (2, 9, 8, None, 2)],
+        "purchase_id long, customer_id long, product_id long, purchase_date date, quantity int",
+    )
+    goods = spark.createDataFrame(
+        [(p, "P", "c", Decimal(p)) for p in (7, 8, 9)],
+        "product_id long, product_name string, category string, price decimal(12,2)",
+    )
+    people = spark.createDataFrame(
+        [(1, "One", 29, "X", None), (9, "Nine", 1, "X", None)],
+        "customer_id long, name string, age int, city string, signup_date date",
+    )
+    head = "purchase_id,customer_id,product_id,purchase_date,quantity"
+    # Repeats a line of the history and one of the other file; one basket lies in both and in the history.
+    files = {
+        "purchases/dt=2027-01-03/a.csv": [head, "1,1,7,2026-01-01,1", "1,1,8,2027-01-03,2", "2,9,8,,2"],
+        "purchases/dt=2027-01-05/b.csv": [head, "1,1,8,2027-01-03,2", "1,1,9,2027-01-05,1", "5,9,7,2027-01-05,3"],
+    }
+
+    def landed(names):
+        rows = [(n, i, line) for n in names for i, line in enumerate(files[n], 1)]
+        return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+    found = []
+    for i, runs in enumerate([[list(files)], [[n] for n in files] + [list(files)] * 2, [[n] for n in reversed(files)]]):
+        for names in runs:
+            store = str(tmp_path / str(i))
+            if job == "value":
+                got = landing.lifetime_value_incremental(bought, landed(names), goods, people, store)
+            else:
+                got = landing.pair_counts_incremental(bought, landed(names), store)
+        found.append(sorted(tuple(r) for r in got.collect()))
+    want = {"value": [(1, "One", 32.0), (9, "Nine", 37.0)], "pairs": [(7, 8, 1), (7, 9, 1), (8, 9, 1)]}
+    assert found == [want[job]] * 3
+
+
 def test_streams_read_tables_of_many_files(spark, sf_tiny, tmp_path):
     for name in ("browsing", "purchases", "products"):
         table = spark.read.parquet(os.path.join(sf_tiny, f"{name}.parquet"))
