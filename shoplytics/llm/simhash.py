@@ -31,6 +31,8 @@ SHARD_ROWS = 1 << 15
 SAMPLE_PER_SHARD = 64
 #: Points that a leaf compares with one another.
 LEAF_ROWS = 512
+#: A fingerprint is frequent if more than one row in so many has it.
+FREQUENT = 1000
 _SEED = 42
 _CHUNK = 1 << 16
 
@@ -211,16 +213,28 @@ def near_duplicates(
     a row; a null id never names a component unless no other id is in it.
     """
     rows = cut_lineage(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = cut_lineage(rows.groupBy("print").agg(F.min(id_col).alias("_first")), "distinct-fingerprints")
+    distinct = cut_lineage(
+        rows.groupBy("print").agg(F.min(id_col).alias("_first"), F.count("*").alias("_rows")),
+        "distinct-fingerprints",
+    )
     links = cut_lineage(close_links(distinct, max_bits).distinct(), "fingerprint-links")
     both = undirected(links, "src", "dst")
     groups = connected_components(both.select(F.col("src").alias("id")).distinct(), both)
     linked = groups.join(distinct.withColumnRenamed("print", "id"), "id")
     smallest = linked.groupBy("label").agg(F.min("_first").alias("_smallest"))
     named = linked.join(smallest, "label").select(F.col("id").alias("print"), "_smallest")
-    component = distinct.join(named, "print", "left").select(
-        "print", F.coalesce("_smallest", "_first").alias("component_id")
+    component = cut_lineage(
+        distinct.join(named, "print", "left").select(
+            "print", "_rows", F.coalesce("_smallest", "_first").alias("component_id")
+        ),
+        "fingerprint-components",
     )
-    return rows.join(component, "print").select(
+    # Fewer than FREQUENT prints can each have more than that share of the rows, so
+    # their components go to the rows instead of their rows to one task.
+    total = distinct.agg(F.sum("_rows")).first()[0] or 0
+    is_frequent = F.col("_rows") * FREQUENT > total
+    frequent = F.broadcast(component.filter(is_frequent))
+    others = rows.join(frequent, "print", "left_anti").join(component.filter(~is_frequent), "print")
+    return rows.join(frequent, "print").unionByName(others).select(
         id_col, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
