@@ -169,18 +169,17 @@ def _gate() -> re.Pattern[bytes]:
 def without_contained(found: Iterable[Detection]) -> list[Detection]:
     """Drop detections that lie within another of the same or a higher priority.
 
-    Of two with the same place and priority both stay.
+    Of two with the same place and priority both stay. One pass in order of
+    start finds them: it keeps how far detections of each priority have reached.
     """
+    reach = [0] * (_TOP + 1)
     kept: list[Detection] = []
-    for one in sorted(set(found), key=lambda d: (d.start - d.end, -d.priority, d.start, d.label)):
-        inside = any(
-            o.start <= one.start and one.end <= o.end and o.priority >= one.priority
-            and (o.end - o.start, o.priority) != (one.end - one.start, one.priority)
-            for o in kept
-        )
-        if not inside:
+    for one in sorted(set(found), key=lambda d: (d.start, -d.end, -d.priority, d.label)):
+        twin = kept and (kept[-1].start, kept[-1].end, kept[-1].priority) == (one.start, one.end, one.priority)
+        if twin or max(reach[one.priority :]) < one.end:
             kept.append(one)
-    return sorted(kept, key=lambda d: (d.start, d.end, d.label))
+            reach[one.priority] = max(reach[one.priority], one.end)
+    return kept
 
 
 def detect(spaced: bytes) -> list[Detection]:
@@ -230,7 +229,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 continue
             spaced = b" " + b" ".join(re.findall(rb"[0-9a-z\x80-\xff]+", low.text(i))) + b" "
             base = {label: _places(spaced, phrase) for label, phrase in PHRASES.items()}
-            starts = [spaced.count(b" ", 0, at) for places in base.values() for at in places]
+            before = np.cumsum(np.frombuffer(spaced, np.uint8) == 0x20) - 1
+            starts = [int(before[at]) for places in base.values() for at in places]
             found = detect(spaced)
             named = {label for label, places in base.items() if places}
             rows[i] = (
