@@ -24,7 +24,8 @@ from shoplytics.llm.textblocks import TextBlock, byte_class, map_texts
 
 ROUNDS = 8
 KINDS = ("secret", "email", "iban", "address", "date", "phone", "ssn", "card")
-_TRIGGER = byte_class((0x30, 0x39), (0x40, 0x40))
+#: Bytes of which every candidate has one: digits, `:`, `=` and `@`.
+_TRIGGER = byte_class((0x30, 0x3A), (0x3D, 0x3D), (0x40, 0x40))
 _FIND = re.compile(
     r"""
       (?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])
@@ -36,10 +37,14 @@ _FIND = re.compile(
     | (?P<ssn>(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9]))
     | (?P<phone>(?<![0-9])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
         |(?:\([0-9]{3}\)[ ]?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})(?![0-9]))
-    | (?P<card>(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
+    | (?P<card>(?<![0-9])(?=[0-9]{4})[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
     """,
     re.VERBOSE,
 )
+#: Lengths of card numbers, the most usual first.
+_CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
+#: For each digit character the digits of its double, added up.
+_DOUBLED = bytes(sum(divmod(2 * max(0, c - 48), 10)) if c < 58 else 0 for c in range(256))
 _ASSIGNED = re.compile(r"""(.*?[=:]\s{0,3}["']?)(.*)""", re.DOTALL)
 _FIRST, _LAST = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
@@ -63,24 +68,23 @@ class Feistel:
             left, right = divmod(value, half)
             for i in reversed(range(ROUNDS)) if self.restore else range(ROUNDS):
                 if self.restore:
-                    left, right = (right - self._mix(i, left, format_name)) % half, left
+                    left, right = (right - self._mix(i, left, half, format_name)) % half, left
                 else:
-                    left, right = right, (left + self._mix(i, right, format_name)) % half
+                    left, right = right, (left + self._mix(i, right, half, format_name)) % half
             value = left * half + right
             if value < size:
                 return value
 
-    def _mix(self, i: int, half: int, format_name: str) -> int:
-        said = f"{format_name}:{i}:{half}".encode()
-        return int.from_bytes(hashlib.blake2b(said, key=self.key, digest_size=32).digest(), "big")
+    def _mix(self, i: int, half: int, size: int, format_name: str) -> int:
+        """A keyed number below `size`, as evenly spread for long values as for short ones."""
+        said = self.key + f"{format_name}:{i}:{half}".encode()
+        return int.from_bytes(hashlib.shake_256(said).digest(size.bit_length() // 8 + 16), "big") % size
 
 
 def luhn_digit(payload: str) -> str:
     """The check digit that completes a card number."""
-    total = 0
-    for i, digit in enumerate(map(int, reversed(payload))):
-        total += digit if i % 2 else sum(divmod(2 * digit, 10))
-    return str(-total % 10)
+    digits = payload.encode()
+    return str(-(sum(digits[::-2].translate(_DOUBLED)) + sum(digits[-2::-2]) - 48 * (len(digits) // 2)) % 10)
 
 
 def _iban_check(country: str, account: str) -> str:
@@ -115,6 +119,12 @@ class Pseudonymiser:
             out.append(c)
         return "".join(reversed(out))
 
+    @staticmethod
+    def _openings(value: str) -> list[str]:
+        """`value` and what is left of it as groups go from its end: a number may follow the one sought."""
+        ends = [i for i, c in enumerate(value) if c in " -"]
+        return [value, *(value[:i] for i in reversed(ends))]
+
     @staticmethod
     def _refill(pattern: str, characters: str) -> str:
         """`characters` in the places of the letters and digits of `pattern`."""
@@ -132,12 +142,13 @@ class Pseudonymiser:
         return f"{self._characters(own, 'email')}.{top}"
 
     def iban(self, value: str) -> str | None:
-        plain = value.replace(" ", "")
-        country, check, account = plain[:2], plain[2:4], plain[4:]
-        if _iban_check(country, account) != check:
-            return None
-        account = self._characters(account, f"iban{country}")
-        return self._refill(value, country + _iban_check(country, account) + account)
+        for part in self._openings(value):
+            plain = part.replace(" ", "")
+            country, check, account = plain[:2], plain[2:4], plain[4:]
+            if len(account) >= 11 and _iban_check(country, account) == check:
+                account = self._characters(account, f"iban{country}")
+                return self._refill(part, country + _iban_check(country, account) + account) + value[len(part) :]
+        return None
 
     def address(self, value: str) -> str | None:
         parts = [int(p) for p in value.split(".")]
@@ -189,25 +200,26 @@ class Pseudonymiser:
         return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
     def card(self, value: str) -> str | None:
-        plain = re.sub(r"[^0-9]", "", value)
-        if luhn_digit(plain[:-1]) != plain[-1]:
-            return None
-        payload = plain[0] + self._characters(plain[1:-1], f"card{plain[0]}")
-        return self._refill(value, payload + luhn_digit(payload))
+        parts = {len(plain := p.replace(" ", "").replace("-", "")): (p, plain) for p in self._openings(value)}
+        for part, plain in filter(None, map(parts.get, _CARD_DIGITS)):
+            if luhn_digit(plain[:-1]) == plain[-1]:
+                payload = plain[0] + self._characters(plain[1:-1], f"card{plain[0]}")
+                return self._refill(part, payload + luhn_digit(payload)) + value[len(part) :]
+        return None
 
     def replace(self, text: str) -> tuple[str, list[int]]:
         """The text with every confirmed value replaced, and how many of each of `KINDS`."""
-        found = [0] * len(KINDS)
-
-        def swap(match: re.Match) -> str:
+        found, out, done, at = [0] * len(KINDS), [], 0, 0
+        while match := _FIND.search(text, at):
             kind = next(k for k in KINDS if match[k] is not None)
             new = getattr(self, kind)(match[0])
-            if new is None:
-                return match[0]
+            if new is None:  # a value may begin inside what only looked like one
+                at = match.start() + 1
+                continue
             found[KINDS.index(kind)] += 1
-            return new
-
-        return _FIND.sub(swap, text), found
+            out += text[done : match.start()], new
+            done = at = match.end()
+        return "".join([*out, text[done:]]), found
 
 
 def pseudonymise(
@@ -224,7 +236,8 @@ def pseudonymise(
 
     Texts keep their length but for addresses and dates, whose numbers vary in
     width. A null text stays null with zero counts. The key is the only secret:
-    whoever holds it can restore the values.
+    whoever holds it can restore the values, except where digits beside a value
+    form another valid one with its pseudonym.
     """
 
     def compute(block: TextBlock) -> list:

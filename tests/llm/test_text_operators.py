@@ -184,6 +184,32 @@ def test_pseudonyms_keep_format_and_restore(spark, docs, empty):
     assert pseudonyms.pseudonymise(empty, b"k").count() == 0
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("card ", "4111 1111 1111 1111", " 12/26"),
+        ("5 ", "4111 1111 1111 1111", ""),
+        ("AB12 ", "4111 1111 1111 1111", ""),
+        ("", "3782 822463 10005", " 12"),
+        ("", "DE89 3704 0044 0532 0130 00", " CODE"),
+        ("password=", "correcthorse", ""),
+        ("token: ", "abcdefghij" * 30, "."),
+    ],
+)
+def test_values_beside_other_numbers_and_long_ones_are_replaced(before, value, after):
+    text = before + value + after
+    new, found = pseudonyms.Pseudonymiser(b"k").replace(text)
+    assert new.startswith(before) and new.endswith(after) and len(new) == len(text) and sum(found) == 1
+    own = new[len(before) : len(new) - len(after)]
+    assert sum(a == b for a, b in zip(own, value, strict=True)) < 0.6 * len(value)
+    assert pseudonyms.Pseudonymiser(b"k", restore=True).replace(new)[0] == text
+
+
+def test_texts_without_digits_still_have_their_secrets_replaced(spark):
+    row = spark.createDataFrame([(1, "password=correcthorse")], "doc_id long, text string")
+    assert pseudonyms.pseudonymise(row, b"k").first().text != "password=correcthorse"
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 1000])
 def test_feistel_is_a_permutation(size):
     there, back = pseudonyms.Feistel(b"k"), pseudonyms.Feistel(b"k", restore=True)
@@ -204,6 +230,24 @@ def test_license_statements(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_detections_within_others_of_their_priority_go():
+    rng = random.Random(4)
+    for _ in range(500):
+        found = {
+            licenses.Detection(start := rng.randint(0, 12), start + rng.randint(1, 6), rng.randint(1, 9), rng.choice("ab"))
+            for _ in range(rng.randint(0, 12))
+        }
+        want = {
+            one for one in found
+            if not any(
+                o.start <= one.start and one.end <= o.end and o.priority >= one.priority
+                and (o.start, o.end, o.priority) != (one.start, one.end, one.priority)
+                for o in found
+            )
+        }
+        assert set(licenses.without_contained(found)) == want
+
+
 def test_language_on_held_out_documents(spark, sf_small, docs, empty):
     table = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     filters = language.train(table.filter(~language.held_out("doc_id", 3, 1)))
