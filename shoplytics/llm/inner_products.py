@@ -134,8 +134,10 @@ def top_inner_products(
     Returns `query_id`, `rank` (from 1), `id_col` and `score`; ties go to the
     smaller id. Only vectors of one length are compared. Rows that share the
     query's id are not its candidates; repeated rows of another id each count.
+    A repeated query is asked once, and an id with several vectors gets the best
+    matches of them all.
     """
-    queries = scaled_vectors(table.filter(is_query), id_col, vector_col)
+    queries = scaled_vectors(table.filter(is_query), id_col, vector_col).distinct()
     candidates = scaled_vectors(table, id_col, vector_col)
     # Each task meets one shard with one block of queries, both bounded.
     n, asked_n = table.agg(F.count("*"), F.count_if(is_query)).first()

@@ -278,12 +278,14 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=4).astype(np.float32).round(1).tolist() for i in range(700)}
     odd = [(700, None), (800, [1.0, None, 0.0, 0.0]), (900, [float("nan")] * 4), (1000, [1.0]), (701, [])]
-    table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
+    repeated = [(100, vectors[100])] * 2
+    table = spark.createDataFrame([*vectors.items(), *odd, *repeated], "vec_id long, embedding array<float>")
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in inner_products.top_inner_products(table, F.col("vec_id") % 100 == 0).collect()}
     whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
     want = {}
     for q in range(0, 700, 100):
-        scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
+        rows = [*whole.items(), *[(100, whole[100])] * 2]
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in rows if i != q)
         want |= {(q, k): (i, -s) for k, (s, i) in enumerate(scores[:10], 1)}
     assert got == want
 
