@@ -178,25 +178,26 @@ class _Recommender:
         self.n_items = self.items.count()
         totals = train.groupBy("_i").agg(F.sum("units").alias("_pop"))
         top = totals.agg(F.max("_pop")).collect()[0][0] or 1.0
-        self.popularity = cut_lineage(totals.select("_i", (F.col("_pop") / F.lit(top)).alias("_p")))
+        shares = totals.select("_i", (F.col("_pop") / F.lit(top)).alias("_p"))
+        self.popularity = cut_lineage(
+            global_positions(shares, [F.col("_p").desc(), F.col("_i").asc()], pos_col="_place")
+        )
         self.user_factors = self.model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
         self.item_factors = self.model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_vf"))
 
-    def _popular(self, depth: int) -> list[tuple[int, float]]:
-        # The `depth` most popular items: a list bounded by the requested depth.
-        rows = self.popularity.orderBy(F.col("_p").desc(), F.col("_i").asc()).limit(depth).collect()
-        return [(int(r["_i"]), float(r["_p"])) for r in rows]
-
     def candidates(self, who: DataFrame, depth: int) -> DataFrame:
         """Per user of `who` (`_u`): the top-`depth` ALS items and the `depth` most popular
         items, with ALS score `_a`, popularity `_p`, and the list floors `_a_floor`, `_p_floor`."""
         from_als = self.model.recommendForUserSubset(who.select("_u"), depth).select(
             "_u", F.explode("recommendations").alias("_r")
         ).select("_u", F.col("_r._i").alias("_i"))
-        popular = self._popular(depth)
-        p_floor = popular[-1][1] if len(popular) >= depth else 0.0
-        from_pop = who.select(
-            "_u", F.explode(F.array(*[F.lit(i) for i, _ in popular])).alias("_i")
+        last = self.popularity.filter(F.col("_place") == depth).first()
+        p_floor = last["_p"] if last else 0.0
+        places = F.sequence(F.lit(1), F.lit(min(depth, self.n_items))).cast("array<long>")
+        from_pop = (
+            who.select("_u", F.explode(places).alias("_place"))
+            .join(self.popularity.filter(F.col("_place") <= depth), "_place")
+            .select("_u", "_i")
         )
         scored = (
             from_als.withColumn("_in_als", F.lit(True))
@@ -205,7 +206,7 @@ class _Recommender:
             .agg(F.max("_in_als").alias("_in_als"))
             .join(self.user_factors, "_u")
             .join(self.item_factors, "_i")
-            .join(self.popularity, "_i")
+            .join(self.popularity.select("_i", "_p"), "_i")
             .select("_u", "_i", "_in_als", _dot("_uf", "_vf").alias("_a"), "_p")
         )
         per_user = scored.groupBy("_u").agg(
