@@ -72,36 +72,6 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     )
 
 
-def running_sum(
-    df: DataFrame, order: Sequence[Column], value_col: str, out_col: str
-) -> DataFrame:
-    """Add `out_col`, the sum of `value_col` over all rows up to and including
-    each row in the total order `order` (a distributed prefix sum).
-
-    Rows are range-partitioned on `order` and checkpointed; each partition's
-    total reaches the driver (one number per partition), and the sum inside a
-    partition is a window over that partition alone, so every task handles one
-    balanced slice however the values cluster.
-    """
-    spark = df.sparkSession
-    tagged = range_slices(df, order)
-    totals = tagged.groupBy("_part").agg(F.sum(value_col).alias("s")).collect()
-    offsets, running = [], 0
-    for row in sorted(totals, key=lambda r: r["_part"]):
-        offsets.append((int(row["_part"]), running))
-        running += int(row["s"] or 0)
-    # One row per range partition: bounded by the partition count, safe to broadcast.
-    offset_rows = spark.createDataFrame(offsets, "_part long, _offset long")
-    window = Window.partitionBy("_part").orderBy("_mono").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        tagged.join(F.broadcast(offset_rows), "_part")
-        .withColumn(out_col, F.col("_offset") + F.sum(value_col).over(window))
-        .drop("_mono", "_part", "_offset")
-    )
-
-
 def row_number_within_groups(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], rank_col: str = "rank"
 ) -> DataFrame:

@@ -54,9 +54,8 @@ def clean_browsing(browsing: DataFrame) -> DataFrame:
 class CleanTables:
     """The cleaned tables of one `Tables` source, each cleaned once and shared."""
 
-    def __init__(self, tables, persist: bool = False):
+    def __init__(self, tables):
         self.tables = tables
-        self.persist = persist
         self._frames: dict[str, DataFrame] = {}
 
     _CLEANERS = {
@@ -68,18 +67,9 @@ class CleanTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            frame = self._CLEANERS[name](self.tables[name])
-            if self.persist:
-                frame = frame.persist()
-            self._frames[name] = frame
+            self._frames[name] = self._CLEANERS[name](self.tables[name])
         return self._frames[name]
 
-    def release(self) -> None:
-        for frame in self._frames.values():
-            if self.persist:
-                frame.unpersist()
-        self._frames.clear()
-
     @property
     def customers(self) -> DataFrame:
         return self["customers"]

@@ -14,7 +14,6 @@ from shoplytics.operators.ranking import (
     global_rank,
     rank_within_groups,
     row_number_within_groups,
-    running_sum,
     top_k_per_group,
 )
 
@@ -81,12 +80,8 @@ def test_positions_and_ranks_match_windows(spark):
     assert sorted(numbered.select("id", "n").collect()) == sorted(ref.select("id", "n").collect())
 
 
-def test_running_sum_and_top_k(spark):
+def test_top_k(spark):
     df = _values(spark)
-    summed = running_sum(df, [F.col("id").asc()], "v", "s")
-    ref = df.withColumn("s", F.sum("v").over(Window.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)))
-    assert sorted(summed.select("id", "s").collect()) == sorted(ref.select("id", "s").collect())
-
     top = top_k_per_group(df, ["grp"], [F.col("v").desc(), F.col("id").asc()], 2, "rank")
     assert top.count() == 4
     assert top.filter(F.col("grp").isNull()).select("id").orderBy("id").collect()[0][0] == 0
