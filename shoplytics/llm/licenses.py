@@ -222,12 +222,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         n_words = words(low, ALPHANUMERIC).per_doc(low.n).tolist()
         gate = _gate()
         rows: list[tuple] = [(0, None, None, "", "", 0.0)] * low.n
-        whole = low.data.tobytes()
-        edges = low.offsets.tolist()
         for i in range(low.n):
-            if not gate.search(whole, edges[i], edges[i + 1]):
+            text = low.text(i)
+            if not gate.search(text):
                 continue
-            spaced = b" " + b" ".join(re.findall(rb"[0-9a-z\x80-\xff]+", low.text(i))) + b" "
+            spaced = b" " + b" ".join(re.findall(rb"[0-9a-z\x80-\xff]+", text)) + b" "
             base = {label: _places(spaced, phrase) for label, phrase in PHRASES.items()}
             before = np.cumsum(np.frombuffer(spaced, np.uint8) == 0x20) - 1
             starts = [int(before[at]) for places in base.values() for at in places]

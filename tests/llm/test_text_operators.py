@@ -230,6 +230,15 @@ def test_license_statements(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_a_keyword_that_begins_a_text_counts_whatever_text_is_before_it(spark):
+    texts = ["ends in a letter", "cc by nc", "ends in é", "Apache License Version 2", "7"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = licenses.scan_licenses(table).orderBy("doc_id").collect()
+    assert [(r.n_base, r.first_word, r.labels) for r in rows] == [
+        (0, None, ""), (1, 0, "cc-by-nc"), (0, None, ""), (1, 0, "apache-2"), (0, None, ""),
+    ]
+
+
 def test_detections_within_others_of_their_priority_go():
     rng = random.Random(4)
     for _ in range(500):
