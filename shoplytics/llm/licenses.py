@@ -27,7 +27,10 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: Label, keyword, how the licence is named in running text, and its identifier in tags.
+#: What may stand between a short name and its version: "GPL 2", "GPLv2", "GPL license, version 2".
+_VERSION = r"(?: licen[sc]e)?(?: version| ?v)? ?"
+
+#: Label, keywords, how the licence is named in running text, and its identifier in tags.
 NAMES = [
     ("mit", "mit", r"(?:mit|expat)(?: x11)?", "mit"),
     ("apache-2", "apache", r"apache(?: software)?(?: public)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?", "apache 2 0"),
@@ -35,12 +38,18 @@ NAMES = [
     ("gpl-2", "general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?2(?: 0)?", "gpl 2 0(?: only| or later)?"),
     ("gpl-3", "general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?3(?: 0)?", "gpl 3 0(?: only| or later)?"),
     ("gpl", "general", r"gnu general public licen[sc]e", "gpl"),
-    ("gpl-2", "gplv2", r"gplv2", "gplv2"),
-    ("gpl-3", "gplv3", r"gplv3", "gplv3"),
+    ("gpl-2", "gpl gpl2 gplv2", rf"(?:gnu )?gpl{_VERSION}2(?: 0)?", "gplv2"),
+    ("gpl-3", "gpl gpl3 gplv3", rf"(?:gnu )?gpl{_VERSION}3(?: 0)?", "gplv3"),
+    ("gpl", "gpl", r"(?:gnu )?gpl", "gpl"),
     ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e(?: lgpl)?(?: version| v)? ?2 1", "lgpl 2 1(?: only| or later)?"),
     ("lgpl-3", "lesser", r"gnu lesser general public licen[sc]e(?: lgpl)?(?: version| v)? ?3(?: 0)?", "lgpl 3 0(?: only| or later)?"),
     ("lgpl", "lesser", r"gnu (?:lesser|library) general public licen[sc]e", "lgpl"),
     ("agpl-3", "affero", r"gnu affero general public licen[sc]e(?: version| v)? ?(?:3(?: 0)?)?", "agpl 3 0(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl lgpl2 lgplv2", rf"(?:gnu )?lgpl{_VERSION}2 1", "lgpl 2 1"),
+    ("lgpl-3", "lgpl lgpl3 lgplv3", rf"(?:gnu )?lgpl{_VERSION}3(?: 0)?", "lgpl 3 0"),
+    ("lgpl", "lgpl lgpl2 lgplv2", r"(?:gnu )?lgpl(?:v?2)?", "lgpl"),
+    ("agpl-1", "agpl agplv1", rf"agpl{_VERSION}1(?: 0)?", "agpl 1 0(?: only| or later)?"),
+    ("agpl-3", "agpl agpl3 agplv3", rf"(?:gnu )?agpl(?:{_VERSION}3(?: 0)?)?", "agpl 3 0"),
     ("gfdl", "documentation", r"gnu free documentation licen[sc]e", "gfdl 1 [123]"),
     ("bsd-2", "bsd", r"(?:simplified|2 clause|freebsd) bsd", "bsd 2 clause"),
     ("bsd-3", "bsd", r"(?:new|modified|revised|3 clause) bsd", "bsd 3 clause"),
@@ -51,6 +60,12 @@ NAMES = [
     ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?", "mpl 2 0"),
     ("epl-1", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?", "epl 1 0"),
     ("epl-2", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?", "epl 2 0"),
+    ("mpl-1.1", "mpl mpl1 mplv1", rf"mpl{_VERSION}1 1", "mpl 1 1"),
+    ("mpl-2", "mpl mpl2 mplv2", rf"mpl{_VERSION}2(?: 0)?", "mpl 2 0"),
+    ("mpl", "mpl", r"mpl", "mpl"),
+    ("epl-1", "epl epl1 eplv1", rf"epl{_VERSION}1(?: 0)?", "epl 1 0"),
+    ("epl-2", "epl epl2 eplv2", rf"epl{_VERSION}2(?: 0)?", "epl 2 0"),
+    ("epl", "epl", r"epl", "epl"),
     ("cddl", "cddl", r"(?:common development and distribution licen[sc]e )?cddl", "cddl 1 [01]"),
     ("cpl-1", "common", r"common public licen[sc]e(?: version)?(?: 1 0)?", "cpl 1 0"),
     ("eupl", "european", r"european union public licen[sc]e", "eupl 1 [12]"),
@@ -146,16 +161,17 @@ def signatures() -> dict[bytes, list[Signature]]:
     """All rules in order of priority, by keyword. Patterns match whole words between single spaces."""
     made = [(_TOP, label, label.split("-")[0], phrase) for label, phrase in PHRASES.items()]
     made += SENTENCES
-    for label, keyword, name, tag in NAMES:
+    for label, keywords, name, tag in NAMES:
         if "public licen" in name:  # such a name says enough by itself
-            made.append((4, label, keyword, f"(?:{name})"))
+            made.append((4, label, keywords, f"(?:{name})"))
         for priority, form in FORMS:
-            word = "spdx" if "{tag}" in form else keyword
-            made.append((priority, label, word, form.format(name=f"(?:{name})", tag=f"(?:{tag})")))
+            either = "spdx" if "{tag}" in form else keywords
+            made.append((priority, label, either, form.format(name=f"(?:{name})", tag=f"(?:{tag})")))
     by_keyword: dict[bytes, list[Signature]] = {}
-    for priority, label, keyword, pattern in sorted(made, key=lambda rule: -rule[0]):
-        rule = Signature(priority, label, keyword.encode(), re.compile(f"(?<= ){pattern}(?= )".encode()))
-        by_keyword.setdefault(rule.keyword, []).append(rule)
+    for priority, label, keywords, pattern in sorted(made, key=lambda rule: -rule[0]):
+        compiled = re.compile(f"(?<= ){pattern}(?= )".encode())
+        for keyword in keywords.encode().split():
+            by_keyword.setdefault(keyword, []).append(Signature(priority, label, keyword, compiled))
     return by_keyword
 
 

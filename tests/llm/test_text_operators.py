@@ -239,6 +239,23 @@ def test_a_keyword_that_begins_a_text_counts_whatever_text_is_before_it(spark):
     ]
 
 
+def test_short_licence_names():
+    named = {
+        "Licensed under the GPL version 2": "gpl-2", "released under the GNU GPL v3": "gpl-3", "license: GPL-3.0": "gpl-3",
+        "licensed under LGPL 2.1": "lgpl-2.1", "licensed under MPL 2.0": "mpl-2", "released under the GNU GPLv3": "gpl-3",
+        "the GPL license": "gpl", "licensed under the GPL License, Version 2": "gpl-2", "under the terms of the LGPL": "lgpl",
+        "licensed under LGPLv2.1": "lgpl-2.1", "license: LGPLv3": "lgpl-3", "licensed under LGPLv2": "lgpl",
+        "available under the AGPL": "agpl-3", "license: AGPL-3.0-only": "agpl-3", "license: AGPL-1.0": "agpl-1",
+        "the MPL license": "mpl", "license: MPL-1.1": "mpl-1.1", "license: EPL-2.0": "epl-2", "licensed under EPL 1.0": "epl-1",
+        "distributed under the EPL": "epl", "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
+        "GNU General Public License (GPL) version 2": "gpl-2", "Mozilla Public License (MPL) 2.0": "mpl-2",
+        "the GPL and the MPL differ": "",
+    }
+    for text, label in named.items():
+        spaced = " " + " ".join(re.findall("[0-9a-z]+", text.lower())) + " "
+        assert ",".join({d.label for d in licenses.detect(spaced.encode())}) == label, text
+
+
 def test_detections_within_others_of_their_priority_go():
     rng = random.Random(4)
     for _ in range(500):
