@@ -33,10 +33,19 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    """Keep one document of each group of near copies: that with the smallest id, null ids last.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own.
+    """
+    numbered = cut_lineage(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_number").alias("number"))
+    groups = simhash.near_duplicates(
+        numbered.select(place.alias("_place"), "text"), shingle_words=3, max_bits=2, id_col="_place"
+    )
+    first = groups.filter(F.col("_place.number") == F.col("component_id.number")).select(
+        F.col("_place.number").alias("_number")
+    )
+    return numbered.join(first, "_number", "left_semi").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

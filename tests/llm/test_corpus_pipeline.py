@@ -22,3 +22,12 @@ def test_stages_keep_what_they_should(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r.doc_id for r in packed.collect()} == set(kept[-1])
     assert corpus_pipeline.STAGES[0][1](spark, docs.filter("false"), "").count() == 0
+
+
+def test_one_document_of_each_group_of_copies_stays(spark):
+    one, two, three = ("red green blue yellow black", "salt pepper sugar flour rice", "north south east west up down")
+    rows = [(1, one), (1, one), (2, two), (1, two), (3, two), (None, one), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, one), (1, two), (None, three)]
+    assert corpus_pipeline.drop_near_copies(spark, docs.filter("false"), "").count() == 0
