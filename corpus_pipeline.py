@@ -1,9 +1,9 @@
 """Prepares a document table for language-model training.
 
 Five stages run one after another, each over all that the one before kept:
-letterless texts go, then texts that fail the quality rules; one document of
-each group of near copies stays; personal data gets pseudonyms; and what is left
-is packed into training sequences.
+texts without letters or in no language of the corpus go, then texts that fail the
+quality rules; one document of each group of near copies stays; personal data gets
+pseudonyms; and what is left is packed into training sequences.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus has; null and letterless texts go."""
+    """Keep documents in a language that the corpus has.
+
+    Null and letterless texts go, and so do texts that share no n-gram with any of its languages.
+    """
     found = language.identify(_whole(docs), language.train(docs), carry=["_row"])
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("_row.*")
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0)).select("_row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,9 @@ def test_one_document_of_each_group_of_copies_stays(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, one), (1, two), (None, three)]
     assert corpus_pipeline.drop_near_copies(spark, docs.filter("false"), "").count() == 0
+
+
+def test_texts_in_no_language_of_the_corpus_go(spark):
+    rows = [(1, "the language of the corpus", "en"), (2, "Η γλώσσα είναι ένα σύστημα", None), (3, "the corpus", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 3]
