@@ -11,6 +11,7 @@ from the start and return only what can still be among the best.
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,6 @@ from shoplytics.sources.storage import cut_lineage
 SHARD_ROWS = 1 << 14
 LEAF_ROWS = 256
 SCALE = 1024
-#: Scaled components must stay below this, so that every score fits a 64-bit integer.
-LARGEST = 1 << 26
 _LOWEST = -(1 << 63)
 
 
@@ -40,19 +39,17 @@ class Ball:
 
 
 class BallTree:
-    """A tree over integer vectors with their ids."""
+    """A tree over vectors of whole numbers, held as floating point, with their ids."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids, vectors
-        largest = float(np.abs(vectors).max(initial=0))
-        # Sums of integers are exact in floating point up to 2^53, where it is much faster.
-        self.exact = vectors.astype(np.float64) if largest**2 * max(1, vectors.shape[1]) < 2**52 else vectors
+        self.largest = float(np.abs(vectors).max(initial=0))
         self.root = self._grow(0, len(ids))
-        self.ids, self.exact = ids[self.order], self.exact[self.order]
+        self.ids, self.vectors = ids[self.order], vectors[self.order]
 
     def _grow(self, first: int, last: int) -> Ball:
-        rows = self.vectors[self.order[first:last]].astype(np.float64)
+        rows = self.vectors[self.order[first:last]]
         centre = rows.mean(axis=0)
         away = np.linalg.norm(rows - centre, axis=1)
         ball = Ball(centre, float(away.max(initial=0)), first, last)
@@ -65,14 +62,24 @@ class BallTree:
             ball.children = (self._grow(first, half), self._grow(half, last))
         return ball
 
-    def search(self, query: np.ndarray, own: int, k: int, least: int) -> list[tuple[int, int]]:
+    def _scores(self, ball: Ball, query: np.ndarray) -> np.ndarray:
+        """Exact scores of a ball's vectors; Python's integers where floating point would round."""
+        rows = self.vectors[ball.first : ball.last]
+        if self.largest * float(np.abs(query).max(initial=0)) * len(query) < 2**52:
+            return (rows @ query).astype(np.int64)
+        whole = [int(x) for x in query.tolist()]
+        scores = np.empty(len(rows), object)
+        scores[:] = [sum(int(a) * b for a, b in zip(row, whole, strict=True)) for row in rows.tolist()]
+        return scores
+
+    def search(self, query: np.ndarray, own: int, k: int, least: float) -> list[tuple[int, int]]:
         """The best (score, -id) pairs of ids other than `own`, at most k and none below `least`."""
         length = float(np.linalg.norm(query))
-        q = query.astype(self.exact.dtype)
 
         def bound(ball: Ball) -> float:
             high = float(ball.centre @ query) + length * ball.radius
-            return high + 1e-9 * abs(high) + 1
+            high += 1e-9 * length * (float(np.linalg.norm(ball.centre)) + ball.radius) + 1
+            return math.inf if math.isnan(high) else high
 
         best: list[tuple[int, int]] = []
         agenda = [(-bound(self.root), 0, self.root)]
@@ -83,7 +90,7 @@ class BallTree:
                 serial += 1
                 heapq.heappush(agenda, (-bound(child), serial, child))
             if not ball.children:
-                scores = (self.exact[ball.first : ball.last] @ q).astype(np.int64)
+                scores = self._scores(ball, query)
                 for i in np.flatnonzero(scores >= least).tolist():
                     if (vec := int(self.ids[ball.first + i])) != own:
                         best.append((int(scores[i]), -vec))
@@ -108,14 +115,18 @@ def _matrix(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 def scaled_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """`id` and `vector`, each component x turned into floor(1024 x).
+    """`id` and `vector`, each component x turned into floor(1024 x), held as a double.
 
-    Left out are null vectors, those with a null or non-finite component, and
-    those with a component of 65,536 or more, whose scores could overflow.
+    Left out are null vectors and those with a null or non-finite component.
     """
-    x = F.transform(F.col(vector_col), lambda v: F.floor(v.cast("double") * SCALE))
+
+    def whole(v: Column) -> Column:
+        scaled = v.cast("double") * SCALE  # from 2^53 on every double is a whole number
+        return F.when(F.abs(scaled) < float(1 << 53), F.floor(scaled).cast("double")).otherwise(scaled)
+
+    x = F.transform(F.col(vector_col), whole)
     usable = F.forall(
-        F.col(vector_col), lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v.cast("double")) * SCALE < LARGEST)
+        F.col(vector_col), lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v.cast("double")) < float("inf"))
     )
     return table.filter(F.col(vector_col).isNotNull() & F.col(id_col).isNotNull() & usable).select(
         F.col(id_col).cast("long").alias("id"), x.alias("vector")
@@ -135,7 +146,7 @@ def top_inner_products(
     smaller id. Only vectors of one length are compared. Rows that share the
     query's id are not its candidates; repeated rows of another id each count.
     A repeated query is asked once, and an id with several vectors gets the best
-    matches of them all.
+    matches of them all. A score that doesn't fit a 64-bit integer raises an error.
     """
     queries = scaled_vectors(table.filter(is_query), id_col, vector_col).distinct()
     candidates = scaled_vectors(table, id_col, vector_col)
@@ -146,7 +157,7 @@ def top_inner_products(
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         asked_by, held_by = _matrix(asked), _matrix(held)
-        least = asked.column("least").to_numpy()
+        least = [-math.inf if x == _LOWEST else x for x in asked.column("least").to_pylist()]
         ids, held_ids = asked.column("id").to_numpy(), held.column("id").to_numpy()
         found = []
         for size in asked_by.keys() & held_by.keys():
@@ -154,7 +165,7 @@ def top_inner_products(
             tree = BallTree(held_ids[rows], vectors)
             for row, query in zip(*asked_by[size], strict=True):
                 own = int(ids[row])
-                found += [(own, -i, score) for score, i in tree.search(query, own, k, int(least[row]))]
+                found += [(own, -i, score) for score, i in tree.search(query, own, k, least[row])]
         query, vec, score = zip(*found, strict=True) if found else ((), (), ())
         return pa.table(
             {"query_id": pa.array(query, pa.int64()), "vec": pa.array(vec, pa.int64()), "score": pa.array(score, pa.int64())}

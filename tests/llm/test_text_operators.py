@@ -316,6 +316,16 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_inner_products_of_large_vectors(spark):
+    rows = [(0, [1e5] * 64), (1, [1e5] * 64), (2, [-7e4] * 64), (3, [0.5] * 64)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = inner_products.top_inner_products(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, int(64 * 1024**2 * 1e5 * x)) for i, x in ((1, 1e5), (3, 0.5), (2, -7e4))]
+    with pytest.raises(Exception, match="(?i)overflow|too large|too big"):
+        too_large = spark.createDataFrame([(0, [1e9]), (1, [1e9])], table.schema)
+        inner_products.top_inner_products(too_large, F.col("vec_id") == 0).collect()
+
+
 def test_baseline_scores_and_probabilities(docs, empty):
     result = context_tree.score_texts(docs, F.col("doc_id") % 5 != 1)
     rows = docs.collect()
