@@ -12,11 +12,12 @@ the join works on one row per product instead of one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.operators.ranking import top_k_per_group
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
+from shoplytics.sources.storage import cut_lineage
 
 
 def sold_lines(purchases: DataFrame) -> DataFrame:
@@ -180,22 +181,36 @@ def stratified_basket_sample(
 
     A basket's stratum is the month of its earliest date (NULL when it has none).
     Each basket gets a seeded hash of its id, uniform in [0, 1) and blind to its
-    contents. Per stratum, the `fraction` quantile of those hashes is estimated
-    with a mergeable sketch (one small row per month), and baskets at or below it
-    are kept, so each stratum yields `fraction` of its baskets up to the sketch's
-    0.01% rank error. Every line of a chosen basket is kept.
+    contents. Per stratum, a mergeable sketch gives two bounds around the `fraction`
+    quantile of those hashes. Counting the baskets below them and ranking the few
+    between them finds the exact quantile, and baskets at or below it are kept.
+    Every line of a chosen basket is kept.
     """
     lines = purchases.filter(F.col("purchase_id").isNotNull())
     unit = F.pmod(F.xxhash64(F.lit(seed), F.col("purchase_id")), F.lit(1 << 40)) / float(1 << 40)
-    baskets = (
+    baskets = cut_lineage(
         lines.groupBy("purchase_id")
         .agg(F.min("purchase_date").alias("_first"))
-        .select("purchase_id", F.trunc("_first", "month").alias("_stratum"), unit.alias("_u"))
+        .select("purchase_id", F.trunc("_first", "month").alias("_stratum"), unit.alias("_u")),
+        "basket-hashes",
+    )
+    # Three times the sketch's rank error to each side.
+    around = [max(0.0, fraction - 0.0003), min(1.0, fraction + 0.0003)]
+    bounds = baskets.groupBy(F.col("_stratum").alias("_b")).agg(
+        F.percentile_approx("_u", around, 10_000).alias("_around")
     )
-    cuts = baskets.groupBy(F.col("_stratum").alias("_s")).agg(
-        F.percentile_approx("_u", fraction, 10_000).alias("_cut")
+    # Bounds, counts and cuts have one row per month of history: bounded by the time span, not the data volume.
+    bounded = baskets.join(F.broadcast(bounds), F.col("_stratum").eqNullSafe(F.col("_b")))
+    low, high = F.col("_around")[0], F.col("_around")[1]
+    counts = bounded.groupBy(F.col("_stratum").alias("_s")).agg(
+        F.count_if(F.col("_u") < low).alias("_below"), F.ceil(F.count("*") * fraction).alias("_wanted")
     )
-    # One row per month of history: bounded by the time span, not the data volume.
+    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_u"))
+    near = bounded.filter(F.col("_u").between(low, high)).select("_stratum", "_u", place.alias("_place"))
+    cuts = near.join(
+        F.broadcast(counts),
+        F.col("_stratum").eqNullSafe(F.col("_s")) & (F.col("_below") + F.col("_place") == F.col("_wanted")),
+    ).select("_s", F.col("_u").alias("_cut"))
     chosen = (
         baskets.join(F.broadcast(cuts), baskets["_stratum"].eqNullSafe(cuts["_s"]))
         .filter(F.col("_u") <= F.col("_cut"))

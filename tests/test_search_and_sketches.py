@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from shoplytics import queries
+from shoplytics.plans import sales
 
 from compare import duck_rows
 
@@ -134,3 +135,10 @@ def test_stratified_sample_bounds(spark, sf_small):
     assert all(got_lines[b] == per_basket[b] for b in chosen)
     again = {r[0] for r in queries.stratified_basket_sample(spark, sf_small).select("purchase_id").distinct().collect()}
     assert again == chosen
+
+
+def test_stratified_sample_takes_the_exact_share_of_a_large_month(spark):
+    lines = spark.range(400_000).selectExpr(
+        "id AS purchase_id", "id AS customer_id", "id AS product_id", "DATE'2026-01-05' AS purchase_date", "1 AS quantity"
+    )
+    assert sales.stratified_basket_sample(lines).count() == 40_000
