@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
@@ -42,8 +43,21 @@ _LATIN_LEAD = 0xC3
 _LATIN_SIGN = byte_class((0x97, 0x97), (0xB7, 0xB7))
 
 
+def _before_words(data: np.ndarray) -> np.ndarray:
+    """Places of the spaces that a character other than white space follows, in any script."""
+    at = np.flatnonzero(data[:-1] == 0x20)
+    first, second, third = (data[np.minimum(at + k, len(data) - 1)] for k in (1, 2, 3))
+    wide_space = (
+        (first == 0xC2)
+        | ((first == 0xE1) & (second == 0x9A))
+        | ((first == 0xE2) & ((second == 0x80) | (second == 0x81)))
+        | ((first == 0xE3) & (second == 0x80) & (third == 0x80))
+    )
+    return at[_PRINTED[first] | ((first >= 0x80) & ~wide_space)]
+
+
 class ByteTokenizer:
-    """Ids of texts under a byte-level BPE tokenizer file (JSON), special tokens read as plain text.
+    """Ids of texts under a byte-level BPE tokenizer file (JSON).
 
     The file's merges run in the tiktoken library, which gives the same ids as
     the tokenizers library several times faster.
@@ -51,10 +65,24 @@ class ByteTokenizer:
 
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
-            model = json.load(f)["model"]
-        ranks = {self._raw(word): i for word, i in model["vocab"].items() if not word.startswith("<|")}
-        self.encoding = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.cache = WordCache(self._encode)
+            content = json.load(f)
+        self.added = {t["content"].encode(): t["id"] for t in content["added_tokens"]}
+        self.vocabulary = {
+            self._raw(word): i for word, i in content["model"]["vocab"].items() if word.encode() not in self.added
+        }
+        self.encoding = tiktoken.Encoding(
+            "file", pat_str=WORD_PATTERN, mergeable_ranks=self.vocabulary, special_tokens={}
+        )
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        self.caches = {False: WordCache(self._encode), True: WordCache(self._encode_with_added)}
+
+    def token_lengths(self) -> np.ndarray:
+        """The number of bytes that each id stands for."""
+        sizes = np.zeros(max([*self.vocabulary.values(), *self.added.values()]) + 1, np.int64)
+        for token, i in (self.vocabulary | self.added).items():
+            sizes[i] = len(token)
+        return sizes
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -74,12 +102,34 @@ class ByteTokenizer:
         flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         return flat, np.cumsum(lengths) - lengths, lengths
 
-    def encode_block(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_with_added(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        flat, starts, lengths = self._encode([b"" if w in self.added else w for w in distinct])
+        added = [(i, self.added[w]) for i, w in enumerate(distinct) if w in self.added]
+        for i, token in added:
+            starts[i], lengths[i] = len(flat), 1
+            flat = np.append(flat, np.uint32(token))
+        return flat, starts, lengths
+
+    def _added_spans(self, block: TextBlock) -> list[tuple[int, int]]:
+        """Where the file's added tokens stand in the block's texts, from left to right."""
+        data, spans, at = block.data.tobytes(), [], 0
+        while found := self.added_pattern.search(data, at):
+            start, end = found.span()
+            text = np.searchsorted(block.offsets, start, "right")
+            at = start + 1
+            if end <= block.offsets[text]:
+                spans.append((start, end))
+                at = end
+        return spans
+
+    def encode_block(self, block: TextBlock, added_tokens: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end.
 
         The split pattern always ends a word between a letter and an ASCII
-        character that is none, and before a single space between printed
-        characters; a task encodes each distinct piece between such places once.
+        character that is none, and before the last space in front of a word; a
+        task encodes each distinct piece between such places once. With
+        `added_tokens`, the strings of the file's added tokens get their own ids;
+        without, they are plain text.
         """
         data = block.data
         cut = np.zeros(len(data) + 1, bool)
@@ -87,10 +137,14 @@ class ByteTokenizer:
         ends_letter = letter.copy()
         ends_letter[1:] |= latin[:-1] & ~_LATIN_SIGN[data[1:]]
         cut[1:-1] = ends_letter[:-1] & _OTHER_ASCII[data[1:]]
-        cut[1:-2] |= (_PRINTED[data] | ends_letter)[:-2] & (data[1:-1] == 0x20) & (_PRINTED[data] | latin)[2:]
+        cut[_before_words(data)] = True
+        if added_tokens:
+            for start, end in self._added_spans(block):
+                cut[start + 1 : end] = False
+                cut[start] = cut[end] = True
         cut[block.offsets] = True
         starts = np.flatnonzero(cut[:-1])
-        ids, ends = self.cache.layout(*distinct_spans(data, starts))
+        ids, ends = self.caches[added_tokens].layout(*distinct_spans(data, starts))
         return ids, ends[np.searchsorted(starts, block.offsets)]
 
 
@@ -101,7 +155,13 @@ def load_tokenizer(tokenizer_file: str) -> ByteTokenizer:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_col: str, text_col: str
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    id_col: str,
+    text_col: str,
+    added_tokens: bool = True,
 ) -> DataFrame:
     """The pieces of at most `capacity` ids that each document's ids and end id are cut into."""
     schema = StructType(
@@ -117,7 +177,7 @@ def token_pieces(
         end = np.array([end_id], "<u4")
         for batch in batches:
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                ids, edges = tokenizer.encode_block(block)
+                ids, edges = tokenizer.encode_block(block, added_tokens)
                 rows = []
                 for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)):
                     own = np.concatenate([ids[a:b].astype("<u4"), end])
@@ -182,6 +242,7 @@ def pack_documents(
     end_id: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
+    added_tokens: bool = True,
 ) -> DataFrame:
     """Place every document's tokens in sequences of `capacity` tokens.
 
@@ -189,9 +250,12 @@ def pack_documents(
     before it), `length`, `ids_crc32` (of the ids as little-endian unsigned
     32-bit integers), `doc_tokens` (with the end id), `sequence_id` and `offset`
     (the piece's place in that sequence, without gaps). A null or empty text is
-    its end id alone. Repeated rows are packed as documents of their own.
+    its end id alone. Repeated rows are packed as documents of their own. The
+    strings of the file's added tokens, such as an end-of-text mark, get their own
+    ids as in the tokenizers library; without `added_tokens` they are plain text.
+    Other columns of `docs` are not read, and an empty table gives an empty result.
     """
-    pieces = cut_lineage(token_pieces(docs, tokenizer_file, capacity, end_id, id_col, text_col), "pieces")
+    pieces = cut_lineage(token_pieces(docs, tokenizer_file, capacity, end_id, id_col, text_col, added_tokens), "pieces")
     # At most one row for each length up to the capacity.
     histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     first_rank, running = {}, 0

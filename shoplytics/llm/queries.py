@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm import (
     context_tree,
+    conversation_tree,
     inner_products,
     language,
     licenses,
@@ -24,11 +25,21 @@ from shoplytics.llm import (
     pseudonyms,
     quality_rules,
     simhash,
+    token_alignment,
+    url_filter,
 )
 from shoplytics.llm.language import held_out
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Sites and sections that are known to be wanted or not.
+URL_RULES = [
+    url_filter.Rule("com/", "allow"),
+    url_filter.Rule("example.com/en/", "block"),
+    url_filter.Rule("www.example.com/en/", "allow"),
+    url_filter.Rule("net/es/", "block"),
+    url_filter.Rule("net/fr/", "block"),
+]
 #: Scores from here on predict a good text.
 GOOD_SCORE = 0.7
 
@@ -102,3 +113,19 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measurements, failed rules and verdict."""
     return quality_rules.judged(_table(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), *files)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its likeness to URLs with a rule."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shared opening of the conversations, its members and what sharing it saves."""
+    return conversation_tree.conversation_tree(_table(spark, data_dir, "conversations"))

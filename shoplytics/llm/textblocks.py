@@ -203,15 +203,22 @@ class WordCache:
     """Ids of words encoded so far, so that a task encodes a common word once.
 
     `encode` gives the flat ids of a list of words with each one's start and
-    length. The cache starts afresh when it would hold over `limit` words.
+    length. The cache starts afresh when it would hold over `limit` words or, words
+    and ids together, over `limit_bytes`.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, ...]], limit: int = 500_000):
-        self.encode, self.limit = encode, limit
+    def __init__(
+        self,
+        encode: Callable[[list[bytes]], tuple[np.ndarray, ...]],
+        limit: int = 500_000,
+        limit_bytes: int = 32 << 20,
+    ):
+        self.encode, self.limit, self.limit_bytes = encode, limit, limit_bytes
         self._clear()
 
     def _clear(self) -> None:
         self.slots: dict[bytes, int] = {}
+        self.word_bytes = 0
         self.flat = np.zeros(0, np.uint32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
@@ -219,11 +226,13 @@ class WordCache:
         """The slot of each word; its ids are `flat[starts[slot]:][:lengths[slot]]`."""
         slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(slots < 0)
-        if len(self.slots) + len(new) > self.limit:
+        size = self.word_bytes + self.flat.nbytes + sum(len(distinct[i]) for i in new.tolist())
+        if len(self.slots) + len(new) > self.limit or size > self.limit_bytes:
             self._clear()
             new = np.arange(len(distinct))
         if len(new):
             words_ = [distinct[i] for i in new.tolist()]
+            self.word_bytes += sum(map(len, words_))
             flat, starts, lengths = self.encode(words_)
             slots[new] = np.arange(len(new)) + len(self.starts)
             self.slots.update(zip(words_, slots[new].tolist(), strict=True))
