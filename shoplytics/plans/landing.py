@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplytics.plans.cleaning import clean_customers, clean_products, clean_purchases
-from shoplytics.plans.customers import lifetime_value_exact
+from shoplytics.plans.customers import lifetime_value
 from shoplytics.operators.pairs import pairs_within_groups
 from shoplytics.plans.recommend import basket_items, pair_counts_from_items
+from shoplytics.plans.sales import sold_lines
 from shoplytics.sources.landed import bad_lines, file_date, parse_landed
 from shoplytics.sources.storage import VersionedStore, cut_lineage
 from shoplytics.sources.tables import CUSTOMERS, PRODUCTS, PURCHASES, conform
@@ -113,6 +114,11 @@ def incremental_purchase_load(
     return store.read_all("rows", PURCHASES)
 
 
+def with_landed_purchases(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """The purchase history and the rows of all landed files, without storing them."""
+    return conform(history, PURCHASES).unionByName(conform(parse_purchase_files(lines), PURCHASES))
+
+
 def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
     cond = None
@@ -138,24 +144,23 @@ def lifetime_value_incremental(
     """Lifetime value kept up to date as landed purchase files arrive.
 
     The store holds the distinct purchase rows seen so far, clustered by date,
-    and the revenue that each run added. New rows are compared only with stored
-    rows of their own dates (NULLs equal); those not seen before are valued, and
-    the sum over all runs equals a full recomputation over history plus files.
+    and the units that each run added for a customer and product. New rows are
+    compared only with stored rows of their own dates (NULLs equal), and those not
+    seen before add to the units. Prices and names are taken when the result is
+    read, so it equals a full recomputation also after they have changed.
     """
     spark = history.sparkSession
     store = VersionedStore(spark, store_path)
     parsed = parse_purchase_files(lines)
-    cat = clean_products(products)
-    people = clean_customers(customers)
     cols = [f.name for f in PURCHASES.fields]
 
-    def revenue_of(distinct_rows):
-        filled = distinct_rows.withColumn("quantity", F.coalesce("quantity", F.lit(0)))
-        return lifetime_value_exact(filled, cat, people)
+    def units_of(distinct_rows):
+        known = sold_lines(distinct_rows).filter("customer_id is not null and product_id is not null")
+        return known.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("quantity"))
 
     def initial():
         rows = cut_lineage(conform(history, PURCHASES).distinct(), "purchase-rows")
-        return {"rows": _clustered(rows, "purchase_date"), "revenue": revenue_of(rows)}
+        return {"rows": _clustered(rows, "purchase_date"), "units": units_of(rows)}
 
     def step(rows):
         landed = conform(rows, PURCHASES).distinct()
@@ -164,15 +169,13 @@ def lifetime_value_incremental(
         on_dates = F.col("purchase_date").isNull() | F.col("purchase_date").isin(dates)
         seen = store.read_all("rows", PURCHASES).filter(on_dates)
         fresh = cut_lineage(_null_safe_anti(landed, seen, cols), "purchase-rows")
-        return {"rows": _clustered(fresh, "purchase_date"), "revenue": revenue_of(fresh)}
+        return {"rows": _clustered(fresh, "purchase_date"), "units": units_of(fresh)}
 
     apply_landed_files(store, parsed, initial, step)
-    revenue = store.read_all("revenue", store.read("revenue", 0).schema)
-    return (
-        revenue.groupBy("customer_id", "name")
-        .agg(F.sum("revenue").alias("revenue"))
-        .select("customer_id", "name", F.col("revenue").cast("double").alias("revenue_generated"))
-    )
+    units = store.read_all("units", "customer_id bigint, product_id bigint, quantity bigint")
+    totals = units.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    lines_ = totals.withColumn("purchase_id", F.lit(None).cast("bigint"))
+    return lifetime_value(lines_, clean_products(products), clean_customers(customers))
 
 
 def pair_counts_incremental(history: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
@@ -232,42 +235,59 @@ def _latest_lines(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return latest.filter(F.col(key).isNotNull()).select(key, "_row.*", "_landed")
 
 
+def key_changes(rows: DataFrame, key: str) -> DataFrame:
+    """The latest line of each key in parsed landed `rows`, with the time it landed."""
+    columns = [c for c in rows.columns if c not in ("file_name", "line_no", key)]
+    return _latest_lines(rows.withColumn("_landed", _landed_order()), key, columns)
+
+
+def with_changes(table: DataFrame, changes: DataFrame, key: str, fills: dict) -> DataFrame:
+    """`table` with all rows of each changed key replaced by its latest line; new keys are added.
+
+    Keys without a line keep all their rows. NULLs in a line overwrite, then `fills`
+    replace NULLs of the named columns.
+    """
+    columns = [c for c in table.columns if c != key]
+    latest = _latest_lines(changes, key, columns).drop("_landed").fillna(fills)
+    return table.join(latest.select(key), key, "left_anti").unionByName(latest)
+
+
 def _upsert_job(
     current: DataFrame, parsed: DataFrame, key: str, fills: dict, store_path: str
 ) -> DataFrame:
-    """Replace every row of each landed key by its latest line; insert new keys.
+    """Keep a table up to date with landed lines; see `with_changes`.
 
     The store holds the table as it was and, for each run, the latest line of
     each key in the new files with the time it landed. Reading merges them, so a
-    run never rewrites the table and files may arrive in any order. Keys without
-    a line keep all their rows. NULLs in a line overwrite, then `fills` replace
-    NULLs of the named columns.
+    run never rewrites the table and files may arrive in any order.
     """
     store = VersionedStore(current.sparkSession, store_path)
-    columns = [c for c in current.columns if c != key]
 
     def changes(rows):
-        return {"changes": _latest_lines(rows.withColumn("_landed", _landed_order()), key, columns)}
+        return {"changes": key_changes(rows, key)}
 
     apply_landed_files(store, parsed, lambda: {"table": current, **changes(parsed.limit(0))}, changes)
     stored = store.read_all("changes", store.read("changes", 0).schema)
-    latest = _latest_lines(stored, key, columns).drop("_landed").fillna(fills)
-    kept = store.read("table", 0).join(latest.select(key), key, "left_anti")
-    return kept.unionByName(latest)
+    return with_changes(store.read("table", 0), stored, key, fills)
+
+
+#: What NULLs of an upserted line become.
+CUSTOMER_FILLS = {"age": -1}
+PRODUCT_FILLS = {"price": 0}
 
 
 def customer_upsert(customers: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
     """Merge landed customer lines into the cleaned customer table (missing age → -1)."""
     parsed = parse_customer_files(lines)
     table = conform(clean_customers(customers), CUSTOMERS)
-    return _upsert_job(table, parsed, "customer_id", {"age": -1}, store_path)
+    return _upsert_job(table, parsed, "customer_id", CUSTOMER_FILLS, store_path)
 
 
 def product_price_upsert(products: DataFrame, lines: DataFrame, store_path: str) -> DataFrame:
     """Merge landed product lines into the cleaned catalog (missing price → 0.00)."""
     parsed = parse_product_files(lines)
     table = conform(clean_products(products), PRODUCTS)
-    return _upsert_job(table, parsed, "product_id", {"price": 0}, store_path)
+    return _upsert_job(table, parsed, "product_id", PRODUCT_FILLS, store_path)
 
 
 _ATTRS = ["name", "age", "city", "signup_date"]
@@ -452,7 +472,7 @@ SELECT customer_id, version, name, age, city, signup_date, valid_from,
          AND version = max(version) OVER (PARTITION BY customer_id) AS is_current
 FROM versions"""
 
-_LOADED_PURCHASES = f"""WITH {LANDED_SQL},
+LOADED_PURCHASES_SQL = f"""WITH {LANDED_SQL},
 loaded AS (
   SELECT purchase_id, customer_id, product_id, purchase_date, quantity FROM purchases
   UNION ALL
@@ -471,13 +491,13 @@ cc AS (
   FROM (SELECT DISTINCT * FROM customers)
 )"""
 
-LIFETIME_VALUE_INCREMENTAL_SQL = f"""{_LOADED_PURCHASES}
+LIFETIME_VALUE_INCREMENTAL_SQL = f"""{LOADED_PURCHASES_SQL}
 SELECT c.customer_id, c.name, CAST(sum(p.price * l.quantity) AS DOUBLE) AS revenue_generated
 FROM lp l JOIN cp p ON l.product_id = p.product_id JOIN cc c ON l.customer_id = c.customer_id
 WHERE l.quantity > 0
 GROUP BY c.customer_id, c.name"""
 
-PAIR_COUNTS_INCREMENTAL_SQL = f"""{_LOADED_PURCHASES},
+PAIR_COUNTS_INCREMENTAL_SQL = f"""{LOADED_PURCHASES_SQL},
 items AS (
   SELECT DISTINCT purchase_id, product_id FROM lp
   WHERE quantity > 0 AND purchase_id IS NOT NULL AND product_id IS NOT NULL

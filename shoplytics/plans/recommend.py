@@ -80,12 +80,10 @@ def owned_products(purchases: DataFrame) -> DataFrame:
     return purchases.select("customer_id", "product_id").distinct()
 
 
-def basket_recommendations(
-    purchases: DataFrame, products: DataFrame, top_k: int = 5
-) -> DataFrame:
-    """Products related to ones a customer owns, minus those already owned.
+def unowned_related(purchases: DataFrame, top_k: int = 5) -> DataFrame:
+    """(customer_id, recommended_product, pair_count) once for each owned product that leads there.
 
-    A product reached through several owned products appears once per path.
+    Products that the customer owns are left out.
     """
     owned = owned_products(purchases)
     related = related_products(purchases, top_k)
@@ -95,12 +93,22 @@ def basket_recommendations(
     owned_keys = owned.select(
         F.col("customer_id").alias("_c"), F.col("product_id").alias("_p")
     )
-    fresh = candidates.join(
+    return candidates.join(
         owned_keys,
         (candidates["customer_id"] == owned_keys["_c"])
         & (candidates["recommended_product"] == owned_keys["_p"]),
         "left_anti",
     )
+
+
+def basket_recommendations(
+    purchases: DataFrame, products: DataFrame, top_k: int = 5
+) -> DataFrame:
+    """Products related to ones a customer owns, minus those already owned.
+
+    A product reached through several owned products appears once per path.
+    """
+    fresh = unowned_related(purchases, top_k)
     catalog = products.select(
         F.col("product_id").alias("_pid"), "product_name", "category"
     )
@@ -109,6 +117,28 @@ def basket_recommendations(
     )
 
 
+def best_unowned_related(purchases: DataFrame, top_k: int = 5) -> DataFrame:
+    """Each product of `unowned_related` once per customer, with its highest pair count."""
+    fresh = unowned_related(purchases, top_k)
+    return fresh.groupBy("customer_id", "recommended_product").agg(F.max("pair_count").alias("pair_count"))
+
+
+def basket_recommendations_top(purchases: DataFrame, products: DataFrame, top_k: int = 5) -> DataFrame:
+    """Every product that `basket_recommendations` offers a customer once, most often bought together first.
+
+    Name and category come from one catalog row of the product. A customer's list
+    is no longer than the catalog, so its ranking fits one task.
+    """
+    order = Window.partitionBy("customer_id").orderBy(F.desc("pair_count"), "recommended_product")
+    ranked = best_unowned_related(purchases, top_k).withColumn("rank", F.row_number().over(order))
+    catalog = products.groupBy(F.col("product_id").alias("recommended_product")).agg(
+        F.min(F.struct("product_name", "category")).alias("_row")
+    )
+    return ranked.join(catalog, "recommended_product", "left").select(
+        "customer_id", "recommended_product", "_row.product_name", "_row.category", "pair_count", "rank"
+    )
+
+
 def browsed_categories(browsing: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct (customer_id, category) over all views of known products."""
     viewed = browsing.select("customer_id", "product_id").distinct()
@@ -182,7 +212,14 @@ def _list_level(length: Column) -> Column:
 def browsing_recommendations_top(
     browsing: DataFrame, products: DataFrame, purchases: DataFrame, top_n: int = 10
 ) -> DataFrame:
-    """The `top_n` most bought unowned products per (customer, viewed category).
+    """The `top_n` most bought unowned products per (customer, viewed category)."""
+    browsed = browsed_categories(browsing, products)
+    popular = category_popularity(purchases, products)
+    return top_unbought(browsed, popular, bought_pairs(purchases, products), top_n)
+
+
+def top_unbought(browsed: DataFrame, popular: DataFrame, bought: DataFrame, top_n: int) -> DataFrame:
+    """The `top_n` products with the highest `times_bought` per (customer, category) that aren't in `bought`.
 
     Never forms the full viewer × product join. A customer who bought m of a
     category's listed products finds the answer among its first top_n + m. So
@@ -190,18 +227,17 @@ def browsing_recommendations_top(
     and a (customer, category) is joined to the one list that is long enough,
     where the bought products are passed over.
     """
-    popular = cut_lineage(category_popularity(purchases, products).filter(F.col("category").isNotNull()))
+    popular = cut_lineage(popular.filter(F.col("category").isNotNull()))
     order = [
         F.col("times_bought").desc(),
         F.col("product_id").asc(),
         F.col("product_name").asc_nulls_first(),
     ]
-    browsed = browsed_categories(browsing, products).filter(F.col("category").isNotNull())
+    browsed = browsed.filter(F.col("category").isNotNull())
     # A product listed under several names takes several places of its category's list.
     names = popular.groupBy("product_id", "category").agg(F.count("*").alias("_names"))
     removed = (
-        bought_pairs(purchases, products)
-        .join(names, "product_id")
+        bought.join(names, "product_id")
         .groupBy("customer_id", "category")
         .agg(F.collect_set("product_id").alias("_bought"), F.sum("_names").alias("_m"))
     )
@@ -217,8 +253,8 @@ def browsing_recommendations_top(
     position = F.row_number().over(Window.partitionBy("category").orderBy(*order))
     listed = (
         popular.withColumn("_pos", position)
+        .filter(F.col("_pos") <= 16 * 4**longest)
         .withColumn("_first", _list_level(F.col("_pos")))
-        .filter(F.col("_first") <= longest)
         .withColumn("_level", F.explode(F.sequence(F.col("_first"), F.lit(longest))))
         .groupBy("category", "_level")
         .agg(
@@ -549,3 +585,9 @@ SELECT * FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY product_id
       ORDER BY similarity DESC, common DESC, neighbour_id ASC) AS INTEGER) AS rank
   FROM scored) WHERE rank <= 10"""
+
+BASKET_RECOMMENDATIONS_TOP_PAIRS_SQL = f"""
+SELECT customer_id, recommended_product, max(pair_count) AS pair_count,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY max(pair_count) DESC, recommended_product)
+            AS INTEGER) AS rank
+FROM ({BASKET_RECOMMENDATIONS_SQL}) GROUP BY customer_id, recommended_product"""

@@ -15,22 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.plans import (
     batch_job,
     cleaning,
+    customer_value,
     customers,
+    daily_refresh,
+    dated_prices,
     graphs,
+    journeys,
     landing,
     models,
+    offers,
     quality,
     recommend,
     sales,
+    sales_facts,
+    viewers,
     views,
 )
 from shoplytics.plans.cleaning import CleanTables
 from shoplytics.sources.storage import scratch_dir
+from shoplytics.streaming import deliveries, matches
 from shoplytics.streaming import purchases as stream_purchases
 from shoplytics.streaming import views as stream_views
 from shoplytics.sources.tables import Tables, table_path
 
 AS_OF = "2026-12-31"
+#: The last day on which files landed.
+LAST_LANDED_DAY = "2027-01-09"
+#: Recommenders are tested on purchases after this day.
+BACKTEST_CUTOFF = dt.date(2026, 12, 1)
+#: First and last day of the page views.
+VIEW_DAYS = dt.date(2026, 10, 1), dt.date(2026, 12, 31)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> CleanTables:
@@ -97,6 +111,21 @@ def stratified_basket_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.stratified_basket_sample(_clean(spark, data_dir).purchases, fraction=0.1, seed=42)
 
 
+def sales_at_dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    bought = cleaning.clean_purchases(landing.with_landed_purchases(t.purchases, t.drop_lines))
+    changes = dated_prices.price_changes(landing.parse_product_files(t.drop_lines))
+    return dated_prices.sales_at_dated_prices(bought, cleaning.clean_products(t.products), changes)
+
+
+def sales_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    root = scratch_dir(spark, "sales-facts")
+    return sales_facts.sales_fact_table(
+        c.purchases, c.tables.customers, c.products, f"{root}/sales", f"{root}/invalid"
+    )
+
+
 # Customers
 
 
@@ -183,6 +212,22 @@ def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.basket_recommendations(c.purchases, c.products, top_k=5)
 
 
+def basket_recommendations_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return recommend.basket_recommendations_top(c.purchases, c.products, top_k=5)
+
+
+def customer_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return offers.customer_offers(c.customers, c.products, c.purchases, c.browsing, size=10)
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    products = cleaning.clean_products(t.products)
+    return offers.recommender_backtest(t.purchases, products, t.browsing, cutoff=BACKTEST_CUTOFF)
+
+
 def browsed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return recommend.browsed_categories(c.browsing, c.products)
@@ -273,6 +318,18 @@ def viewed_not_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.viewed_not_bought(c.browsing, c.purchases, as_of=AS_OF, days=14, min_views=3)
 
 
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return journeys.purchase_journeys(c.purchases, c.browsing, days_before=7)
+
+
+def category_viewers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    store = scratch_dir(spark, "daily-viewers")
+    viewers.store_daily_viewers(c.tables.browsing, c.products, *VIEW_DAYS, store)
+    return viewers.category_viewers(spark, store, *VIEW_DAYS)
+
+
 def approx_distinct_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.approx_distinct_viewers(Tables(spark, data_dir).browsing)
 
@@ -398,6 +455,15 @@ def retail_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    tables = {name: t[name] for name in ("customers", "products", "purchases", "browsing")}
+    root = scratch_dir(spark, "daily-refresh")
+    settings = batch_job.JobSettings(as_of=LAST_LANDED_DAY)
+    outputs = batch_job.default_output_paths(f"{root}/output")
+    return daily_refresh.run_daily_refresh(spark, tables, t.drop_lines, f"{root}/store", outputs, settings)
+
+
 # Streams over the view and purchase tables
 
 
@@ -411,6 +477,18 @@ def stream_hourly_product_views(spark: SparkSession, data_dir: str) -> DataFrame
     return stream_views.run_hourly_product_views(views, *_stream_dirs(spark, "hourly-views"))
 
 
+def stream_hourly_product_views_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = Tables(spark, data_dir).view_deliveries
+    landed = scratch_dir(spark, "deliveries")
+    return deliveries.run_delivered_product_views(delivered, landed, *_stream_dirs(spark, "delivered-views"))
+
+
+def stream_purchases_after_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = stream_purchases.purchase_stream(spark, table_path(data_dir, "purchases"))
+    views = stream_views.view_stream(spark, table_path(data_dir, "browsing"))
+    return matches.run_purchases_after_views(lines, views, *_stream_dirs(spark, "matches"))
+
+
 def stream_sliding_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
     views = stream_views.view_stream(spark, table_path(data_dir, "browsing"))
     return stream_views.run_sliding_product_views(views, *_stream_dirs(spark, "sliding-views"))
@@ -455,6 +533,11 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.als_recommendations(_clean(spark, data_dir).purchases, top_n=10)
 
 
+def future_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return customer_value.future_customer_value(c.purchases, c.products, as_of=dt.date(2026, 10, 2), horizon_days=90)
+
+
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return models.category_demand_forecast(c.purchases, c.products, horizon_days=14)

@@ -54,6 +54,7 @@ DROP_LINES = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+VIEW_DELIVERIES = T.StructType([T.StructField("delivery_no", T.LongType()), *BROWSING.fields])
 
 SCHEMAS: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
@@ -61,6 +62,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchases": PURCHASES,
     "browsing": BROWSING,
     "drop_lines": DROP_LINES,
+    "view_deliveries": VIEW_DELIVERIES,
 }
 
 # Microsecond text form of view times in CSV files, e.g. 2027-01-03T08:15:00.123456.
@@ -140,3 +142,7 @@ class Tables:
     @property
     def drop_lines(self) -> DataFrame:
         return self["drop_lines"]
+
+    @property
+    def view_deliveries(self) -> DataFrame:
+        return self["view_deliveries"]

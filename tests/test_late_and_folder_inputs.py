@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.__main__ import main
 from shoplytics.plans import batch_job, landing, models, recommend
-from shoplytics.sources.tables import read_csv_table
+from shoplytics.sources.tables import CUSTOMERS, DROP_LINES, PRODUCTS, PURCHASES, read_csv_table
 from shoplytics import queries
 
 DAYS = ("2027-01-03", "2027-01-05")
@@ -82,6 +82,23 @@ def test_incremental_results_equal_a_single_load(spark, tmp_path, job):
     assert found == [want[job]] * 3
 
 
+def test_lifetime_value_follows_new_prices_and_names(spark, tmp_path):
+    """Revenue loaded before a price or name changed counts at the new price under the new name."""
+    bought = spark.createDataFrame([(1, 1, 7, dt.date(2026, 1, 1), 2)], PURCHASES)
+    head = "purchase_id,customer_id,product_id,purchase_date,quantity"
+    files = {"purchases/dt=2027-01-03/a.csv": [head, "2,1,7,2027-01-03,1"]}
+    landed = spark.createDataFrame([(n, i, x) for n, rows in files.items() for i, x in enumerate(rows, 1)], DROP_LINES)
+
+    def value(lines, name, price):
+        goods = spark.createDataFrame([(7, "P", "c", Decimal(price))], PRODUCTS)
+        people = spark.createDataFrame([(1, name, 29, "X", None)], CUSTOMERS)
+        found = landing.lifetime_value_incremental(bought, lines, goods, people, str(tmp_path / "store"))
+        return [tuple(r) for r in found.collect()]
+
+    assert value(landed.limit(0), "Old", 10) == [(1, "Old", 20.0)]
+    assert value(landed, "New", 30) == [(1, "New", 90.0)]
+
+
 def test_streams_read_tables_of_many_files(spark, sf_tiny, tmp_path):
     for name in ("browsing", "purchases", "products"):
         table = spark.read.parquet(os.path.join(sf_tiny, f"{name}.parquet"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplytics import queries
-from shoplytics.plans import cleaning, customers, landing, quality, recommend, sales, views
+from shoplytics.plans import cleaning, customers, dated_prices, journeys, landing, quality, recommend, sales, views
 
 from compare import assert_same_bag
 
@@ -77,6 +77,8 @@ CASES = {
     "pair_counts_incremental": (queries.pair_counts_incremental, landing.PAIR_COUNTS_INCREMENTAL_SQL),
     "customer_upsert": (queries.customer_upsert, landing.CUSTOMER_UPSERT_SQL),
     "product_price_upsert": (queries.product_price_upsert, landing.PRODUCT_PRICE_UPSERT_SQL),
+    "sales_at_dated_prices": (queries.sales_at_dated_prices, dated_prices.SALES_AT_DATED_PRICES_SQL),
+    "purchase_journeys": (queries.purchase_journeys, journeys.PURCHASE_JOURNEYS_SQL),
     "customer_history_scd2": (queries.customer_history_scd2, landing.CUSTOMER_HISTORY_SCD2_SQL),
 }
 
