@@ -34,6 +34,7 @@ _VERSION = r"(?: licen[sc]e)?(?: version| ?v)? ?"
 NAMES = [
     ("mit", "mit", r"(?:mit|expat)(?: x11)?", "mit"),
     ("apache-2", "apache", r"apache(?: software)?(?: public)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?", "apache 2 0"),
+    ("apache", "apache", r"apache(?: software)?(?!(?: software)?(?: licen[sc]e)?(?: version| v)? ?[12])", "apache"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? 1 1", "apache 1 1"),
     ("gpl-2", "general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?2(?: 0)?", "gpl 2 0(?: only| or later)?"),
     ("gpl-3", "general", r"gnu general public licen[sc]e(?: gpl)?(?: version| v)? ?3(?: 0)?", "gpl 3 0(?: only| or later)?"),
@@ -92,13 +93,46 @@ NAMES = [
     ("ofl-1.1", "sil", r"sil open font licen[sc]e(?: version)?(?: 1 1)?", "ofl 1 1"),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e", "ms pl"),
     ("odbl", "odbl", r"(?:open database licen[sc]e )?odbl", "odbl 1 0"),
+    ("afl-3", "academic", r"academic free licen[sc]e(?: version| v)?(?: ?3(?: 0)?)?", "afl 3 0"),
+    ("apsl-2", "apple", r"apple public source licen[sc]e(?: version)?(?: 2 0)?", "apsl 2 0"),
+    ("beerware", "beerware", r"beerware", "beerware"),
+    ("blueoak", "oak", r"blue oak model licen[sc]e(?: 1 0 0)?", "blueoak 1 0 0"),
+    ("busl-1.1", "business", r"business source licen[sc]e(?: version)?(?: 1 1)?", "busl 1 1"),
+    ("cpal-1", "attribution", r"common public attribution licen[sc]e(?: version)?(?: 1 0)?", "cpal 1 0"),
+    ("ecl-2", "educational", r"educational community licen[sc]e(?: version)?(?: 2 0)?", "ecl 2 0"),
+    ("elastic-2", "elastic", r"elastic licen[sc]e(?: version| v)?(?: ?2(?: 0)?)?", "elastic 2 0"),
+    ("freetype", "freetype", r"freetype(?: project)?", "ftl"),
+    ("ipl-1", "ibm", r"ibm public licen[sc]e(?: version)?(?: 1 0)?", "ipl 1 0"),
+    ("json", "json", r"json licen[sc]e", "json"),
+    ("lppl", "latex", r"latex project public licen[sc]e(?: version)?(?: 1 3[ac]?)?", "lppl 1 [0-3][ac]?"),
+    ("mit-0", "mit", r"mit no attribution", "mit 0"),
+    ("mulan-2", "mulan", r"mulan (?:permissive software licen[sc]e|psl)(?: version| v)?(?: ?2)?", "mulanpsl 2 0"),
+    ("ncsa", "illinois", r"university of illinois(?: ncsa)? open source licen[sc]e", "ncsa"),
+    ("openrail", "openrail", r"(?:creativeml |bigcode |bigscience )?open ?rail(?: m)?", "openrail"),
+    ("openssl", "openssl", r"openssl", "openssl"),
+    ("osl-3", "open", r"open software licen[sc]e(?: version| v)?(?: ?3(?: 0)?)?", "osl 3 0"),
+    ("php", "php", r"php(?: licen[sc]e)?(?: version)?(?: 3 01?)?", "php 3 01?"),
+    ("postgresql", "postgresql", r"postgresql", "postgresql"),
+    ("qpl", "qpl", r"(?:q public licen[sc]e )?qpl", "qpl 1 0"),
+    ("ruby", "ruby", r"ruby", "ruby"),
+    ("sspl-1", "side", r"server side public licen[sc]e(?: version| v)?(?: ?1)?", "sspl 1 0"),
+    ("unicode", "unicode", r"unicode(?: data files)?", "unicode (?:dfs 201[56]|3 0)"),
+    ("upl-1", "universal", r"universal permissive licen[sc]e(?: version| v)?(?: ?1 0)?", "upl 1 0"),
+    ("vim", "vim", r"vim", "vim"),
+    ("w3c", "w3c", r"w3c(?: software(?: notice)?)?(?: and document)?", "w3c"),
+    ("zpl-2.1", "zope", r"zope public licen[sc]e(?: version)?(?: 2 1)?", "zpl 2 1"),
 ]
 
+_TAGGED = r"spdx licen[sc]e identifier"
+_UNDER = (
+    r"(?:licen[sc]ed|released|distributed|available|published|provided|redistributed|covered) under"
+    r"(?: either)?(?: of)?(?: the)?(?: terms of)?(?: the)?"
+)
+
 #: How a name is used, from the most exact statement down: priority and form.
 FORMS = [
-    (9, r"spdx licen[sc]e identifier {tag}"),
-    (7, r"(?:licen[sc]ed|released|distributed|available|published|provided|redistributed|covered) under (?:the )?"
-        r"(?:terms of )?(?:the )?{name}(?: international| unported)?(?: licen[sc]e)?"),
+    (9, _TAGGED + " {tag}"),
+    (7, _UNDER + r" {name}(?: international| unported)?(?: licen[sc]e)?"),
     (6, r"under the terms of (?:the )?{name}(?: licen[sc]e)?"),
     (5, r"(?:the )?{name} licen[sc]e"),
     (4, r"licen[sc]e(?: is)?(?: the)? {name}"),
@@ -109,7 +143,7 @@ SENTENCES = [
     (8, "mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     (8, "isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee"),
     (8, "bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    (9, "bsd-3", "endorse", r"neither the name of .{1,120}? may be used to endorse or promote products"),
+    (9, "bsd-3", "endorse", r"neither the name of (?:(?! neither the name of ).)+? may be used to endorse or promote products"),
     (9, "bsd-4", "advertising", r"all advertising materials mentioning features or use of this software must display"),
     (8, "apache-2", "apache", r"www apache org licen[sc]es licen[sc]e 2 0"),
     (8, "mpl-2", "mozilla", r"mozilla org mpl 2 0"),
@@ -131,7 +165,24 @@ SENTENCES = [
     (5, "public-domain", "domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     (3, "all-rights-reserved", "reserved", r"all rights reserved"),
     (4, "proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
-    (4, "proprietary", "prohibited", r"unauthori[sz]ed (?:copying|reproduction|use) .{1,80}? strictly prohibited"),
+    (
+        4, "proprietary", "prohibited",
+        r"unauthori[sz]ed (?:copying|reproduction|use) (?:(?! unauthori[sz]ed ).)+? strictly prohibited",
+    ),
+    (8, "apache-2", "contributor", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free"),
+    (8, "gpl", "copyleft", r"the gnu general public licen[sc]e is a free copyleft licen[sc]e"),
+    (8, "agpl-3", "affero", r"the gnu affero general public licen[sc]e is a free copyleft licen[sc]e"),
+    (8, "lgpl-3", "incorporates", r"this version of the gnu lesser general public licen[sc]e incorporates the terms"),
+    (8, "epl-2", "agreement", r"the accompanying program is provided under the terms of this eclipse public licen[sc]e"),
+    (8, "artistic", "artistic", r"the intent of this document is to state the conditions under which a package may be copied"),
+    (8, "wtfpl", "fuck", r"do what the fuck you want to public licen[sc]e"),
+    (8, "beerware", "beer", r"you can buy me a beer in return"),
+    (8, "json", "evil", r"the software shall be used for good not evil"),
+    (8, "postgresql", "documentation", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    (8, "ofl-1.1", "font", r"this font software is licen[sc]ed under the sil open font licen[sc]e"),
+    (8, "odbl", "opendatacommons", r"opendatacommons org licen[sc]es odbl"),
+    (8, "bsd-2", "binary", r"redistributions in binary form must reproduce the above copyright notice this list of conditions"),
+    (6, "noncommercial", "commercial", r"for (?:non ?commercial|research) (?:use|purposes) only"),
 ]
 _TOP = 9
 
@@ -175,6 +226,40 @@ def signatures() -> dict[bytes, list[Signature]]:
     return by_keyword
 
 
+@dataclass(frozen=True)
+class NamedList:
+    """Several licences named at one place: how the list and each item are found, and what an item may be."""
+
+    priority: int
+    pattern: re.Pattern[bytes]
+    item: re.Pattern[bytes]
+    names: list[tuple[str, re.Pattern[bytes]]]
+
+    def detect(self, spaced: bytes, word_at: np.ndarray) -> Iterable[Detection]:
+        for listed in self.pattern.finditer(spaced):
+            for item in self.item.finditer(spaced, listed.start("list") - 1, listed.end() + 1):
+                start, end = int(word_at[item.start()]), int(word_at[item.end()])
+                for label, name in self.names:
+                    if name.fullmatch(item[0]):
+                        yield Detection(start, end, self.priority, label)
+
+
+@lru_cache(maxsize=1)
+def named_lists() -> list[NamedList]:
+    """Identifier expressions ("MIT OR Apache-2.0") and lists in running text ("the BSD, MIT and GPL licences")."""
+    made = []
+    for priority, opening, column, item in (
+        (9, _TAGGED, 3, "(?:{})"), (7, _UNDER, 2, "(?:the )?(?:{})(?: licen[sc]es?)?")
+    ):
+        # Longer patterns first, so that a version is read together with its name.
+        either = item.format("|".join(sorted((row[column] for row in NAMES), key=len, reverse=True)))
+        listed = f"(?<= ){opening} (?P<list>{either}(?:(?: and| or| with)* {either})+)(?= )"
+        names = [(row[0], re.compile(item.format(row[column]).encode())) for row in NAMES]
+        single = re.compile(f"(?<= ){either}(?= )".encode())
+        made.append(NamedList(priority, re.compile(listed.encode()), single, names))
+    return made
+
+
 @lru_cache(maxsize=1)
 def _gate() -> re.Pattern[bytes]:
     """Finds whether a lower-cased text has any rule's keyword as a word."""
@@ -209,6 +294,9 @@ def detect(spaced: bytes) -> list[Detection]:
                 for match in rule.pattern.finditer(spaced):
                     start, end = int(before[match.start()]) - 1, int(before[match.end()]) - 1
                     found.append(Detection(start, end, rule.priority, rule.label))
+    if b" under " in spaced or b" spdx " in spaced:
+        for named in named_lists():
+            found += named.detect(spaced, before - 1)
     return without_contained(found)
 
 
@@ -230,7 +318,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     0, null without any) and `base_labels`; and `labels`, which adds those of the
     rules. Both lists are distinct, sorted and comma-joined. `score` is the highest
     priority found over the highest there is, 0 without a detection. Null and
-    empty texts have no words.
+    empty texts have no words. Repeated rows each get a row, other columns of
+    `docs` are not read, and an empty table gives an empty result.
     """
 
     def compute(block: TextBlock) -> list:

@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import lru_cache
+from ipaddress import ip_address
 from math import isqrt
 
 import numpy as np
@@ -24,15 +25,19 @@ from shoplytics.llm.textblocks import TextBlock, byte_class, map_texts
 
 ROUNDS = 8
 KINDS = ("secret", "email", "iban", "address", "date", "phone", "ssn", "card")
-#: Bytes of which every candidate has one: digits, `:`, `=` and `@`.
+#: Bytes of which every candidate has one: digits, `:`, `=` and `@`. Tokens without a name in front need a digit.
 _TRIGGER = byte_class((0x30, 0x3A), (0x3D, 0x3D), (0x40, 0x40))
 _FIND = re.compile(
     r"""
       (?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])
-        |(?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[0-9A-Za-z_+/-]{8,}))
+        |(?=[A-Za-z_-]*[0-9])(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-)[0-9A-Za-z_-]{16,}
+        |(?=[A-Za-z_-]*[0-9])eyJ[0-9A-Za-z_-]{8,}\.[0-9A-Za-z_-]{8,}\.[0-9A-Za-z_-]{8,}
+        |(?i:bearer)[ ](?=[A-Za-z._~+/-]*[0-9])[0-9A-Za-z._~+/-]{16,}
+        |(?i:password|passwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[^\s"'<>&,;]{7,}[^\s"'<>&,;.:)\]}]))
     | (?P<email>(?<![0-9A-Za-z._%+-])[0-9A-Za-z_%+-][0-9A-Za-z._%+-]{0,80}@[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*\.[A-Za-z]{2,})
     | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))
-    | (?P<address>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
+    | (?P<address>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])
+        |(?<![0-9A-Za-z:.])(?=[A-Fa-f:]*[0-9])[0-9A-Fa-f]{3,4}:[0-9A-Fa-f:]{1,34}[0-9A-Fa-f](?![0-9A-Za-z:]|\.[0-9]))
     | (?P<date>(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}(?P<mark>[./])[0-9]{1,2}(?P=mark)[0-9]{4})(?![0-9]|[./-][0-9]))
     | (?P<ssn>(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9]))
     | (?P<phone>(?<![0-9])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}
@@ -45,8 +50,16 @@ _FIND = re.compile(
 _CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
 #: For each digit character the digits of its double, added up.
 _DOUBLED = bytes(sum(divmod(2 * max(0, c - 48), 10)) if c < 58 else 0 for c in range(256))
+#: What stays in front of a secret: a known start of such tokens, or a name and what assigns it.
+_TOKEN_START = re.compile(r"AKIA|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-|eyJ|(?i:bearer) ")
+#: Country codes of phone numbers: 1 and 7, these, and otherwise three digits.
+_TWO_DIGIT_COUNTRIES = (
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+    "81 82 84 86 90 91 92 93 94 95 98"
+).split()
 _ASSIGNED = re.compile(r"""(.*?[=:]\s{0,3}["']?)(.*)""", re.DOTALL)
-_FIRST, _LAST = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+#: First and last year of dates that are replaced.
+_YEARS = 1900, 2099
 
 
 class Feistel:
@@ -95,7 +108,8 @@ def _iban_check(country: str, account: str) -> str:
 @lru_cache(maxsize=1)
 def _late_days() -> list[int]:
     """The dates whose day can't be read as a month."""
-    return [n for n in range(_FIRST, _LAST + 1) if dt.date.fromordinal(n).day > 12]
+    first, last = dt.date(_YEARS[0], 1, 1), dt.date(_YEARS[1], 12, 31)
+    return [n for n in range(first.toordinal(), last.toordinal() + 1) if dt.date.fromordinal(n).day > 12]
 
 
 class Pseudonymiser:
@@ -132,9 +146,8 @@ class Pseudonymiser:
         return "".join(next(rest) if c.isalnum() else c for c in pattern)
 
     def secret(self, value: str) -> str | None:
-        if value.startswith("AKIA"):
-            return "AKIA" + self._characters(value[4:], "secret")
-        name, own = _ASSIGNED.fullmatch(value).groups()
+        start = _TOKEN_START.match(value)
+        name, own = (start[0], value[start.end() :]) if start else _ASSIGNED.fullmatch(value).groups()
         return name + self._characters(own, "secret")
 
     def email(self, value: str) -> str | None:
@@ -151,44 +164,57 @@ class Pseudonymiser:
         return None
 
     def address(self, value: str) -> str | None:
-        parts = [int(p) for p in value.split(".")]
-        if max(parts) > 255:
+        try:
+            plain = ip_address(value if ":" in value else ".".join(str(int(p)) for p in value.split(".")))
+        except ValueError:
             return None
-        number = self.feistel.permute(int.from_bytes(bytes(parts), "big"), 1 << 32, "address")
-        return ".".join(map(str, number.to_bytes(4, "big")))
+        moved = self.feistel.permute(int(plain), 1 << plain.max_prefixlen, "address")
+        return str(type(plain)(moved))
+
+    def _moved_date(self, date: dt.date) -> dt.date:
+        """The date's pseudonym. Days up to the 12th stay among themselves.
+
+        So a date whose day can be told from its month keeps that, and a date reads the
+        same way round before and after.
+        """
+        if date.day <= 12:
+            at = (date.year - _YEARS[0]) * 144 + date.month * 12 + date.day - 13
+            at = self.feistel.permute(at, (_YEARS[1] - _YEARS[0] + 1) * 144, "early date")
+            return dt.date(_YEARS[0] + at // 144, at // 12 % 12 + 1, at % 12 + 1)
+        days = _late_days()
+        at = bisect_left(days, date.toordinal())
+        return dt.date.fromordinal(days[self.feistel.permute(at, len(days), "late date")])
 
     def date(self, value: str) -> str | None:
+        """The same pseudonym for a date in every format: with dots the day comes first, with strokes the
+        month, unless only the other order is a date."""
         first, second, third = map(int, re.findall(r"[0-9]+", value))
+        iso = value[4] == "-"
+        day_first = not iso and (first > 12 or ("." in value and second <= 12))
+        year, month, day = (first, second, third) if iso else (third, second, first) if day_first else (third, first, second)
+        if not _YEARS[0] <= year <= _YEARS[1]:
+            return None
         try:
-            if value[4] == "-":
-                at = dt.date(first, second, third).toordinal() - _FIRST
-                if not 0 <= at <= _LAST - _FIRST:
-                    return None
-                return dt.date.fromordinal(self.feistel.permute(at, _LAST - _FIRST + 1, "date") + _FIRST).isoformat()
-            mark = re.search(r"[./]", value)[0]
-            if not 1900 <= third <= 2099:
-                return None
-            if 1 <= first <= 12 and 1 <= second <= 12:
-                at = self.feistel.permute((third - 1900) * 144 + first * 12 + second - 13, 200 * 144, "early date")
-                year, first, second = 1900 + at // 144, at // 12 % 12 + 1, at % 12 + 1
-            else:
-                day_first = first > 12
-                day, month = (first, second) if day_first else (second, first)
-                days = _late_days()
-                at = bisect_left(days, dt.date(third, month, day).toordinal())
-                moved = dt.date.fromordinal(days[self.feistel.permute(at, len(days), "late date")])
-                year, (first, second) = moved.year, (moved.day, moved.month) if day_first else (moved.month, moved.day)
+            moved = self._moved_date(dt.date(year, month, day))
         except ValueError:
             return None
+        if iso:
+            return moved.isoformat()
+        mark = "." if "." in value else "/"
         width = 2 if re.match(r"[0-9]{2}[./][0-9]{2}[./]", value) else 1
-        return f"{first:0{width}d}{mark}{second:0{width}d}{mark}{year}"
+        first, second = (moved.day, moved.month) if day_first else (moved.month, moved.day)
+        return f"{first:0{width}d}{mark}{second:0{width}d}{mark}{moved.year}"
 
     def phone(self, value: str) -> str | None:
-        country = re.match(r"\+[0-9]{1,3}(?=[ .(-])|\+[0-9]{2}|", value)[0]
-        own = value[len(country) :]
-        if not 7 <= sum(map(str.isdigit, own)) <= 14:
+        """Permutes the digits after the country's code, however they are grouped."""
+        digits = re.sub(r"[^0-9]", "", value)
+        code = ""
+        if value[0] == "+":
+            code = digits[: 1 if digits[0] in "17" else 2 if digits[:2] in _TWO_DIGIT_COUNTRIES else 3]
+        own = digits[len(code) :]
+        if not 7 <= len(own) <= 14:
             return None
-        return country + self._refill(own, self._characters(re.sub(r"[^0-9]", "", own), "phone"))
+        return self._refill(value, code + self._characters(own, "phone"))
 
     def ssn(self, value: str) -> str | None:
         if value[:3] in ("000", "666") or value[0] == "9" or value[4:6] == "00" or value[7:] == "0000":
@@ -232,12 +258,15 @@ def pseudonymise(
 ) -> DataFrame:
     """Each row's text with pseudonyms for its personal data, and `n_<kind>` counts of what was replaced.
 
-    Columns named in `carry` follow unchanged.
+    Columns named in `carry` follow unchanged; none of them may be named like a count.
+    Repeated rows each get a row, and an empty table gives an empty result.
 
-    Texts keep their length but for addresses and dates, whose numbers vary in
-    width. A null text stays null with zero counts. The key is the only secret:
-    whoever holds it can restore the values, except where digits beside a value
-    form another valid one with its pseudonym.
+    A phone number, date or address has one pseudonym in all its spellings. Texts keep
+    their length but for addresses and dates, whose numbers vary in width. A null text
+    stays null with zero counts. The key is the only secret: whoever holds it can
+    restore the values (IPv6 addresses in their shortest spelling, some dates with
+    leading zeros that they lacked), except where digits
+    beside a value form another valid one with its pseudonym.
     """
 
     def compute(block: TextBlock) -> list:

@@ -9,6 +9,8 @@ names, and the pseudonym key from the session setting `spark.shoplytics.key`.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +54,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def _key_of_this_process() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key that links pseudonyms across runs; set a secret one before sharing results."""
-    return spark.conf.get("spark.shoplytics.key", "not a secret: set spark.shoplytics.key").encode()
+    """The key from the session setting `spark.shoplytics.key`.
+
+    It links pseudonyms across runs and restores their values. Without the setting, a
+    random key links them within this process, and nobody can restore them later.
+    """
+    return (spark.conf.get("spark.shoplytics.key", None) or _key_of_this_process()).encode()
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from shoplytics.sources.storage import list_dirs, shared_root
 
 
 def test_stages_keep_what_they_should(spark):
@@ -37,3 +38,26 @@ def test_texts_in_no_language_of_the_corpus_go(spark):
     rows = [(1, "the language of the corpus", "en"), (2, "Η γλώσσα είναι ένα σύστημα", None), (3, "the corpus", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 3]
+
+
+def test_columns_named_like_results_stay(spark):
+    """Extra columns named like those that operators add, or like the stages' own."""
+    extra = ["n_date", "_number", "_row", "_place", "fingerprint", "lang_pred", "kept", "score", "component_id"]
+    prose = " ".join(f"the {a}{b} of" for a in "bcdfghj" for b in ("and", "ore", "ing", "est"))
+    row = (1, f"{prose} 1990-02-28", "en", *extra)
+    docs = spark.createDataFrame([row], ["doc_id", "text", "lang", *extra])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "lang", *extra]
+        assert [tuple(r)[2:] for r in docs.collect()] == [row[2:]]
+
+
+def test_run_leaves_only_its_last_table(spark, tmp_path):
+    """Each stage's table goes once the next is written."""
+    prose = " ".join(f"the {a}{b} of" for a in "bcdfghj" for b in ("and", "ore", "ing", "est"))
+    rows = [(i, f"{prose} {w}", "en") for i, w in enumerate(("one", "two", "three"))]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() >= 1
+    left = {d.split("-")[0] for d in list_dirs(spark, f"{shared_root(spark)}/shoplytics")}
+    assert "packing" in left and not left & {name for name, _ in corpus_pipeline.STAGES[:-1]}

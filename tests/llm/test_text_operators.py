@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -33,6 +34,7 @@ from shoplytics.llm import (
     simhash,
 )
 from shoplytics.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_file
+from shoplytics.llm.textblocks import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [
@@ -135,11 +137,12 @@ def test_piece_ids_and_text(docs, empty):
         assert codec.encode_one(("▁" + text).replace(" ", "▁")) == library.encode(text)
 
 
-def test_packing_holds_every_id_once(docs, empty):
+@pytest.mark.parametrize("added_tokens", [True, False])
+def test_packing_holds_every_id_once(docs, empty, added_tokens):
     path, capacity = tokenizer_file(BYTE_TOKENIZER), 64
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    rows = packing.pack_documents(docs, path, capacity=capacity).collect()
+    plain.encode_special_tokens = not added_tokens
+    rows = packing.pack_documents(docs, path, capacity=capacity, added_tokens=added_tokens).collect()
     ids = {r.doc_id: [*plain.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
     for r in rows:
         piece = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
@@ -153,6 +156,29 @@ def test_packing_holds_every_id_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_word_cache_stays_within_its_bytes():
+    """Words of a script without spaces are long and rarely repeat."""
+    tokenizer = packing.ByteTokenizer(tokenizer_file(BYTE_TOKENIZER))
+    cache, rng = tokenizer.caches[True], random.Random(6)
+    cache.limit_bytes = 1 << 16
+    for _ in range(30):
+        texts = pa.array(["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(400)) for _ in range(10)])
+        for block in text_blocks(texts):
+            tokenizer.encode_block(block, added_tokens=True)
+        assert cache.word_bytes + cache.flat.nbytes < 2 << 16
+
+
+def test_ids_match_the_library_on_mixed_scripts():
+    path = tokenizer_file(BYTE_TOKENIZER)
+    tokenizer, library, rng = packing.ByteTokenizer(path), Tokenizer.from_file(path), random.Random(7)
+    parts = ["a", "b ", "é", " ", "  ", "\n", "\u00a0", "\u3000", "\u2009", "Привет", "好的", "。", "2.", "'s", "<|endoftext|>", "<|endof", "🤖", "\u0085"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    for block in text_blocks(pa.array(texts)):
+        ids, edges = tokenizer.encode_block(block, added_tokens=True)
+        for i, want in enumerate(library.encode_batch(texts[block.first : block.first + block.n], add_special_tokens=False)):
+            assert ids[edges[i] : edges[i + 1]].tolist() == want.ids
+
+
 def test_shortest_pack_first_places_everything():
     rng = random.Random(2)
     for _ in range(50):
@@ -205,6 +231,58 @@ def test_values_beside_other_numbers_and_long_ones_are_replaced(before, value, a
     assert pseudonyms.Pseudonymiser(b"k", restore=True).replace(new)[0] == text
 
 
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["+1 212 555 0142", "+12125550142", "+1 (212) 555-0142"],
+        ["+49 30 1234567", "+49301234567", "+49-30-1234567"],
+        ["1990-02-28", "28.02.1990", "28.2.1990", "02/28/1990", "28/02/1990"],
+        ["1990-02-03", "03.02.1990", "02/03/1990", "2/3/1990"],
+        ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334"],
+    ],
+)
+def test_one_value_has_one_pseudonym_in_every_spelling(spellings):
+    """All spellings lead to the same value, and each restores to its own, but for leading zeros."""
+    there, back = pseudonyms.Pseudonymiser(b"k"), pseudonyms.Pseudonymiser(b"k", restore=True)
+    plain = set()
+    for value in spellings:
+        new, found = there.replace(f"on {value} it")
+        assert sum(found) == 1 and value not in new
+        own = new[3:-3]
+        if ":" not in value:
+            restored = back.replace(new)[0]
+            assert f"on {value} it" in (restored, re.sub(r"\b0", "", restored))
+        numbers = [int(n) for n in re.findall("[0-9]+", own)]
+        if "-" in value[4:5]:
+            plain.add(tuple(numbers))
+        elif re.search("[./]", value):
+            day_first = "." in value or int(value.split("/")[0]) > 12
+            plain.add((numbers[2], *(numbers[1::-1] if day_first else numbers[:2])))
+        else:
+            plain.add(own if ":" in own else re.sub("[^0-9]", "", own))
+    assert len(plain) == 1
+
+
+@pytest.mark.parametrize(
+    ("before", "value"),
+    [
+        ("password=", "p@ssw0rd!x"),
+        ("ghp_", "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5P6q7R8"),
+        ("Authorization: Bearer ", "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTYifQ.abcDEF123456_-xyz"),
+        ("host ", "2001:db8::8a2e:370:7334"),
+    ],
+)
+def test_tokens_and_long_addresses_are_replaced(before, value):
+    new, found = pseudonyms.Pseudonymiser(b"k").replace(f"{before}{value} end")
+    assert sum(found) == 1 and value not in new and new.startswith(before) and new.endswith(" end")
+    assert pseudonyms.Pseudonymiser(b"k", restore=True).replace(new)[0] == f"{before}{value} end"
+
+
+def test_clock_times_and_scoped_names_stay():
+    for text in ("at 12:30:45 or 08:15", "std::sort and a::b", "fade::bead", "ratio 100:1", "v1.2.3.4.5"):
+        assert pseudonyms.Pseudonymiser(b"k").replace(text)[0] == text
+
+
 def test_texts_without_digits_still_have_their_secrets_replaced(spark):
     row = spark.createDataFrame([(1, "password=correcthorse")], "doc_id long, text string")
     assert pseudonyms.pseudonymise(row, b"k").first().text != "password=correcthorse"
@@ -239,6 +317,25 @@ def test_a_keyword_that_begins_a_text_counts_whatever_text_is_before_it(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2 mit"),
+        ("SPDX-License-Identifier: Apache-2.0 AND BSD-3-Clause", "apache-2 bsd-3"),
+        ("dual licensed under MIT and GPL-2.0", "gpl-2 mit"),
+        ("Licensed under the MIT or Apache License 2.0", "apache-2 mit"),
+        ("licensed under the Apache License", "apache"),
+        ("licensed under the Apache License, Version 2.0", "apache-2"),
+        ("released under the BSD, MIT and ISC licenses", "bsd isc mit"),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC", "apache-2 isc mit"),
+        (f"Neither the name of {'a very long company name ' * 20} may be used to endorse or promote products", "bsd-3"),
+    ],
+)
+def test_all_licences_of_a_list(text, labels):
+    spaced = " ".join(["", *re.findall("[0-9a-z]+", text.lower()), ""])
+    assert " ".join(sorted({d.label for d in licenses.detect(spaced.encode())})) == labels
+
+
 def test_short_licence_names():
     named = {
         "Licensed under the GPL version 2": "gpl-2", "released under the GNU GPL v3": "gpl-3", "license: GPL-3.0": "gpl-3",
