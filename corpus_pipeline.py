@@ -3,7 +3,9 @@
 Five stages run one after another, each over all that the one before kept:
 texts without letters or in no language of the corpus go, then texts that fail the
 quality rules; one document of each group of near copies stays; personal data gets
-pseudonyms; and what is left is packed into training sequences.
+pseudonyms; and what is left is packed into training sequences. All columns of the
+table are kept up to the last stage, whatever their names, and so are repeated rows that
+the near-copy stage doesn't see as copies. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm import language, packing, pseudonyms, quality_rules, simhash
 from shoplytics.llm.queries import BYTE_TOKENIZER, pseudonym_key, tokenizer_file
-from shoplytics.sources.storage import cut_lineage
+from shoplytics.sources.storage import cut_lineage, drop_cut
 
 
 def _whole(docs: DataFrame) -> DataFrame:
@@ -31,16 +33,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the current quality policy."""
+    """Keep documents that pass the current quality policy; null and empty texts don't."""
     return quality_rules.judged(_whole(docs), carry=["_row"]).filter("kept").select("_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest id, null ids last.
 
-    Ids may repeat or be null, so rows are told apart by a number of their own.
+    Ids may repeat or be null, so rows are told apart by a number of their own. Null and
+    empty texts are copies of each other.
     """
-    numbered = cut_lineage(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    whole = _whole(docs).withColumn("_number", F.monotonically_increasing_id())
+    numbered = cut_lineage(whole, "numbered-documents")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_number").alias("number"))
     groups = simhash.near_duplicates(
         numbered.select(place.alias("_place"), "text"), shingle_words=3, max_bits=2, id_col="_place"
@@ -48,18 +52,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = groups.filter(F.col("_place.number") == F.col("component_id.number")).select(
         F.col("_place.number").alias("_number")
     )
-    return numbered.join(first, "_number", "left_semi").select(docs.columns)
+    return numbered.join(first, "_number", "left_semi").select("_row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data."""
-    carried = [c for c in docs.columns if c not in ("doc_id", "text")]
-    replaced = pseudonyms.pseudonymise(docs, pseudonym_key(spark), carry=carried)
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Put pseudonyms in the place of personal data. Null texts stay null, and all rows stay."""
+    others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+    replaced = pseudonyms.pseudonymise(others, pseudonym_key(spark), carry=["_row"])
+    made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return replaced.select(*[made.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences of 2,048 tokens."""
+    """Pack the documents into training sequences of 2,048 tokens; null and empty texts are an end mark."""
     return packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER))
 
 
@@ -73,8 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table in `sf_dir`; each result is written before the next reads it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the `documents` table in `sf_dir`.
+
+    Each result is written before the next stage reads it, and removed once that stage is done.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir), name)
+        if before is not None:
+            drop_cut(before)
+        before = docs
     return docs
