@@ -8,7 +8,8 @@ distance, so copying the points at most r beyond a boundary to the near side
 brings every close pair together in some leaf, and nothing is missed.
 
 The top of the tree is built from a bounded sample and deals the fingerprints
-to shards; each shard grows the rest of the tree over its own points.
+to a bounded number of shards; each shard grows the rest of the tree over its own
+points, however many there are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from shoplytics.sources.storage import cut_lineage
 #: Fingerprints a shard should hold, and how many are sampled for each shard to build the tree.
 SHARD_ROWS = 1 << 15
 SAMPLE_PER_SHARD = 64
+#: Levels of the tree above the shards at most, which bounds the sample to 262,144 fingerprints.
+MOST_LEVELS = 12
 #: Points that a leaf compares with one another.
 LEAF_ROWS = 512
 #: A fingerprint is frequent if more than one row in so many has it.
@@ -172,10 +175,11 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     A shard gives at most one link for each of its fingerprints, never all pairs.
     """
-    levels = max(0, math.ceil(math.log2(max(1, prints.count()) / SHARD_ROWS)))
+    n = prints.count()
+    levels = min(MOST_LEVELS, max(0, math.ceil(math.log2(max(1, n) / SHARD_ROWS))))
     sample = np.zeros(0, np.uint64)
     if levels:
-        modulus = max(1, SHARD_ROWS // SAMPLE_PER_SHARD)
+        modulus = max(1, n // (SAMPLE_PER_SHARD << levels))
         chosen = prints.filter(F.pmod(F.xxhash64("print"), F.lit(modulus)) == 0)
         sample = np.array([r[0] for r in chosen.collect()], np.int64).view(np.uint64)
     tree, leaves = build_tree(sample, levels, max_bits)
