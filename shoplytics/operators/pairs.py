@@ -37,14 +37,29 @@ def pairs_within_groups(
     are ignored. `extra_cols` are carried along on both sides, suffixed with
     `_a` and `_b`.
     """
+    tagged = chunked_groups(items, group_col, item_col, chunk_rows)
+    return pairs_of_chunks(tagged, group_col, item_col, left, right, extra_cols)
+
+
+def chunked_groups(items: DataFrame, group_col: str, item_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The items with the number of chunks of their group, written once for both sides of the join."""
     rows = items.filter(F.col(group_col).isNotNull() & F.col(item_col).isNotNull())
     sizes = rows.groupBy(group_col).agg(F.count("*").alias("_n"))
     tagged = rows.join(sizes, group_col).withColumn(
         "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int")
     )
-    # Both sides of the self-join read the items once from the shared folder
-    # instead of recomputing them (scan, deduplication) per side.
-    tagged = cut_lineage(tagged)
+    return cut_lineage(tagged, "chunked-groups")
+
+
+def pairs_of_chunks(
+    tagged: DataFrame,
+    group_col: str,
+    item_col: str,
+    left: str = "a",
+    right: str = "b",
+    extra_cols: tuple[str, ...] = (),
+) -> DataFrame:
+    """The pairs of `pairs_within_groups`, from the items that `chunked_groups` wrote."""
     lhs = tagged.select(
         group_col,
         F.col(item_col).alias(left),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.operators.pairs import pairs_within_groups, spread_join
+from shoplytics.operators.pairs import chunked_groups, pairs_of_chunks, pairs_within_groups, spread_join
 from shoplytics.operators.ranking import top_k_per_group
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
@@ -370,10 +370,10 @@ def buyer_items(purchases: DataFrame) -> DataFrame:
 
 def product_similarity(purchases: DataFrame, top_k: int = 10) -> DataFrame:
     """Each product's `top_k` neighbours by cosine similarity of their buyer sets."""
-    items = cut_lineage(buyer_items(purchases))
+    items = chunked_groups(buyer_items(purchases), "customer_id", "product_id")
     buyers = items.groupBy("product_id").agg(F.count("*").alias("_b"))
     common = (
-        pairs_within_groups(items, "customer_id", "product_id", left="pa", right="pb")
+        pairs_of_chunks(items, "customer_id", "product_id", left="pa", right="pb")
         .groupBy("pa", "pb")
         .agg(F.count("*").alias("common"))
     )
