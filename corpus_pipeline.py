@@ -23,6 +23,11 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """`docs` with its text beside a column of its own that holds all others."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the corpus has.
 
@@ -43,8 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Ids may repeat or be null, so rows are told apart by a number of their own. Null and
     empty texts are copies of each other.
     """
-    whole = _whole(docs).withColumn("_number", F.monotonically_increasing_id())
-    numbered = cut_lineage(whole, "numbered-documents")
+    numbered = cut_lineage(_apart(docs).withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_number").alias("number"))
     groups = simhash.near_duplicates(
         numbered.select(place.alias("_place"), "text"), shingle_words=3, max_bits=2, id_col="_place"
@@ -52,13 +56,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = groups.filter(F.col("_place.number") == F.col("component_id.number")).select(
         F.col("_place.number").alias("_number")
     )
-    return numbered.join(first, "_number", "left_semi").select("_row.*")
+    kept = numbered.join(first, "_number", "left_semi")
+    return kept.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in the place of personal data. Null texts stay null, and all rows stay."""
-    others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
-    replaced = pseudonyms.pseudonymise(others, pseudonym_key(spark), carry=["_row"])
+    replaced = pseudonyms.pseudonymise(_apart(docs), pseudonym_key(spark), carry=["_row"])
     made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return replaced.select(*[made.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
