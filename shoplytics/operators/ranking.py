@@ -1,4 +1,4 @@
-"""Deterministic ranking: top k per group, global positions and global ranks.
+"""Deterministic ranking: top k per group, global positions, global ranks and running totals.
 
 Ranks over a whole table never use an unpartitioned window, which would move
 every row into one task. Instead the rows are range-partitioned on the full
@@ -93,13 +93,34 @@ def row_number_within_groups(
     return numbered.withColumn(rank_col, rank).drop("_row_pos", "_group_start")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def running_total(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value_col: str, total_col: str = "total"
+) -> DataFrame:
+    """The sum of `value_col` from the group's first row up to each row, for groups of any size.
+
+    `order` must be total within a group. Rows are added up inside range slices; a group
+    that began in an earlier slice starts from what it had reached there.
+    """
+    slices = range_slices(df, [*[F.col(c).asc_nulls_first() for c in group_cols], *order])
+    keys = ["_part", *group_cols]
+    inside = Window.partitionBy(*keys).orderBy("_mono").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = slices.groupBy(*keys).agg(F.sum(value_col).alias("_sum"))
+    begun = sums.withColumn("_before", F.sum("_sum").over(earlier)).filter("_before is not null")
+    # Only a slice's first group can have begun earlier: one row per slice, safe to broadcast.
+    begun = F.broadcast(begun.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "_before"))
+    summed = _null_safe_join(slices.withColumn("_inside", F.sum(value_col).over(inside)), begun, keys, "left")
+    total = F.coalesce("_inside", F.lit(0)) + F.coalesce("_before", F.lit(0))
+    return summed.withColumn(total_col, total).drop("_part", "_mono", "_inside", "_before")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal `cols`, NULL matching NULL; `right` carries them prefixed with `_k_`."""
     cond = None
     for c in cols:
         part = left[c].eqNullSafe(right[f"_k_{c}"])
         cond = part if cond is None else cond & part
-    return left.join(right, cond).drop(*[f"_k_{c}" for c in cols])
+    return left.join(right, cond, how).drop(*[f"_k_{c}" for c in cols])
 
 
 def rank_within_groups(

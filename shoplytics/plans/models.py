@@ -614,3 +614,39 @@ def auc(scored: DataFrame, score: str, label: str) -> float:
     if p == 0 or q == 0:
         return math.nan
     return (stats["s"] - p * (p + 1) / 2) / (p * q)
+
+
+def purchase_propensity_auc(
+    browsing: DataFrame, purchases: DataFrame, products: DataFrame, cutoff: dt.date, last: dt.date
+) -> DataFrame:
+    """Test the propensity model on the purchases after `cutoff`, up to `last`.
+
+    The model sees cleaned views and purchases up to `cutoff` only. Every product that a
+    customer had viewed by then gets a `score`, and `bought` tells whether they bought it
+    later. `auc`, the same in every row, is the share of pairs of a bought and an unbought
+    row in which the bought one scores higher, ties counting half; null without such pairs.
+    """
+    viewed = browsing.dropna(subset=["customer_id", "product_id", "view_timestamp"])
+    viewed = viewed.filter(F.to_date("view_timestamp") <= F.lit(cutoff))
+    buys = sold_lines(purchases).dropna(subset=["customer_id", "product_id", "purchase_date"])
+    first = viewed.agg(F.to_date(F.min("view_timestamp"))).first()[0] or cutoff
+    scored = purchase_propensity_model(
+        viewed,
+        buys.filter(F.col("purchase_date") <= F.lit(cutoff)),
+        products,
+        as_of=cutoff.isoformat(),
+        window_days=(cutoff - first).days + 1,
+    )
+    later = buys.filter((F.col("purchase_date") > F.lit(cutoff)) & (F.col("purchase_date") <= F.lit(last)))
+    later = later.select("customer_id", "product_id", F.lit(True).alias("bought")).distinct()
+    rows = cut_lineage(
+        scored.join(later, ["customer_id", "product_id"], "left").select(
+            "customer_id",
+            "product_id",
+            F.coalesce("bought", F.lit(False)).alias("bought"),
+            F.col("propensity").alias("score"),
+        ),
+        "propensity-test",
+    )
+    share = auc(rows.withColumn("_label", F.col("bought").cast("int")), "score", "_label")
+    return rows.withColumn("auc", F.lit(None if math.isnan(share) else float(share)).cast("double"))

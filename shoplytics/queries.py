@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.plans import (
+    automated_views,
     batch_job,
     cleaning,
     customer_value,
@@ -26,6 +27,7 @@ from shoplytics.plans import (
     offers,
     quality,
     recommend,
+    returns,
     sales,
     sales_facts,
     viewers,
@@ -126,6 +128,11 @@ def sales_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "returns")
+    return returns.sales_net_of_returns(_clean(spark, data_dir).purchases, f"{root}/unmatched")
+
+
 # Customers
 
 
@@ -323,6 +330,13 @@ def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.purchase_journeys(c.purchases, c.browsing, days_before=7)
 
 
+def separate_automated_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "automated-views")
+    return automated_views.separate_automated_views(
+        _clean(spark, data_dir).browsing, f"{root}/automated", f"{root}/kept"
+    )
+
+
 def category_viewers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     store = scratch_dir(spark, "daily-viewers")
@@ -553,6 +567,13 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.purchase_propensity_model(c.browsing, c.purchases, c.products, as_of=AS_OF)
 
 
+def purchase_propensity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean(spark, data_dir)
+    return models.purchase_propensity_auc(
+        c.browsing, c.purchases, c.products, BACKTEST_CUTOFF, dt.date.fromisoformat(AS_OF)
+    )
+
+
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _clean(spark, data_dir)
     return customers.top_products_by_city(c.customers, c.purchases, c.products, top_n=10)

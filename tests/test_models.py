@@ -103,3 +103,24 @@ def test_propensity_ranks_held_out_buyers_above_chance(spark, clean):
     )
     labelled = scored.join(future, ["customer_id", "product_id"], "left").fillna(0, ["label"])
     assert models.auc(labelled, "propensity", "label") > 0.6
+
+
+def test_propensity_auc_on_held_out_purchases(spark, clean):
+    cutoff, last = dt.date(2026, 12, 1), dt.date(2026, 12, 31)
+    rows = models.purchase_propensity_auc(clean.browsing, clean.purchases, clean.products, cutoff, last)
+    got = rows.toPandas()
+    viewed = clean.browsing.filter("customer_id is not null and product_id is not null")
+    viewed = viewed.filter("view_timestamp < timestamp_ntz'2026-12-02'").select("customer_id", "product_id")
+    assert len(got) == viewed.distinct().count()
+    buys = clean.purchases.filter("quantity > 0 and customer_id is not null").toPandas()
+    before, after = buys[buys.purchase_date <= cutoff], buys[buys.purchase_date.between(cutoff, last, "right")]
+    later = set(zip(after.customer_id, after.product_id))
+    assert list(got.bought) == [pair in later for pair in zip(got.customer_id, got.product_id)]
+
+    def area(score):
+        ranks, wins = score.rank(), got.bought.sum()
+        return (ranks[got.bought].sum() - wins * (wins + 1) / 2) / (wins * (len(got) - wins))
+
+    assert got.auc.nunique() == 1 and abs(got.auc[0] - area(got.score)) < 1e-9
+    buyers = before.groupby("product_id").customer_id.nunique()
+    assert got.auc[0] >= area(got.product_id.map(buyers).fillna(0)) - 0.02

@@ -6,7 +6,19 @@ from __future__ import annotations
 import pytest
 
 from shoplytics import queries
-from shoplytics.plans import cleaning, customers, dated_prices, journeys, landing, quality, recommend, sales, views
+from shoplytics.plans import (
+    automated_views,
+    cleaning,
+    customers,
+    dated_prices,
+    journeys,
+    landing,
+    quality,
+    recommend,
+    returns,
+    sales,
+    views,
+)
 
 from compare import assert_same_bag
 
@@ -78,6 +90,8 @@ CASES = {
     "customer_upsert": (queries.customer_upsert, landing.CUSTOMER_UPSERT_SQL),
     "product_price_upsert": (queries.product_price_upsert, landing.PRODUCT_PRICE_UPSERT_SQL),
     "sales_at_dated_prices": (queries.sales_at_dated_prices, dated_prices.SALES_AT_DATED_PRICES_SQL),
+    "sales_net_of_returns": (queries.sales_net_of_returns, returns.SALES_NET_OF_RETURNS_SQL),
+    "separate_automated_views": (queries.separate_automated_views, automated_views.VIEWER_PEAKS_SQL),
     "purchase_journeys": (queries.purchase_journeys, journeys.PURCHASE_JOURNEYS_SQL),
     "customer_history_scd2": (queries.customer_history_scd2, landing.CUSTOMER_HISTORY_SCD2_SQL),
 }
