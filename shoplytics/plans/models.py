@@ -576,7 +576,13 @@ def purchase_propensity_model(
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    labelled = train.join(bought, ["customer_id", "product_id"], "left").fillna(0.0, ["label"])
+    # Written once: scaling and every step of the regression read these rows.
+    labelled = cut_lineage(
+        train.join(bought, ["customer_id", "product_id"], "left")
+        .select(*PROPENSITY_FEATURES, "label")
+        .fillna(0.0, ["label"]),
+        "propensity-examples",
+    )
     assembler = VectorAssembler(inputCols=list(PROPENSITY_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     assembled = assembler.transform(labelled)
