@@ -413,6 +413,22 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_inner_products_among_many_equal_vectors(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "SHARD_ROWS", 60)
+    rng = np.random.default_rng(5)
+    places = rng.integers(-4, 5, size=(6, 3))
+    vectors = {i: ([2.0, 2.0, 1.0] if i % 3 == 0 else (places[i % 6] + rng.integers(0, 3, 3) / 4).tolist()) for i in range(900)}
+    rows = [(i, v, i, "x") for i, v in vectors.items()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, region int, score string")
+    found = inner_products.top_inner_products(table, F.col("vec_id") % 20 == 0, k=5)
+    want = set()
+    for q in range(0, 900, 20):
+        scores = sorted((-sum(int(1024 * a) * int(1024 * b) for a, b in zip(vectors[q], v, strict=True)), i) for i, v in vectors.items() if i != q)
+        want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in found.collect()} == want
+    assert inner_products.top_inner_products(table.filter("false"), F.lit(True)).count() == 0
+
+
 def test_inner_products_of_large_vectors(spark):
     rows = [(0, [1e5] * 64), (1, [1e5] * 64), (2, [-7e4] * 64), (3, [0.5] * 64)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
