@@ -1,9 +1,10 @@
 """Continuous ingestion of landed page-view CSV files.
 
-The landing folder is watched as a stream of files; each new file is read
-whole (so its line numbers, and therefore its header line, are known), split
-into lines, parsed by the strict rules of `shoplytics.sources.landed`, and
-written to the view table, with its bad lines also written to the quarantine.
+The landing folder is watched as a stream of lines. A large file is read in
+blocks by several tasks; the lines of a batch are numbered from their places in
+those blocks, so each file's header line is known. They are parsed by the strict
+rules of `shoplytics.sources.landed` and written to the view table, bad lines
+also to the quarantine.
 Both sinks write one folder per micro-batch, and the checkpoint records which
 files each batch covered, so every file is ingested exactly once across
 restarts.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,19 +34,20 @@ QUARANTINE = T.StructType(
 
 
 def landed_file_lines(spark: SparkSession, landing_dir: str, max_files_per_batch: int = 100) -> DataFrame:
-    """New files under `landing_dir` as a stream of (file_name, line_no, line) rows.
+    """The lines of new files under `landing_dir` as a stream of (file_name, block, line) rows.
 
     `file_name` is the file's path below `landing_dir`, e.g.
-    `browsing/dt=2027-01-03/browsing-000-00.csv`.
+    `browsing/dt=2027-01-03/browsing-000-00.csv`; `block` is where the part of the
+    file that a task read begins. Only a line feed ends a line.
     """
     root = landing_dir.rstrip("/")
-    files = (
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_batch)
         .load(root)
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
+        .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("block"), "value")
     )
     # Spark reports paths encoded as in a URL, where a plus sign stands for itself.
     path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
@@ -54,10 +56,21 @@ def landed_file_lines(spark: SparkSession, landing_dir: str, max_files_per_batch
         F.try_element_at(F.split(path, r"\Q" + folder + r"\E", 2), F.lit(2)),
         F.raise_error(F.concat(F.lit("a file outside the landing folder: "), path)),
     )
-    return files.select(
-        relative.alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"),
-    ).select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    return lines.select(relative.alias("file_name"), "block", F.col("value").alias("line"))
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """A batch of `landed_file_lines` as (file_name, line_no, line), numbered from 1 in each file.
+
+    One task reads a block from its first line to its last, so a line's number is its
+    place in the block after the lines of the file's earlier blocks.
+    """
+    placed = batch.withColumn("_place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_name", "block").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    line_no = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return placed.join(starts, ["file_name", "block"]).select("file_name", line_no.alias("line_no"), "line")
 
 
 def start_view_file_ingest(
@@ -73,7 +86,7 @@ def start_view_file_ingest(
     quarantine = BatchFolders(spark, quarantine_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        views = batch.filter(F.col("file_name").startswith("browsing/"))
+        views = numbered_lines(batch.filter(F.col("file_name").startswith("browsing/")))
         parse_landed(views, "browsing").select(*BROWSING.names).write.mode("overwrite").parquet(
             table.folder(batch_id)
         )
