@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.operators.pairs import chunked_groups, pairs_of_chunks, pairs_within_groups, spread_join
+from shoplytics.operators.pairs import pairs_within_groups, spread_join
 from shoplytics.operators.ranking import top_k_per_group
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.plans.sales import sold_lines
@@ -368,45 +368,88 @@ def buyer_items(purchases: DataFrame) -> DataFrame:
     )
 
 
-def product_similarity(purchases: DataFrame, top_k: int = 10) -> DataFrame:
-    """Each product's `top_k` neighbours by cosine similarity of their buyer sets."""
-    items = chunked_groups(buyer_items(purchases), "customer_id", "product_id")
-    buyers = items.groupBy("product_id").agg(F.count("*").alias("_b"))
-    common = (
-        pairs_of_chunks(items, "customer_id", "product_id", left="pa", right="pb")
-        .groupBy("pa", "pb")
-        .agg(F.count("*").alias("common"))
-    )
-    ba = buyers.select(F.col("product_id").alias("pa"), F.col("_b").alias("_ba"))
-    bb = buyers.select(F.col("product_id").alias("pb"), F.col("_b").alias("_bb"))
-    scored = common.join(ba, "pa").join(bb, "pb").withColumn(
-        "similarity", F.col("common") / F.sqrt(F.col("_ba").cast("double") * F.col("_bb"))
-    )
+#: Buyers of a large part of the catalog, such as resellers, whose pairs are never formed: at most
+#: this many, each with at least so many products.
+LARGE_BUYERS, LARGE_BUYER_PRODUCTS = 8, 1000
+
+
+def product_similarity(
+    purchases: DataFrame, top_k: int = 10, large_products: int = LARGE_BUYER_PRODUCTS
+) -> DataFrame:
+    """Each product's `top_k` neighbours by cosine similarity of their buyer sets.
+
+    The pairs of a buyer's products grow with the square of their number. So the few
+    largest buyers, with `large_products` or more, are kept as a set of bits on each
+    product and counted where two products meet through another buyer. Two products
+    that only large buyers share are compared by their bits (`_shared_by_large`).
+    """
+    items = cut_lineage(buyer_items(purchases), "buyer-items")
+    sizes = items.groupBy("customer_id").agg(F.count("*").alias("_n")).filter(F.col("_n") >= large_products)
+    large = [r[0] for r in sizes.orderBy(F.desc("_n"), "customer_id").limit(LARGE_BUYERS).collect()]
+    bits = [F.when(F.col("customer_id") == buyer, 1 << i) for i, buyer in enumerate(large)]
+    items = items.withColumn("_bit", F.coalesce(*bits, F.lit(0)))
+    products = cut_lineage(
+        items.groupBy("product_id").agg(F.count("*").alias("_buyers"), F.bit_or("_bit").alias("_large")),
+        "product-buyers",
+    )
+    extra = ("_buyers", "_large")
+    others = items.filter(F.col("_bit") == 0).select("customer_id", "product_id").join(products, "product_id")
+    pairs = pairs_within_groups(others, "customer_id", "product_id", left="pa", right="pb", extra_cols=extra)
+    met = pairs.groupBy("pa", "pb", *[f"{c}_{side}" for c in extra for side in "ab"]).agg(F.count("*").alias("_n"))
+    common = F.col("_n") + F.bit_count(F.col("_large_a").bitwiseAND(F.col("_large_b")))
+    scored = met.withColumn("common", common).withColumn("similarity", _cosine("_buyers_a", "_buyers_b"))
     both = scored.select(
         F.inline(
             F.array(
-                F.struct(
-                    F.col("pa").alias("product_id"),
-                    F.col("pb").alias("neighbour_id"),
-                    "common",
-                    "similarity",
-                ),
-                F.struct(
-                    F.col("pb").alias("product_id"),
-                    F.col("pa").alias("neighbour_id"),
-                    "common",
-                    "similarity",
-                ),
+                *[
+                    F.struct(F.col(a).alias("product_id"), F.col(b).alias("neighbour_id"), "common", "similarity")
+                    for a, b in (("pa", "pb"), ("pb", "pa"))
+                ]
             )
         )
     )
     order = [F.col("similarity").desc(), F.col("common").desc(), F.col("neighbour_id").asc()]
+    if large:
+        # A pair may come from both sides, from large buyers alone with too low a count: twice
+        # as many places hold every neighbour that ranks among the first `top_k`.
+        found = top_k_per_group(both.unionByName(_shared_by_large(products, top_k)), ["product_id"], order, 2 * top_k)
+        both = found.groupBy("product_id", "neighbour_id").agg(
+            F.max("common").alias("common"), F.max("similarity").alias("similarity")
+        )
     ranked = top_k_per_group(both, ["product_id"], order, top_k)
     return ranked.select(
         "product_id", "neighbour_id", "common", "similarity", F.col("rank").cast("int")
     )
 
 
+def _cosine(left: str, right: str) -> Column:
+    return F.col("common") / F.sqrt(F.col(left).cast("double") * F.col(right))
+
+
+def _shared_by_large(products: DataFrame, top_k: int) -> DataFrame:
+    """Each product's best neighbours when only the large buyers in `_large` count.
+
+    Products with the same bits have the same neighbours, and of those that share
+    equally many large buyers with them the ones with the fewest buyers are nearest. So
+    the lists are made once for each set of bits, one place longer for the product itself.
+    """
+    fewest = [F.col("_buyers").asc(), F.col("product_id").asc()]
+    sets = products.filter(F.col("_large") > 0)
+    # At most top_k + 1 rows for each of the 255 sets of bits.
+    first = cut_lineage(top_k_per_group(sets, ["_large"], fewest, top_k + 1).drop("rank"), "large-buyers")
+    bits = first.select(F.col("_large").alias("_set")).distinct()
+    shared = F.bit_count(F.col("_set").bitwiseAND(F.col("_large"))).cast("long")
+    near = first.crossJoin(F.broadcast(bits)).withColumn("common", shared).filter(F.col("common") > 0)
+    near = top_k_per_group(near, ["_set", "common"], fewest, top_k + 1).select(
+        F.col("_set").alias("_large"), F.col("product_id").alias("neighbour_id"), F.col("_buyers").alias("_others"), "common"
+    )
+    return (
+        sets.join(F.broadcast(near), "_large")
+        .filter(F.col("product_id") != F.col("neighbour_id"))
+        .select("product_id", "neighbour_id", "common", _cosine("_buyers", "_others").alias("similarity"))
+    )
+
+
 def similar_customers(
     purchases: DataFrame, threshold: float = 0.5, min_products: int = 3
 ) -> DataFrame:
