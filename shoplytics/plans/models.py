@@ -84,21 +84,20 @@ def kmeans_customer_segments(
     k_eff = max(1, min(k, distinct_points))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_v").transform(feats)
     model = KMeans(k=k_eff, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=50).fit(vectors)
-    assigned = cut_lineage(model.transform(vectors).select("customer_id", *FEATURES, "cluster"))
+    centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    assigned = feats.withColumn("cluster", _nearest(centres)).withColumn("_moved", F.lit(True))
     for _ in range(max_rounds):
-        rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
-        centres = {r["cluster"]: tuple(r[f] for f in FEATURES) for r in rows}
-        missing = [j for j in range(k_eff) if j not in centres]
-        if missing:
-            far = _farthest(assigned, centres, len(missing))
-            for j, point in zip(missing, far):
-                centres[j] = point
-        ordered = [centres[j] for j in range(k_eff)]
-        updated = cut_lineage(assigned.withColumn("_new", _nearest(ordered)))
-        moved = updated.filter(F.col("_new") != F.col("cluster")).limit(1).count()
-        assigned = updated.drop("cluster").withColumnRenamed("_new", "cluster")
-        if moved == 0 and not missing:
+        rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES], F.max("_moved").alias("_moved")).collect()
+        means = {r["cluster"]: tuple(r[f] for f in FEATURES) for r in rows}
+        missing = [j for j in range(k_eff) if j not in means]
+        if not missing and not any(r["_moved"] for r in rows):
             return assigned.select("customer_id", "cluster")
+        if missing:
+            means |= dict(zip(missing, _farthest(assigned, means, len(missing))))
+        before, centres = centres, [means[j] for j in range(k_eff)]
+        # Clusters follow from the centres, so no round writes or shuffles the customers.
+        assigned = feats.withColumn("cluster", _nearest(centres))
+        assigned = assigned.withColumn("_moved", F.col("cluster") != _nearest(before))
     raise RuntimeError(f"customers still change cluster after {max_rounds} rounds")
 
 

@@ -4,6 +4,7 @@ purchases, forecast shape, and propensity ranking on a held-out period."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from shoplytics import queries
 from shoplytics.plans import models
 from shoplytics.plans.cleaning import CleanTables
-from shoplytics.sources.tables import Tables
+from shoplytics.sources.storage import cut_lineage
+from shoplytics.sources.tables import PRODUCTS, PURCHASES, Tables
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,15 @@ def test_kmeans_laws(spark, sf_small, clean):
     assert np.all(own <= d.min(axis=1) * (1 + 1e-9) + 1e-12)
 
 
+def test_segments_write_the_customers_once(spark, monkeypatch):
+    lines = [(c, c, 1, dt.date(2026, 12, 1) - dt.timedelta(days=c * c % 300), 1 + c % 17) for c in range(200)]
+    products = spark.createDataFrame([(1, "cup", "home", Decimal(2))], PRODUCTS)
+    written = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df, *name: written.append(name) or cut_lineage(df, *name))
+    segments = models.kmeans_customer_segments(spark.createDataFrame(lines, PURCHASES), products, "2026-12-31")
+    assert segments.count() == 200 and len(written) == 1
+
+
 def test_als_output_rules(spark, sf_small, clean):
     recs = queries.als_recommendations(spark, sf_small)
     owned = clean.purchases.select("customer_id", "product_id").distinct()
