@@ -42,9 +42,9 @@ def pairs_within_groups(
 
 
 def chunked_groups(items: DataFrame, group_col: str, item_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """The items with the number of chunks of their group, written once for both sides of the join."""
+    """The items of groups of two or more with the number of chunks of their group, written once for both sides of the join."""
     rows = items.filter(F.col(group_col).isNotNull() & F.col(item_col).isNotNull())
-    sizes = rows.groupBy(group_col).agg(F.count("*").alias("_n"))
+    sizes = rows.groupBy(group_col).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
     tagged = rows.join(sizes, group_col).withColumn(
         "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int")
     )

@@ -14,6 +14,8 @@ same way, since a few categories cover most of the catalog.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -450,18 +452,23 @@ def _shared_by_large(products: DataFrame, top_k: int) -> DataFrame:
     )
 
 
+#: Products of the largest set that is compared by pairs of its products.
+LARGEST_PAIRED_SET = 64
+
+
 def similar_customers(
     purchases: DataFrame, threshold: float = 0.5, min_products: int = 3
 ) -> DataFrame:
     """Pairs of customers whose bought-product sets have Jaccard similarity >= `threshold`.
 
     Exact all-pairs search with prefix filtering: each customer's products are
-    ordered rarest first, and two sets with Jaccard >= t must share a product
-    among the first |P| - ceil(t·|P|) + 1 of each. Only customers sharing such a
-    prefix product become candidates (rare products make small groups). A shared
-    product's places in both orders bound how many products the two can share;
-    pairs that can't reach t are dropped at once, and survivors get their exact
-    Jaccard.
+    ordered rarest first, and two sets with Jaccard >= t share at least ceil(t·|P|)
+    products, the first k of them among the first |P| - ceil(t·|P|) + k of each. Only
+    customers who share two such products become candidates, as a popular product alone
+    would bring together a large part of all customers; large sets have too many pairs
+    of products and are compared by one. A shared product's places in both orders bound
+    how many products the two can share; pairs that can't reach t are dropped at once,
+    and survivors get their exact Jaccard.
     """
     items = cut_lineage(buyer_items(purchases))
     sizes = items.groupBy("customer_id").agg(F.count("*").alias("_size"))
@@ -469,16 +476,24 @@ def similar_customers(
     members = items.join(sizes, "customer_id")
     rarity = members.groupBy("product_id").agg(F.count("*").alias("_df"))
     ordered = members.join(rarity, "product_id")
-    prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold)) + 1
-    within = Window.partitionBy("customer_id").orderBy(F.col("_df").asc(), F.col("product_id").asc())
-    prefixes = (
-        ordered.withColumn("_rank", F.row_number().over(within))
-        .filter(F.col("_rank") <= prefix_len)
-        .select("customer_id", "product_id", "_size", "_rank")
+    least = F.ceil(F.col("_size") * F.lit(threshold))
+    in_order = F.array_sort(F.collect_list(F.struct("_df", "product_id")))["product_id"]
+    first = ordered.groupBy("customer_id", "_size").agg(in_order.alias("_products"))
+    first = first.withColumn("_products", F.slice("_products", 1, (F.col("_size") - least + 2).cast("int")))
+    places = F.posexplode("_products").alias("_at", "product_id")
+    # Sets that may share only one product are compared by one, too.
+    largest = LARGEST_PAIRED_SET if math.ceil(min_products * threshold) >= 2 else 0
+    alone = first.filter(F.col("_size") > largest * threshold).select("customer_id", "_size", places)
+    alone = alone.filter(F.col("_at") <= F.col("_size") - least)
+    paired = first.filter(F.col("_size") <= largest).select("customer_id", "_size", places, "_products")
+    paired = paired.filter("_at > 0").withColumn("_other", F.explode(F.slice("_products", 1, F.col("_at"))))
+    prefixes = alone.withColumn("_other", F.lit(None).cast("long")).unionByName(paired.drop("_products")).select(
+        # Equal hashes of different products only add a candidate.
+        F.xxhash64("product_id", "_other").alias("_shared"), "customer_id", "_size", (F.col("_at") + 1).alias("_rank")
     )
     cand = pairs_within_groups(
         prefixes,
-        "product_id",
+        "_shared",
         "customer_id",
         left="customer_a",
         right="customer_b",
