@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.times import today, wall_clock
-from shoplytics.operators.ranking import global_positions, top_k_per_group
+from shoplytics.operators.factor_search import best_items
+from shoplytics.operators.ranking import global_positions
 from shoplytics.plans.customers import rfm_measures
 from shoplytics.plans.recommend import owned_products
 from shoplytics.plans.sales import sold_lines
@@ -134,20 +136,6 @@ def _dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
 
 # Blend weights of popularity tried on the validation split (0 = ALS alone).
 POPULARITY_WEIGHTS = (0.0, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
-# Extra depth of each candidate list beyond top_n plus the customer's owned count.
-_SLACK = 10
-
-
-def _depth_tier(top_n: int) -> Column:
-    """List depth for a user owning `_m` products: top_n + _m + slack rounded up to a
-    power of two (at least 32), so users share a few depths."""
-    need = F.greatest(F.lit(32), F.lit(top_n + _SLACK) + F.col("_m"))
-    return F.pow(F.lit(2), F.ceil(F.log2(need))).cast("int")
-
-
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(F.col(left), F.col(right), lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
 
 class _Recommender:
@@ -174,97 +162,17 @@ class _Recommender:
             nonnegative=True,
             coldStartStrategy="drop",
         ).fit(train)
-        self.n_items = self.items.count()
         totals = train.groupBy("_i").agg(F.sum("units").alias("_pop"))
         top = totals.agg(F.max("_pop")).collect()[0][0] or 1.0
-        shares = totals.select("_i", (F.col("_pop") / F.lit(top)).alias("_p"))
-        self.popularity = cut_lineage(
-            global_positions(shares, [F.col("_p").desc(), F.col("_i").asc()], pos_col="_place")
-        )
+        self.popularity = totals.select("_i", (F.col("_pop") / F.lit(top)).alias("_p"))
         self.user_factors = self.model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
         self.item_factors = self.model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_vf"))
 
-    def candidates(self, who: DataFrame, depth: int) -> DataFrame:
-        """Per user of `who` (`_u`): the top-`depth` ALS items and the `depth` most popular
-        items, with ALS score `_a`, popularity `_p`, and the list floors `_a_floor`, `_p_floor`."""
-        from_als = self.model.recommendForUserSubset(who.select("_u"), depth).select(
-            "_u", F.explode("recommendations").alias("_r")
-        ).select("_u", F.col("_r._i").alias("_i"))
-        last = self.popularity.filter(F.col("_place") == depth).first()
-        p_floor = last["_p"] if last else 0.0
-        places = F.sequence(F.lit(1), F.lit(min(depth, self.n_items))).cast("array<long>")
-        from_pop = (
-            who.select("_u", F.explode(places).alias("_place"))
-            .join(self.popularity.filter(F.col("_place") <= depth), "_place")
-            .select("_u", "_i")
-        )
-        scored = (
-            from_als.withColumn("_in_als", F.lit(True))
-            .unionByName(from_pop.withColumn("_in_als", F.lit(False)))
-            .groupBy("_u", "_i")
-            .agg(F.max("_in_als").alias("_in_als"))
-            .join(self.user_factors, "_u")
-            .join(self.item_factors, "_i")
-            .join(self.popularity.select("_i", "_p"), "_i")
-            .select("_u", "_i", "_in_als", _dot("_uf", "_vf").alias("_a"), "_p")
-        )
-        per_user = scored.groupBy("_u").agg(
-            F.max("_a").alias("_a_max"),
-            F.min(F.when(F.col("_in_als"), F.col("_a"))).alias("_a_floor"),
-        )
-        return scored.join(per_user, "_u").withColumn("_p_floor", F.lit(p_floor))
-
-    def blended(self, cands: DataFrame, weight: float) -> DataFrame:
-        scale = F.when(F.col("_a_max") > 0, F.col("_a_max")).otherwise(F.lit(1.0))
-        score = F.col("_a") / scale + F.lit(weight) * F.col("_p")
-        bound = F.coalesce(F.col("_a_floor"), F.lit(0.0)) / scale + F.lit(weight) * F.col("_p_floor")
-        return cands.withColumn("score", score).withColumn("_bound", bound + F.lit(1e-9))
-
-    def top(self, who: DataFrame, owned: DataFrame, weight: float, top_n: int) -> DataFrame:
-        """Exact top `top_n` unowned items per user of `who` (`_u`, `_m` owned count).
-
-        Threshold algorithm: an item outside both lists scores at most the ALS
-        floor plus the popularity floor, so a user whose `top_n`-th candidate
-        reaches that bound is done; the others are retried with lists twice as
-        deep, until the lists cover every item.
-        """
-        done = []
-        pending = who.withColumn("_depth", _depth_tier(top_n))
-        while True:
-            depths = [r[0] for r in pending.select("_depth").distinct().collect()]
-            if not depths:
-                break
-            retry = []
-            for depth in sorted(depths):
-                group = pending.filter(F.col("_depth") == depth)
-                cands = self.blended(self.candidates(group, depth), weight)
-                fresh = cands.join(owned, ["_u", "_i"], "left_anti")
-                ranked = cut_lineage(
-                    top_k_per_group(
-                        fresh, ["_u"], [F.col("score").desc(), F.col("_i").asc()], top_n, "rank"
-                    )
-                )
-                if depth >= self.n_items:
-                    done.append(ranked)
-                    continue
-                nth = ranked.groupBy("_u").agg(
-                    F.count("*").alias("_k"), F.min("score").alias("_last"), F.max("_bound").alias("_bound")
-                )
-                ok = nth.filter((F.col("_k") >= top_n) & (F.col("_last") >= F.col("_bound"))).select("_u")
-                done.append(ranked.join(ok, "_u", "left_semi"))
-                retry.append(
-                    group.join(ok, "_u", "left_anti").withColumn("_depth", F.col("_depth") * 2)
-                )
-            if not retry:
-                break
-            pending = retry[0]
-            for more in retry[1:]:
-                pending = pending.unionByName(more)
-            pending = cut_lineage(pending)
-        out = done[0]
-        for part in done[1:]:
-            out = out.unionByName(part)
-        return out.select("_u", "_i", "score", "rank")
+    def top(self, who: DataFrame, owned: DataFrame, weights: Sequence[float], top_n: int) -> DataFrame:
+        """Exact top `top_n` items outside `owned` for each user of `who` (`_u`) and each weight, as arrays."""
+        lists = owned.groupBy("_u").agg(F.collect_list("_i").alias("_own"))
+        users = who.select("_u").join(self.user_factors, "_u").join(lists, "_u", "left")
+        return best_items(users, self.item_factors.join(self.popularity, "_i"), weights, top_n)
 
 
 def _owned_ids(rec: _Recommender, owned: DataFrame) -> DataFrame:
@@ -298,27 +206,11 @@ def choose_popularity_weight(
     rec = _Recommender(implicit_feedback(train), **als_args)
     owned = owned_products(train).filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     targets = held.join(rec.users, "customer_id").join(rec.items, "product_id").select("_u", "_i")
-    people = targets.select("_u").distinct()
-    counts = owned.groupBy("customer_id").agg(F.count("*").alias("_m"))
-    who = people.join(rec.users, "_u").join(counts, "customer_id", "left").fillna(0, ["_m"])
-    tiers = who.withColumn("_depth", _depth_tier(top_n))
-    cands = None
-    for depth in sorted(r[0] for r in tiers.select("_depth").distinct().collect()):
-        part = rec.candidates(tiers.filter(F.col("_depth") == depth).select("_u"), depth)
-        cands = part if cands is None else cands.unionByName(part)
-    cands = cut_lineage(cands)
-    fresh = cands.join(_owned_ids(rec, owned), ["_u", "_i"], "left_anti")
-    n_people = people.count()
-    best, best_rate = 0.0, -1.0
-    for weight in weights:
-        top = top_k_per_group(
-            rec.blended(fresh, weight), ["_u"], [F.col("score").desc(), F.col("_i").asc()], top_n
-        )
-        hits = top.join(targets, ["_u", "_i"]).select("_u").distinct().count()
-        rate = hits / n_people if n_people else 0.0
-        if rate > best_rate:
-            best, best_rate = weight, rate
-    return best
+    held_items = cut_lineage(targets.groupBy("_u").agg(F.collect_set("_i").alias("_held")))
+    top = rec.top(held_items, _owned_ids(rec, owned), weights, top_n)
+    hit = F.arrays_overlap("_items", "_held")
+    hits = dict(top.join(held_items, "_u").filter(hit).groupBy("_weight").count().collect())
+    return max(enumerate(weights), key=lambda w: (hits.get(w[0], 0), -w[1]))[1]
 
 
 def als_recommendations(
@@ -346,9 +238,9 @@ def als_recommendations(
     owned = owned_products(purchases).filter(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     )
-    counts = owned.groupBy("customer_id").agg(F.count("*").alias("_m"))
-    who = rec.users.join(counts, "customer_id", "left").fillna(0, ["_m"]).select("_u", "_m")
-    top = rec.top(who, _owned_ids(rec, owned), popularity_weight, top_n)
+    top = rec.top(rec.users, _owned_ids(rec, owned), [popularity_weight], top_n)
+    top = top.select("_u", F.posexplode(F.arrays_zip("_items", "_scores")).alias("_at", "_r"))
+    top = top.select("_u", F.col("_r._items").alias("_i"), (F.col("_at") + 1).alias("rank"), F.col("_r._scores").alias("score"))
     return top.join(rec.users, "_u").join(rec.items, "_i").select(
         "customer_id", F.col("rank").cast("int"), "product_id", F.col("score").cast("double")
     )
