@@ -27,7 +27,10 @@ def purchase_journeys(purchases: DataFrame, browsing: DataFrame, days_before: in
     lines = sold_lines(purchases).dropna(subset=_BASKET)
     viewed = (
         browsing.filter("customer_id is not null and view_timestamp is not null")
-        .groupBy("customer_id", F.to_date("view_timestamp").alias("day"), "session_id", "product_id")
+        .withColumn("day", F.to_date("view_timestamp"))
+        # Dealt as the join with the baskets needs them, so that they move only once.
+        .repartition("customer_id", "day")
+        .groupBy("customer_id", "day", "session_id", "product_id")
         .agg(F.count("*").alias("n"), F.min("view_timestamp").alias("first"), F.max("view_timestamp").alias("last"))
     )
     # Baskets of one customer and date share their views.
@@ -41,9 +44,10 @@ def purchase_journeys(purchases: DataFrame, browsing: DataFrame, days_before: in
         )
     )
     items = lines.filter("product_id is not null").select(*_BASKET, "product_id").distinct()
+    # A customer's views of one product are few: bought products needn't be copied for each day.
     seen = (
-        _with_days(items, days_before)
-        .join(viewed.select("customer_id", "day", "product_id").distinct(), ["customer_id", "day", "product_id"])
+        items.join(viewed.select("customer_id", "day", "product_id").distinct(), ["customer_id", "product_id"])
+        .filter(F.col("day").between(F.date_sub("purchase_date", days_before), F.col("purchase_date")))
         .groupBy(*_BASKET)
         .agg(F.count_distinct("product_id").alias("products_viewed"))
     )

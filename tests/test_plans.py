@@ -54,3 +54,8 @@ def test_trend_scans_views_once_with_pushed_range(spark, sf_tiny):
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf_tiny):
     plan = _plan(queries.related_products(spark, sf_tiny))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_bought_products_are_not_copied_for_each_day_of_their_journey(spark, sf_tiny):
+    plan = _plan(queries.purchase_journeys(spark, sf_tiny))
+    assert plan.count("Generate explode(") == 1
