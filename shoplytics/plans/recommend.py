@@ -338,26 +338,26 @@ def association_rules(purchases: DataFrame, min_count: int = 10) -> DataFrame:
 
 
 def frequent_itemsets(purchases: DataFrame, min_count: int = 20) -> DataFrame:
-    """All product sets contained in at least `min_count` baskets, found by FP-growth."""
-    from pyspark.ml.fpm import FPGrowth
+    """All product sets contained in at least `min_count` baskets, found one size after another.
 
-    items = basket_items(purchases)
-    baskets = cut_lineage(
-        items.groupBy("purchase_id").agg(F.collect_list("product_id").alias("items"))
-    )
-    total = baskets.count()
-    if total < min_count:
-        return items.sparkSession.createDataFrame([], "items array<bigint>, size int, basket_count bigint")
-    # FP-growth keeps sets with count >= ceil(minSupport * total); half a basket
-    # below min_count makes that ceiling exactly min_count despite rounding.
-    support = (min_count - 0.5) / total
-    model = FPGrowth(itemsCol="items", minSupport=support).fit(baskets)
-    found = model.freqItemsets
-    return found.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("basket_count"),
-    )
+    A set can only be frequent if it still is without either of its last two products. So
+    in each basket the frequent sets of one size that differ in their last product alone
+    are paired to those of the next size, and no task holds more than its share of the baskets.
+    """
+    sets = basket_items(purchases).select("purchase_id", F.array("product_id").alias("items"))
+    found = None
+    while True:
+        counts = sets.groupBy("items").agg(F.count("*").alias("basket_count"))
+        frequent = cut_lineage(counts.filter(F.col("basket_count") >= min_count), "frequent-sets")
+        found = frequent if found is None else found.unionByName(frequent)
+        if frequent.isEmpty():
+            return found.select("items", F.size("items").alias("size"), "basket_count")
+        start = F.struct("purchase_id", F.slice("items", 1, F.size("items") - 1).alias("items"))
+        ends = sets.join(frequent, "items", "left_semi").select(
+            start.alias("_start"), F.element_at("items", -1).alias("product_id")
+        )
+        pairs = pairs_within_groups(ends, "_start", "product_id", left="_a", right="_b")
+        sets = pairs.select("_start.purchase_id", F.concat("_start.items", F.array("_a", "_b")).alias("items"))
 
 
 def buyer_items(purchases: DataFrame) -> DataFrame:
