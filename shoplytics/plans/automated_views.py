@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.operators.ranking import running_total
 from shoplytics.plans.cleaning import CLEAN_TABLES_SQL
 from shoplytics.sources.storage import cut_lineage
 from shoplytics.sources.tables import write_parquet
@@ -23,23 +22,34 @@ def viewer_peaks(browsing: DataFrame, hours: int = 24) -> DataFrame:
     """Each viewer's views, and the most of them within any `hours`: (_anonymous, _viewer, views, peak_views).
 
     A view counts from its time until `hours` later. The running total of what begins and
-    ends is the number of views in the period, so the busiest viewer's views can be
-    counted by many tasks. Views without a time count in `views` only.
+    ends is the number of views in the period. It is added up for each viewer and week, so
+    that the busiest viewer's views can be counted by many tasks, and weeks are then put one
+    after another. Views without a time count in `views` only: they begin and end at once.
     """
-    moments = _with_viewer(browsing).filter("_viewer is not null").groupBy(*_VIEWER, "view_timestamp")
-    time, n = F.col("view_timestamp"), F.col("_n")
-
-    def change(at: Column, by: Column, views: Column) -> Column:
-        return F.struct(at.alias("_time"), by.cast("long").alias("_change"), views.cast("long").alias("_views"))
-
-    begins = change(time, F.when(time.isNull(), 0).otherwise(n), n)
-    ends = change(time + F.make_dt_interval(hours=F.lit(hours)), -n, F.lit(0))
-    changes = moments.agg(F.count("*").alias("_n")).select(
-        *_VIEWER, F.inline(F.when(time.isNull(), F.array(begins)).otherwise(F.array(begins, ends)))
+    weekly = [*_VIEWER, "_week"]
+    begin, end = F.col("view_timestamp"), F.col("view_timestamp") + F.make_dt_interval(hours=F.lit(hours))
+
+    def week(at: Column) -> Column:
+        return F.floor(F.unix_date(F.to_date(at)) / 7)
+
+    def change(at: Column, by: int, views: int) -> Column:
+        return F.struct(at.alias("_time"), F.lit(by).alias("_change"), F.lit(views).alias("_views"))
+
+    # A view goes to the week where it begins and, if that is another one, to the week where it ends.
+    weeks = F.explode(F.array_distinct(F.array(week(begin), week(end)))).alias("_week")
+    views = _with_viewer(browsing).filter("_viewer is not null").select(*_VIEWER, "view_timestamp", weeks)
+    both = F.array(change(begin, 1, 1), change(end, -1, 0))
+    of_week = F.filter(both, lambda c: week(c["_time"]).eqNullSafe(F.col("_week")))
+    changes = views.repartition(*weekly).select(*weekly, F.inline(of_week))
+    so_far = Window.partitionBy(*weekly).orderBy("_time", "_change").rowsBetween(Window.unboundedPreceding, 0)
+    weeks = changes.withColumn("_within", F.sum("_change").over(so_far)).groupBy(*weekly).agg(
+        F.sum("_views").alias("_views"), F.sum("_change").alias("_left"), F.max("_within").alias("_most")
+    )
+    earlier = Window.partitionBy(*_VIEWER).orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.coalesce(F.sum("_left").over(earlier), F.lit(0)) + F.col("_most")
+    return weeks.withColumn("_most", most).groupBy(*_VIEWER).agg(
+        F.sum("_views").alias("views"), F.max("_most").alias("peak_views")
     )
-    order = [F.col("_time").asc_nulls_first(), F.col("_change").asc()]
-    counted = running_total(changes, _VIEWER, order, "_change", "_within")
-    return counted.groupBy(*_VIEWER).agg(F.sum("_views").alias("views"), F.max("_within").alias("peak_views"))
 
 
 def separate_automated_views(
@@ -55,7 +65,8 @@ def separate_automated_views(
     viewers = cut_lineage(
         viewer_peaks(views).withColumn("automated", F.col("peak_views") > most_views), "viewer-peaks"
     )
-    machines = viewers.filter("automated").select(*_VIEWER)
+    # Written, so that their small number is known and they are sent to the views, not the views to them.
+    machines = cut_lineage(viewers.filter("automated").select(*_VIEWER), "automated-viewers")
     write_parquet(_with_viewer(views).join(machines, _VIEWER, "left_semi").select(*browsing.columns), automated_path)
     write_parquet(_with_viewer(views).join(machines, _VIEWER, "left_anti").select(*browsing.columns), kept_path)
     return viewers.select(

@@ -8,8 +8,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from shoplytics.operators import ranking
 from shoplytics.operators.ranking import running_total
 from shoplytics.plans import automated_views, returns
+from shoplytics.sources.storage import cut_lineage
 from shoplytics.sources.tables import BROWSING, PURCHASES
 
 
@@ -74,3 +76,15 @@ def test_views_of_machines_are_set_aside(spark, tmp_path):
     aside, kept = (spark.read.parquet(p) for p in paths)
     assert {r.session_id for r in aside.collect()} == {2} and aside.count() == 7
     assert aside.union(kept).exceptAll(views).isEmpty() and aside.count() + kept.count() == len(rows)
+
+
+def test_peaks_across_weeks_are_found_without_writing_the_views(spark, monkeypatch):
+    start = dt.datetime(2026, 12, 1)
+    hours = [0, 1, 100, 210, 212, 216, 217, 234, 400, 1000]
+    rows = [(1, 7, h, start + dt.timedelta(hours=h)) for h in hours] + [(2, 7, 1, None), (3, None, 1, None), (2, None, 1, None)]
+    written = []
+    monkeypatch.setattr(ranking, "cut_lineage", lambda df, *a: written.append(a) or cut_lineage(df, *a))
+    peaks = automated_views.viewer_peaks(spark.createDataFrame(rows, BROWSING))
+    # A new week begins at hour 216; the view of hour 234 comes when that of hour 210 has just ended.
+    assert sorted(map(tuple, peaks.collect())) == [(False, 7, 11, 4), (True, 2, 1, 0), (True, 3, 1, 0)]
+    assert not written
