@@ -74,3 +74,22 @@ def test_matches_across_a_restart(spark, tmp_path):
         if b[4] > 0 and b[1] == c is not None and b[2] == p and b[3] - dt.timedelta(days=7) <= t.date() <= b[3]
     ]
     assert normalise(found.collect()) == normalise(want)
+
+
+def test_only_rows_that_can_still_match_are_carried_on(spark, tmp_path):
+    """Purchases and views wait in files, not in executors, and leave when both sides have moved on. All rows are made up here."""
+    day, noon = dt.date(2026, 11, 10), dt.datetime(2026, 11, 10, 12)
+    later = dt.timedelta(days=30)
+    lines = [(1, 5, 7, day, 1), (2, 5, 7, day + later, 1)]
+    views = [(1, 5, 7, noon), (2, 5, 7, noon + later - dt.timedelta(days=8)), (3, 5, 7, noon + later)]
+    spark.createDataFrame(lines, PURCHASES).write.parquet(f"{tmp_path}/purchases")
+    spark.createDataFrame(views, BROWSING).write.parquet(f"{tmp_path}/views")
+    streams = (
+        spark.readStream.schema(PURCHASES).parquet(f"{tmp_path}/purchases"),
+        spark.readStream.schema(BROWSING).parquet(f"{tmp_path}/views"),
+    )
+    query = matches.start_purchases_after_views(*streams, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert not query.recentProgress[0]["stateOperators"]
+    waiting = spark.read.parquet(f"{tmp_path}/checkpoint/waiting").collect()
+    assert {(r.purchase_id, r.session_id) for r in waiting} == {(2, None), (None, 2), (None, 3)}
