@@ -389,9 +389,10 @@ def _view_features(browsing: DataFrame, start: dt.date, end: dt.date) -> DataFra
     )
     return views.groupBy("customer_id", "product_id").agg(
         F.count("*").cast("double").alias("views"),
-        F.count_distinct(F.to_date("view_timestamp")).cast("double").alias("view_days"),
+        # Sets of one customer's views of one product are small, and counting them moves each view once.
+        F.size(F.collect_set(F.to_date("view_timestamp"))).cast("double").alias("view_days"),
         F.date_diff(F.lit(end), F.max(F.to_date("view_timestamp"))).cast("double").alias("days_since_view"),
-        F.count_distinct("session_id").cast("double").alias("sessions"),
+        F.size(F.collect_set("session_id")).cast("double").alias("sessions"),
     )
 
 
@@ -524,7 +525,8 @@ def purchase_propensity_auc(
     row in which the bought one scores higher, ties counting half; null without such pairs.
     """
     viewed = browsing.dropna(subset=["customer_id", "product_id", "view_timestamp"])
-    viewed = viewed.filter(F.to_date("view_timestamp") <= F.lit(cutoff))
+    # Written once: the first day, the training rows and the scored ones are taken from these views.
+    viewed = cut_lineage(viewed.filter(F.to_date("view_timestamp") <= F.lit(cutoff)), "propensity-views")
     buys = sold_lines(purchases).dropna(subset=["customer_id", "product_id", "purchase_date"])
     first = viewed.agg(F.to_date(F.min("view_timestamp"))).first()[0] or cutoff
     scored = purchase_propensity_model(
